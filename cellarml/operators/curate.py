@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
-    """Keep, per key, the row with the greatest ``order_col``.
+def latest_per_key(df: DataFrame, key: str | list[str], order_col: str | list) -> DataFrame:
+    """Keep, per key, the row with the greatest ``order_col`` (or the first row in
+    the given list of sort columns).
 
     ``row_number() ... = 1`` lets Spark plan a WindowGroupLimit: each task
     drops superseded versions before the shuffle, so only one row per key
@@ -21,7 +22,8 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataF
     another, so any of them is the answer.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    order = [F.col(order_col).desc()] if isinstance(order_col, str) else list(order_col)
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
