@@ -47,6 +47,7 @@ class FlatForest:
     prediction: list[float]
     depth_of: list[int]
     max_depth: int
+    node_ids: list[int]
 
     def _root(self, model_id: Column | None) -> Column:
         if model_id is None or len(self.roots) == 1:
@@ -78,5 +79,8 @@ class FlatForest:
     def leaf_depth(self, leaf: Column) -> Column:
         return F.get(_int_array(self.depth_of), leaf)
 
+    def leaf_node_id(self, leaf: Column) -> Column:
+        return F.get(_int_array(self.node_ids), leaf)
+
     def leaf_prediction(self, leaf: Column) -> Column:
         return F.get(_dbl_array(self.prediction), leaf)

@@ -26,7 +26,7 @@ def round_half_away(c: Column, scale: int = 0) -> Column:
 def fixed_decimals(c: Column, scale: int = 3) -> Column:
     """Text with exactly ``scale`` decimals, no grouping, rounded before formatting
     so the text does not depend on the formatter's own tie rule."""
-    return F.format_string(f"%.{scale}f", F.round(c, scale).cast("decimal(38,%d)" % scale))
+    return F.round(c, scale).cast(f"decimal(38,{scale})").cast("string")
 
 
 def safe_div(num: Column, den: Column) -> Column:

@@ -106,7 +106,7 @@ def flatten(models: list[TreeModel], feature_space: list[str] = FEATURES) -> Fla
     by name onto its position in ``feature_space``."""
     pos_of = {name: i for i, name in enumerate(feature_space)}
     roots: dict[str, int] = {}
-    feat, thr, left, right, pred, depth_of = [], [], [], [], [], []
+    feat, thr, left, right, pred, depth_of, node_ids = [], [], [], [], [], [], []
     deepest = 0
     for m in models:
         m.check_scorable()
@@ -131,6 +131,7 @@ def flatten(models: list[TreeModel], feature_space: list[str] = FEATURES) -> Fla
             p, lc, rc, fidx, t, _ = m.nodes[nid]
             leaf = lc is None or lc < 0
             pred.append(float(p))
+            node_ids.append(nid)
             depth_of.append(depth.get(nid, -1))
             if leaf:
                 feat.append(0)
@@ -146,4 +147,4 @@ def flatten(models: list[TreeModel], feature_space: list[str] = FEATURES) -> Fla
                 left.append(index[lc])
                 right.append(index[rc])
         deepest = max(deepest, max(depth.values()))
-    return FlatForest(roots, feat, thr, left, right, pred, depth_of, deepest)
+    return FlatForest(roots, feat, thr, left, right, pred, depth_of, deepest, node_ids)

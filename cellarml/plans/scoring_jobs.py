@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 from cellarml.operators import reports
 from cellarml.operators.curate import current_samples
+from cellarml.functions.values import all_present
+from cellarml.operators.evaluation import metric_columns
+from cellarml.operators.models import flatten, load_models
 from cellarml.operators.scoring import feature_array, model_forest, predict_column
+from cellarml.operators.split import is_train
 from cellarml.plans.common import resolve_model_id, tables
+from cellarml.plans.sql_parts import CURRENT_SAMPLES_CTE, TRAIN_SIDE_SQL, descent_ctes
 from cellarml.schema import FEATURES
 
 
@@ -63,3 +68,179 @@ def _scored_current(spark: SparkSession, root: str, model_id: str | None, keep:
     _, forest = model_forest(t.stored_models, t.tree_nodes, mid)
     cur = current_samples(t.wine_measurements, keep + FEATURES)
     return cur.select(*keep, predict_column(forest).alias("prediction"))
+
+
+def _holdout(spark: SparkSession, root: str, model_id: str | None, extra: list[str] = ()) -> tuple[str, DataFrame]:
+    """Labelled current samples on the 'test' side, with a prediction (null when skipped)."""
+    t = tables(spark, root)
+    mid = resolve_model_id(t, model_id)
+    _, forest = model_forest(t.stored_models, t.tree_nodes, mid)
+    cur = current_samples(t.wine_measurements, ["quality", *extra] + FEATURES)
+    hold = cur.where(F.col("quality").isNotNull() & ~is_train(F.col("sample_id")))
+    return mid, hold.select(*extra, "quality", predict_column(forest).alias("prediction"))
+
+
+def holdout_metrics(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """rmse, r2 and mae on the keyed holdout; rows with a missing feature are counted as skipped."""
+    mid, hold = _holdout(spark, root, model_id)
+    out = hold.agg(*metric_columns(), F.count_if(F.col("prediction").isNull()).alias("skipped"))
+    return out.select(F.lit(mid).alias("model_id"), "rows", "skipped", "rmse", "r2", "mae")
+
+
+def holdout_metrics_by_colour(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    _, hold = _holdout(spark, root, model_id, ["wine_colour"])
+    colour = F.lower(F.regexp_replace(F.col("wine_colour"), r"^\s+|\s+$", ""))
+    out = hold.groupBy(colour.alias("colour")).agg(*metric_columns(),
+                                                   F.count_if(F.col("prediction").isNull()).alias("skipped"))
+    return out.select("colour", "rows", "skipped", "rmse", "r2", "mae")
+
+
+def residuals_by_quality(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    scored = _scored_current(spark, root, model_id, ["quality"])
+    scored = scored.where(F.col("quality").isNotNull() & F.col("prediction").isNotNull())
+    e = F.col("quality") - F.col("prediction")
+    return scored.groupBy("quality").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("prediction").alias("mean_prediction"),
+        F.avg(e).alias("mean_error"), F.sqrt(F.avg(e * e)).alias("rmse"))
+
+
+def leaf_assignment(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Leaf reached by each current sample, its depth and prediction."""
+    t = tables(spark, root)
+    mid = resolve_model_id(t, model_id)
+    model, forest = model_forest(t.stored_models, t.tree_nodes, mid)
+    cur = current_samples(t.wine_measurements, FEATURES)
+    leaf = F.when(all_present(FEATURES), forest.leaf(feature_array(FEATURES)))
+    with_leaf = cur.select("sample_id", leaf.alias("_leaf"))
+    return with_leaf.select("sample_id", forest.leaf_node_id(F.col("_leaf")).alias("leaf_id"),
+                            forest.leaf_depth(F.col("_leaf")).alias("leaf_depth"),
+                            forest.leaf_prediction(F.col("_leaf")).alias("prediction"))
+
+
+def estate_prediction_summary(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Per estate over current samples.  Grouping aggregates partially inside
+    each task first, so the estate holding a tenth of the rows sends one
+    partial row per task, not its rows."""
+    scored = _scored_current(spark, root, model_id, ["estate_id", "quality"])
+    e = F.col("quality") - F.col("prediction")
+    return scored.groupBy("estate_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("prediction").alias("scored"),
+        F.avg("prediction").alias("mean_prediction"), F.avg("quality").alias("mean_quality"),
+        F.sqrt(F.avg(e * e)).alias("rmse"))
+
+
+def rounded_prediction_confusion(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    scored = _scored_current(spark, root, model_id, ["quality"])
+    scored = scored.where(F.col("quality").isNotNull() & F.col("prediction").isNotNull())
+    return scored.groupBy("quality", F.round("prediction", 0).cast("int").alias("predicted_quality")).agg(
+        F.count(F.lit(1)).alias("count"))
+
+
+def prediction_drift_monthly(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    scored = _scored_current(spark, root, model_id, ["measured_at", "quality"])
+    return scored.groupBy(F.trunc(F.to_date("measured_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("prediction").alias("scored"),
+        F.avg("prediction").alias("mean_prediction"), F.count("quality").alias("labelled"),
+        F.avg("quality").alias("mean_quality"))
+
+
+APPROX_PREDICTION_PROBABILITIES = [0.01, 0.1, 0.5, 0.9, 0.99]
+
+
+def approx_prediction_quantiles(spark: SparkSession, root: str, model_id: str | None = None,
+                                probabilities: list[float] | None = None, accuracy: int = 10000) -> DataFrame:
+    """Percentiles of the non-null predictions over every row (GK sketch, rank error <= n / accuracy)."""
+    probs = probabilities or APPROX_PREDICTION_PROBABILITIES
+    scored = _scored_all_rows(spark, root, model_id, keep=())
+    wide = scored.agg(F.percentile_approx("prediction", probs, accuracy).alias("q"))
+    rows = [F.struct(F.lit(p).alias("probability"), F.get(F.col("q"), i).alias("value")) for i, p in enumerate(probs)]
+    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def model_prediction_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored model's prediction statistics over every measurement row.
+
+    All accepted models are scored in one scan (one prediction column per
+    model) and summarised in one aggregation; models with a categorical split
+    are listed as rejected with null statistics."""
+    t = tables(spark, root)
+    models = load_models(t.stored_models, t.tree_nodes)
+    accepted = {mid: m for mid, m in models.items() if not m.categorical}
+    cols = []
+    for i, (mid, m) in enumerate(sorted(accepted.items())):
+        forest = flatten([m])
+        cols.append(predict_column(forest).alias(f"p{i}"))
+    scored = t.wine_measurements.select(*cols)
+    aggs = []
+    for i in range(len(cols)):
+        p = F.col(f"p{i}")
+        aggs += [F.count(p).alias(f"s{i}"), F.count_if(p.isNull()).alias(f"n{i}"), F.sum(p).alias(f"sum{i}"),
+                 F.min(p).alias(f"min{i}"), F.max(p).alias(f"max{i}"), F.avg(p).alias(f"avg{i}")]
+    structs = [F.struct(F.lit(mid).alias("model_id"), F.lit(False).alias("rejected"),
+                        F.col(f"s{i}").alias("scored"), F.col(f"n{i}").alias("null_predictions"),
+                        F.col(f"sum{i}").alias("prediction_sum"), F.col(f"min{i}").alias("prediction_min"),
+                        F.col(f"max{i}").alias("prediction_max"), F.col(f"avg{i}").alias("prediction_mean"))
+               for i, mid in enumerate(sorted(accepted))]
+    out = scored.agg(*aggs).select(F.explode(F.array(*structs)).alias("r")).select("r.*") if structs else None
+    rejected = sorted(set(models) - set(accepted))
+    schema = ("model_id string, rejected boolean, scored bigint, null_predictions bigint, prediction_sum double, "
+              "prediction_min double, prediction_max double, prediction_mean double")
+    rej = spark.createDataFrame([(mid, True, None, None, None, None, None, None) for mid in rejected], schema)
+    return rej if out is None else out.unionByName(rej)
+
+
+# Reference SQL (DuckDB) for the default model.
+_ALL_ROWS = "WITH " + descent_ctes("wine_measurements", ["sample_id", "received_at", "quality"])
+_ALL_ROWS_FEATURES = "WITH " + descent_ctes("(SELECT *, [" + ", ".join(FEATURES) + "] AS features_ FROM wine_measurements)",
+                                            ["quality", "features_"])
+_CURRENT = "WITH " + CURRENT_SAMPLES_CTE + ", " + descent_ctes(
+    "cur", ["sample_id", "estate_id", "wine_colour", "quality", "measured_at"])
+
+SCORE_MEASUREMENTS_SQL = _ALL_ROWS + " SELECT sample_id, received_at, quality, prediction FROM scored"
+PREDICTION_FREQUENCY_SQL = _ALL_ROWS + " SELECT prediction, count(*) AS count FROM scored GROUP BY prediction"
+PREDICTION_SUMMARY_SQL = _ALL_ROWS + """, t AS (SELECT count(*) AS count, sum(prediction) AS s FROM scored)
+SELECT count, s AS prediction_sum, CASE WHEN s IS NOT NULL THEN printf('%.3f', round(s, 3)) END AS prediction_sum_text FROM t"""
+TOP_PREDICTIONS_SQL = _ALL_ROWS + """, f AS (SELECT prediction, count(*) AS count FROM scored
+  WHERE prediction IS NOT NULL GROUP BY prediction),
+r AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, prediction ASC) AS INTEGER) AS rank, prediction, count FROM f)
+SELECT * FROM r WHERE rank <= 10"""
+FORMAT_PREDICTIONS_SQL = _ALL_ROWS + """ SELECT prediction, count(*) AS count, printf('%.3f', round(prediction, 3)) AS prediction_text
+FROM scored WHERE prediction IS NOT NULL GROUP BY prediction"""
+SORTED_PREDICTIONS_SQL = _ALL_ROWS_FEATURES + """ SELECT row_number() OVER (ORDER BY prediction ASC NULLS FIRST,
+  quality ASC NULLS FIRST,
+  list_transform(features_, lambda x: {'k': CASE WHEN x IS NULL THEN 0 WHEN isnan(x) THEN 2 ELSE 1 END,
+                                  'v': CASE WHEN x IS NULL OR isnan(x) THEN 0 ELSE x END}) ASC NULLS FIRST) AS position,
+  prediction, quality, features_ AS features FROM scored"""
+PREVIEW_PREDICTIONS_SQL = _ALL_ROWS + """ SELECT sample_id, received_at, quality, prediction FROM scored
+ORDER BY sample_id, received_at LIMIT 10"""
+_METRICS = """count(prediction) AS rows, count(*) FILTER (WHERE prediction IS NULL) AS skipped,
+  sqrt(avg((quality - prediction) ^ 2)) AS rmse,
+  CASE WHEN count(prediction) > 0 AND var_pop(quality) FILTER (WHERE prediction IS NOT NULL) <> 0 THEN
+    1 - sum((quality - prediction) ^ 2) / (var_pop(quality) FILTER (WHERE prediction IS NOT NULL) * count(prediction)) END AS r2,
+  avg(abs(quality - prediction)) AS mae"""
+_HOLDOUT = f"scored WHERE quality IS NOT NULL AND {TRAIN_SIDE_SQL.format(key='sample_id')} = 'test'"
+HOLDOUT_METRICS_SQL = _CURRENT + f" SELECT any_value(model_id) AS model_id, {_METRICS} FROM {_HOLDOUT}"
+HOLDOUT_METRICS_BY_COLOUR_SQL = _CURRENT + f""" SELECT lower(regexp_replace(wine_colour, '^\\s+|\\s+$', '', 'g')) AS colour,
+  {_METRICS} FROM {_HOLDOUT} GROUP BY 1"""
+RESIDUALS_BY_QUALITY_SQL = _CURRENT + """ SELECT quality, count(*) AS rows, avg(prediction) AS mean_prediction,
+  avg(quality - prediction) AS mean_error, sqrt(avg((quality - prediction) ^ 2)) AS rmse
+FROM scored WHERE quality IS NOT NULL AND prediction IS NOT NULL GROUP BY quality"""
+LEAF_ASSIGNMENT_SQL = _CURRENT + " SELECT sample_id, leaf_id, leaf_depth, prediction FROM scored"
+ESTATE_PREDICTION_SUMMARY_SQL = _CURRENT + """ SELECT estate_id, count(*) AS rows, count(prediction) AS scored,
+  avg(prediction) AS mean_prediction, avg(quality) AS mean_quality, sqrt(avg((quality - prediction) ^ 2)) AS rmse
+FROM scored GROUP BY estate_id"""
+ROUNDED_PREDICTION_CONFUSION_SQL = _CURRENT + """ SELECT quality, CAST(round(prediction) AS INTEGER) AS predicted_quality,
+  count(*) AS count FROM scored WHERE quality IS NOT NULL AND prediction IS NOT NULL GROUP BY 1, 2"""
+PREDICTION_DRIFT_MONTHLY_SQL = _CURRENT + """ SELECT CAST(date_trunc('month', timezone('UTC', measured_at)) AS DATE) AS month,
+  count(*) AS rows, count(prediction) AS scored, avg(prediction) AS mean_prediction, count(quality) AS labelled,
+  avg(quality) AS mean_quality FROM scored GROUP BY 1"""
+MODEL_PREDICTION_SUMMARY_SQL = "WITH " + descent_ctes(
+    "wine_measurements", [],
+    "SELECT model_id FROM stored_models WHERE model_id NOT IN "
+    "(SELECT model_id FROM tree_nodes WHERE split.num_categories <> -1)") + """
+SELECT model_id, false AS rejected, count(prediction) AS scored, count(*) FILTER (WHERE prediction IS NULL) AS null_predictions,
+  sum(prediction) AS prediction_sum, min(prediction) AS prediction_min, max(prediction) AS prediction_max,
+  avg(prediction) AS prediction_mean FROM scored GROUP BY model_id
+UNION ALL
+SELECT model_id, true, NULL, NULL, NULL, NULL, NULL, NULL FROM stored_models
+WHERE model_id IN (SELECT model_id FROM tree_nodes WHERE split.num_categories <> -1)"""

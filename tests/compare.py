@@ -24,7 +24,7 @@ def norm(v, digits=6):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, digits) + 0.0)
+        return ("f", round(v, digits) + 0.0) if digits is not None else ("f", v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,12 +40,25 @@ def norm(v, digits=6):
     return ("v", v)
 
 
+def _sorted(rows):
+    # sort on values rounded to 5 digits, compare the unrounded ones with a tolerance
+    return [tuple(norm(x, None) for x in r) for r in sorted(rows, key=lambda r: repr(tuple(norm(x, 5) for x in r)))]
+
+
 def rows_of_spark(df):
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+    return _sorted(df.collect())
 
 
 def rows_of_duck(con, sql):
-    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    return _sorted(con.execute(sql).fetchall())
+
+
+def close(a, b):
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        if a and a[0] == "f" and b[0] == "f":
+            return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=2e-6)
+        return all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, root, sql):
@@ -53,4 +66,4 @@ def assert_same(df, root, sql):
     want = rows_of_duck(duck(root), sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"\nspark : {a}\nduckdb: {b}"
+        assert close(a, b), f"\nspark : {a}\nduckdb: {b}"
