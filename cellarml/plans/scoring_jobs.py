@@ -244,3 +244,10 @@ SELECT model_id, false AS rejected, count(prediction) AS scored, count(*) FILTER
 UNION ALL
 SELECT model_id, true, NULL, NULL, NULL, NULL, NULL, NULL FROM stored_models
 WHERE model_id IN (SELECT model_id FROM tree_nodes WHERE split.num_categories <> -1)"""
+
+
+def scored_rows_with_id(spark: SparkSession, root: str, model_id: str, rows: DataFrame) -> DataFrame:
+    """Predictions for an arbitrary frame holding the feature columns and a ``rid`` key."""
+    t = tables(spark, root)
+    _, forest = model_forest(t.stored_models, t.tree_nodes, model_id)
+    return rows.select("rid", predict_column(forest).alias("prediction"))
