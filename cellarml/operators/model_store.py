@@ -112,7 +112,10 @@ def write_model_files(spark: SparkSession, nodes: DataFrame, meta: dict, schema_
 
 
 def save(spark: SparkSession, nodes: DataFrame, meta: dict, schema_json: str, path: str,
-         layout: str | None = None, overwrite: bool = False) -> tuple[Location, int]:
+         layout: str | None = None, overwrite: bool = False, extra=None) -> tuple[Location, int]:
+    """Write the model to a fresh sibling of ``path`` and move it into place.
+    ``extra(folder)`` may add files (for example a fitted Spark ML pipeline)
+    before the move."""
     loc = parse_location(path, layout)
     target = loc.fs_path
     if os.path.exists(target) and not overwrite:
@@ -122,6 +125,8 @@ def save(spark: SparkSession, nodes: DataFrame, meta: dict, schema_json: str, pa
     token = uuid.uuid4().hex
     work = os.path.join(parent, f".{os.path.basename(target)}.new-{token}")
     count = write_model_files(spark, nodes, meta, schema_json, work)
+    if extra is not None:
+        extra(work)
     if loc.layout == "dir":
         if os.path.exists(target):
             os.rename(target, os.path.join(parent, f".{os.path.basename(target)}.replaced-{token}"))
