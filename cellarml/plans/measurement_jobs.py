@@ -181,3 +181,27 @@ LATE_MEASUREMENT_COUNTS_SQL = """SELECT CAST(timezone('UTC', received_at) AS DAT
   count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(measured_at) > 48 * 3600000000) AS late_rows,
   max((epoch_us(received_at) - epoch_us(measured_at)) / 3.6e9) AS max_delay_hours
 FROM wine_measurements GROUP BY 1"""
+
+
+def upsert_measurements(spark: SparkSession, root: str, target: str | None = None,
+                        days_per_merge: int | None = None) -> DataFrame:
+    """Merge deliveries day by day (UTC day of received_at, in day order) into a
+    curated table keyed by sample_id; days already merged are skipped, so a
+    rerun changes nothing.  ``days_per_merge`` bounds how many pending days one
+    merge takes (all at once by default).  Returns the curated table."""
+    from cellarml.operators.upsert import CuratedTable
+    from cellarml.session import scratch_path
+
+    t = tables(spark, root)
+    table = CuratedTable(spark, target or scratch_path(spark, "curated-measurements"))
+    rows = t.wine_measurements.withColumn("day", F.to_date("received_at"))
+    if days_per_merge:
+        days = sorted(r[0] for r in rows.select("day").distinct().collect())
+        for i in range(0, len(days), days_per_merge):
+            table.merge(rows.where(F.col("day").isin(days[i:i + days_per_merge])))
+    else:
+        table.merge(rows)
+    return table.read()
+
+
+UPSERT_MEASUREMENTS_SQL = CURATE_MEASUREMENTS_SQL
