@@ -57,20 +57,32 @@ class CuratedTable:
         _, path = self.current_version()
         return None if path is None else self.spark.read.parquet(path)
 
+    def is_applied(self, tag: str) -> bool:
+        done = self.applied_days()
+        return done is not None and not done.where(F.col("day") == tag).isEmpty()
+
+    def combine(self, current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        """The next version from the current one and new rows: newest row per key."""
+        merged = incoming if current is None else current.unionByName(incoming)
+        return latest_per_key(merged, self.key, self.order).select(*incoming.columns)
+
+    def merge_tagged(self, incoming: DataFrame, tags: list[str]) -> None:
+        """Merge ``incoming`` and log it under ``tags`` (the log row is written last)."""
+        version, path = self.current_version()
+        current = None if path is None else self.spark.read.parquet(path)
+        new_path = f"{self.folder}/versions/{version + 1}-{uuid.uuid4().hex}"
+        self.combine(current, incoming).write.parquet(new_path)
+        self.spark.createDataFrame([(t, version + 1, new_path) for t in tags],
+                                   "day string, version int, path string").coalesce(1).write.mode("append").parquet(
+            self.log_path)
+
     def merge(self, batch: DataFrame, day_col: str = "day") -> int:
         """Merge the rows of every day in ``batch`` not yet applied; returns the days merged."""
+        batch = batch.withColumn(day_col, F.col(day_col).cast("string"))
         done = self.applied_days()
         pending = batch if done is None else batch.join(F.broadcast(done), day_col, "left_anti")
         days = [r[0] for r in pending.select(day_col).distinct().collect()]  # one row per day
         if not days:
             return 0
-        version, path = self.current_version()
-        incoming = pending.drop(day_col)
-        merged = incoming if path is None else self.spark.read.parquet(path).unionByName(incoming)
-        merged = latest_per_key(merged, self.key, self.order).select(*incoming.columns)
-        new_path = f"{self.folder}/versions/{version + 1}-{uuid.uuid4().hex}"
-        merged.write.parquet(new_path)
-        self.spark.createDataFrame([(d, version + 1, new_path) for d in days],
-                                   "day date, version int, path string").coalesce(1).write.mode("append").parquet(
-            self.log_path)
+        self.merge_tagged(pending.drop(day_col), days)
         return len(days)

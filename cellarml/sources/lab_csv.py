@@ -70,15 +70,18 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return prepared(lines.where(F.col("line_no") > 1)).where(F.col("text") != "")
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
+def checked_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
     """Every non-empty data line with its file's header binding and a verdict.
 
+    ``known_headers`` (the output of :func:`headers`) binds lines whose header
+    arrived earlier, as in a stream; by default headers come from ``lines``.
+
     reason: 'file_header' when the header lacks a feature, else 'field_count'
     when the field count differs from the header's, else 'value' when a
     feature field is neither empty nor a decimal or the quality field is
     neither empty nor a whole number; null when accepted."""
-    h = headers(lines)
-    d = data_lines(lines).join(h, "file_name")
+    h = headers(lines) if known_headers is None else known_headers
+    d = data_lines(lines).join(h.select("file_name", "pos", "width"), "file_name")
     feat_pos = [F.col("pos")[i] for i in range(len(FEATURES))]
     q_pos = F.col("pos")[len(FEATURES)]
     header_ok = F.array_min(F.slice("pos", 1, len(FEATURES))) >= 0
