@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarml.functions.values import is_missing
+from cellarml.operators.lookup import bounded_broadcast
 from cellarml.operators.models import ModelRejected, flatten, load_model
 from cellarml.plans.common import resolve_model_id, tables
 from cellarml.session import scratch_path
@@ -157,7 +158,7 @@ def score_csv_with_model_schema(spark: SparkSession, root: str, model_id: str |
     pos = F.array(*[(F.array_position(lower, f.lower()) - 1).cast("int") for f in model.feature_cols])
     h = h.select("file_name", "width", pos.alias("fpos"))
     h = h.select("*", (F.array_min("fpos") >= 0).alias("accepted"))
-    d = C.data_lines(lines).join(h, "file_name")
+    d = C.data_lines(lines).join(bounded_broadcast(h), "file_name")
     raw = [F.get(F.col("fields"), F.col("fpos")[i]) for i in range(len(model.feature_cols))]
     good_values = F.lit(True)
     for v in raw:

@@ -1,7 +1,9 @@
 """Parsing delivered lab CSV files that arrive as one table row per physical line.
 
 All work is column expressions plus one join of data lines to their file's
-header (one row per file), so a file's lines never need to meet in one task.
+header.  The header table holds one row per file and is broadcast after a
+size check, so lines are never shuffled by file and a file holding a third
+of all lines costs no more than any other.
 
 Cleaning: a leading byte-order mark and a trailing carriage return are
 removed; fields are split at commas outside double quotes and lose
@@ -13,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarml.operators.lookup import bounded_broadcast
 from cellarml.schema import FEATURES, LABEL
 
 BOM = "\ufeff"
@@ -81,7 +84,7 @@ def checked_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> D
     feature field is neither empty nor a decimal or the quality field is
     neither empty nor a whole number; null when accepted."""
     h = headers(lines) if known_headers is None else known_headers
-    d = data_lines(lines).join(h.select("file_name", "pos", "width"), "file_name")
+    d = data_lines(lines).join(bounded_broadcast(h.select("file_name", "pos", "width")), "file_name")
     feat_pos = [F.col("pos")[i] for i in range(len(FEATURES))]
     q_pos = F.col("pos")[len(FEATURES)]
     header_ok = F.array_min(F.slice("pos", 1, len(FEATURES))) >= 0
@@ -136,7 +139,8 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     """Per file and header position: the column name and a type inferred from
     the non-empty fields of lines as wide as the header."""
     h = headers(lines).select("file_name", "header", "width")
-    d = data_lines(lines).join(h, "file_name").where(F.size("fields") == F.col("width"))
+    d = data_lines(lines).join(bounded_broadcast(h.select("file_name", "width")), "file_name").where(
+        F.size("fields") == F.col("width"))
     cells = d.select("file_name", F.posexplode("fields").alias("position", "v")).where(F.col("v") != "")
     as_long = F.col("v").try_cast("bigint")
     typed = cells.groupBy("file_name", "position").agg(
