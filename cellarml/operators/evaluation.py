@@ -12,9 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def metric_columns(label: str = "quality", prediction: str = "prediction", scored: Column | None = None
-                   ) -> list[Column]:
-    """Aggregate expressions rows / rmse / r2 / mae over rows where ``scored`` holds."""
+def metric_columns(label: str = "quality", prediction: str = "prediction", scored: Column | None = None,
+                   suffix: str = "") -> list[Column]:
+    """Aggregate expressions rows / rmse / r2 / mae (names ending in ``suffix``)
+    over rows where ``scored`` holds."""
     ok = scored if scored is not None else F.col(prediction).isNotNull()
     y = F.when(ok, F.col(label).cast("double"))
     e = F.when(ok, F.col(label).cast("double") - F.col(prediction))
@@ -22,8 +23,8 @@ def metric_columns(label: str = "quality", prediction: str = "prediction", score
     sse = F.sum(e * e)
     sst = F.var_pop(y) * n
     return [
-        n.alias("rows"),
-        F.when(n > 0, F.sqrt(sse / n)).alias("rmse"),
-        F.when((n > 0) & (sst != 0), 1 - sse / sst).alias("r2"),
-        F.when(n > 0, F.avg(F.abs(e))).alias("mae"),
+        n.alias(f"rows{suffix}"),
+        F.when(n > 0, F.sqrt(sse / n)).alias(f"rmse{suffix}"),
+        F.when((n > 0) & (sst != 0), 1 - sse / sst).alias(f"r2{suffix}"),
+        F.when(n > 0, F.avg(F.abs(e))).alias(f"mae{suffix}"),
     ]

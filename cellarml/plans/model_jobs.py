@@ -164,3 +164,28 @@ v AS (
          WHEN s.names <> list_concat(s.feature_cols, [s.label_col]) THEN 'schema_order' END AS reason
   FROM sch s LEFT JOIN tp ON s.model_id = tp.model_id LEFT JOIN rr ON s.model_id = rr.model_id)
 SELECT model_id, reason IS NULL AS valid, reason FROM v"""
+
+
+def model_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much each stored model relies on each feature: the gain of every
+    split weighted by the rows reaching it, summed per feature and scaled to
+    sum to 1 per model (Spark ML's importance measure), with the split count."""
+    t = tables(spark, root)
+    nodes = MS.node_frame(t.tree_nodes).where(F.col("left_child") >= 0)
+    weighted = nodes.select("model_id", F.col("split.feature_index").alias("fi"),
+                            (F.greatest(F.col("gain"), F.lit(0.0)) * F.col("instance_count")).alias("w"))
+    per = weighted.groupBy("model_id", "fi").agg(F.sum("w").alias("w"), F.count(F.lit(1)).alias("splits"))
+    total = per.groupBy("model_id").agg(F.sum("w").alias("total"))
+    named = per.join(total, "model_id").join(t.stored_models.select("model_id", "feature_cols"), "model_id")
+    return named.select("model_id", F.get(F.col("feature_cols"), F.col("fi")).alias("feature"),
+                        F.when(F.col("total") > 0, F.col("w") / F.col("total")).alias("importance"),
+                        F.col("splits"))
+
+
+MODEL_FEATURE_IMPORTANCE_SQL = """WITH n AS (SELECT DISTINCT * FROM tree_nodes),
+per AS (SELECT model_id, split.feature_index AS fi, sum(greatest(gain, 0.0) * instance_count) AS w, count(*) AS splits
+        FROM n WHERE left_child >= 0 GROUP BY 1, 2),
+tot AS (SELECT model_id, sum(w) AS total FROM per GROUP BY 1)
+SELECT p.model_id, s.feature_cols[p.fi + 1] AS feature, CASE WHEN t.total > 0 THEN p.w / t.total END AS importance,
+       p.splits
+FROM per p JOIN tot t ON p.model_id = t.model_id JOIN stored_models s ON p.model_id = s.model_id"""

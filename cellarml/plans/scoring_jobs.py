@@ -251,3 +251,32 @@ def scored_rows_with_id(spark: SparkSession, root: str, model_id: str, rows: Dat
     t = tables(spark, root)
     _, forest = model_forest(t.stored_models, t.tree_nodes, model_id)
     return rows.select("rid", predict_column(forest).alias("prediction"))
+
+
+def model_holdout_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout rmse, r2 and mae of every scorable stored model side by side, to
+    choose a model.  All models are scored in one scan of the current holdout
+    samples and summarised in one aggregation."""
+    t = tables(spark, root)
+    models = load_models(t.stored_models, t.tree_nodes)
+    accepted = sorted(mid for mid, m in models.items() if not m.categorical)
+    cur = current_samples(t.wine_measurements, ["quality"] + FEATURES)
+    hold = cur.where(F.col("quality").isNotNull() & ~is_train(F.col("sample_id")))
+    scored = hold.select("quality", *[predict_column(flatten([models[m]])).alias(f"p{i}")
+                                      for i, m in enumerate(accepted)])
+    aggs = []
+    for i in range(len(accepted)):
+        aggs += metric_columns("quality", f"p{i}", suffix=str(i))
+        aggs.append(F.count_if(F.col(f"p{i}").isNull()).alias(f"skipped{i}"))
+    wide = scored.agg(*aggs)
+    rows = [F.struct(F.lit(m).alias("model_id"), F.col(f"rows{i}").alias("rows"), F.col(f"skipped{i}").alias("skipped"),
+                     F.col(f"rmse{i}").alias("rmse"), F.col(f"r2{i}").alias("r2"), F.col(f"mae{i}").alias("mae"))
+            for i, m in enumerate(accepted)]
+    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+MODEL_HOLDOUT_LEADERBOARD_SQL = "WITH " + CURRENT_SAMPLES_CTE + ", " + descent_ctes(
+    "cur", ["sample_id", "quality"],
+    "SELECT model_id FROM stored_models WHERE model_id NOT IN "
+    "(SELECT model_id FROM tree_nodes WHERE split.num_categories <> -1)") + f"""
+SELECT model_id, {_METRICS} FROM {_HOLDOUT} GROUP BY model_id"""

@@ -64,3 +64,10 @@ def test_portable_bundle_matches_spark_scoring(spark, sf, tmp_path):
     out = mj.export_portable_bundle(spark, sf, "mdl-009-9f87a2c13f", str(tmp_path / "b" / "bundle.zip")).first()
     assert out.mismatches == 0 and out.rows_checked == 20000
     assert os.path.exists(str(tmp_path / "b" / "bundle.zip"))
+
+
+def test_feature_importance_matches_reference_sql(spark, sf):
+    out = mj.model_feature_importance(spark, sf)
+    assert_same(out, sf, mj.MODEL_FEATURE_IMPORTANCE_SQL)
+    sums = out.groupBy("model_id").agg(F.sum("importance").alias("s")).collect()
+    assert all(abs(r.s - 1) < 1e-9 for r in sums if r.s is not None)

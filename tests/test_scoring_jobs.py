@@ -25,3 +25,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sf, sql)
+
+
+def test_leaderboard_matches_reference_sql(spark, sf):
+    assert_same(sj.model_holdout_leaderboard(spark, sf), sf, sj.MODEL_HOLDOUT_LEADERBOARD_SQL)
+
+
+def test_leaderboard_agrees_with_single_model_metrics(spark, sf):
+    board = {r.model_id: r for r in sj.model_holdout_leaderboard(spark, sf).collect()}
+    one = sj.holdout_metrics(spark, sf, "mdl-009-9f87a2c13f").first()
+    assert abs(board["mdl-009-9f87a2c13f"].rmse - one.rmse) < 1e-12
