@@ -1,5 +1,11 @@
 """Tree descent as a JVM-side column expression.
 
+Two forms.  A single tree of moderate size becomes one nested ``CASE WHEN``
+generated as SQL text: Spark compiles it with whole-stage code generation
+and a row evaluates only the comparisons on its path.  Larger trees, and sets
+of trees scored side by side (each row naming its model), use the array walk
+below, whose expression size does not grow with the tree.
+
 A set of trees is flattened into five constant arrays (feature position,
 threshold, left child, right child, prediction) with one root offset per
 model.  Each row walks from its model's root for a fixed number of steps;
@@ -27,6 +33,10 @@ def _dbl(v: float) -> str:
     return repr(float(v)) + "D"
 
 
+def dbl_sql(v: float) -> str:
+    return _dbl(v)
+
+
 def _int_array(values) -> Column:
     return F.expr("array(" + ",".join(str(int(v)) for v in values) + ")")
 
@@ -48,6 +58,16 @@ class FlatForest:
     depth_of: list[int]
     max_depth: int
     node_ids: list[int]
+    case_template: str | None = None
+
+    def case_sql(self, cols: list[str]) -> str | None:
+        """The nested CASE for a single tree, reading the named feature columns."""
+        if self.case_template is None:
+            return None
+        out = self.case_template
+        for i, c in enumerate(cols):
+            out = out.replace(f"__f{i}__", f"CAST(`{c}` AS DOUBLE)")
+        return out
 
     def _root(self, model_id: Column | None) -> Column:
         if model_id is None or len(self.roots) == 1:

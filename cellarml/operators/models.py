@@ -17,9 +17,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarml.functions.descent import FlatForest
+from cellarml.functions.descent import FlatForest, dbl_sql
 from cellarml.schema import FEATURES
 
+# Trees up to this many nodes are scored as one nested CASE expression.
+CASE_MAX_NODES = 4095
+
 # Upper bound on nodes held on the driver for one scoring expression.  Spark ML
 # trees at depth 16 hold about ten thousand nodes on the project's data.
 MAX_FOREST_NODES = 2_000_000
@@ -147,4 +150,20 @@ def flatten(models: list[TreeModel], feature_space: list[str] = FEATURES) -> Fla
                 left.append(index[lc])
                 right.append(index[rc])
         deepest = max(deepest, max(depth.values()))
-    return FlatForest(roots, feat, thr, left, right, pred, depth_of, deepest, node_ids)
+    forest = FlatForest(roots, feat, thr, left, right, pred, depth_of, deepest, node_ids)
+    if len(models) == 1 and len(models[0].nodes) <= CASE_MAX_NODES:
+        forest.case_template = _case_template(models[0], pos_of)
+    return forest
+
+
+def _case_template(m: TreeModel, pos_of: dict[str, int]) -> str:
+    """Nested CASE text with ``__f<i>__`` standing for feature position i."""
+
+    def node(nid: int) -> str:
+        p, lc, rc, fidx, t, _ = m.nodes[nid]
+        if lc is None or lc < 0:
+            return dbl_sql(p)
+        f = f"__f{pos_of[m.feature_cols[fidx]]}__"
+        return f"CASE WHEN {f} <= {dbl_sql(t)} THEN {node(lc)} ELSE {node(rc)} END"
+
+    return node(0)

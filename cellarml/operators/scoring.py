@@ -24,7 +24,12 @@ def feature_array(cols: list[str] = FEATURES) -> Column:
 
 def predict_column(forest: FlatForest, model_id: Column | None = None, cols: list[str] = FEATURES,
                    require: list[str] = FEATURES) -> Column:
-    """Prediction, null unless every column in ``require`` is present."""
+    """Prediction from the named feature columns, null unless every column in
+    ``require`` is present.  A single moderate tree is scored by its nested
+    CASE expression, otherwise by the array walk."""
+    case = forest.case_sql(cols) if model_id is None else None
+    if case is not None:
+        return F.when(all_present(require), F.expr(case))
     return F.when(all_present(require), forest.predict(feature_array(cols), model_id))
 
 

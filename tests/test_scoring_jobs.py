@@ -35,3 +35,24 @@ def test_leaderboard_agrees_with_single_model_metrics(spark, sf):
     board = {r.model_id: r for r in sj.model_holdout_leaderboard(spark, sf).collect()}
     one = sj.holdout_metrics(spark, sf, "mdl-009-9f87a2c13f").first()
     assert abs(board["mdl-009-9f87a2c13f"].rmse - one.rmse) < 1e-12
+
+
+def test_case_and_array_walk_agree_on_every_model(spark, sf):
+    from pyspark.sql import functions as F
+
+    from cellarml.operators.models import flatten, load_models
+    from cellarml.operators.scoring import feature_array
+    from cellarml.schema import FEATURES
+
+    t = sj.tables(spark, sf)
+    models = [m for m in load_models(t.stored_models, t.tree_nodes).values() if not m.categorical]
+    rows = t.wine_measurements
+    cols = []
+    for i, m in enumerate(models):
+        forest = flatten([m])
+        assert forest.case_sql(FEATURES) is not None
+        cols += [F.expr(forest.case_sql(FEATURES)).alias(f"c{i}"), forest.predict(feature_array()).alias(f"w{i}")]
+    scored = rows.dropna(subset=FEATURES).select(*cols)
+    bad = scored.agg(*[F.count_if(~F.col(f"c{i}").eqNullSafe(F.col(f"w{i}"))).alias(f"b{i}")
+                       for i in range(len(models))]).first()
+    assert all(v == 0 for v in bad)
