@@ -88,10 +88,11 @@ def load_models(stored_models: DataFrame, tree_nodes: DataFrame, model_ids: list
                          F.col("split.feature_index").alias("fidx"),
                          F.get("split.left_categories_or_threshold", 0).alias("thr"),
                          F.col("split.num_categories").alias("ncat"))
-    total = nodes.count()
-    if total > MAX_FOREST_NODES:
-        raise ModelRejected(f"{total} nodes exceed the {MAX_FOREST_NODES} a scoring expression may hold")
-    for r in nodes.collect():
+    # at most MAX_FOREST_NODES + 1 rows ever reach the driver
+    rows = nodes.limit(MAX_FOREST_NODES + 1).collect()
+    if len(rows) > MAX_FOREST_NODES:
+        raise ModelRejected(f"more than {MAX_FOREST_NODES} nodes: too many for one scoring expression")
+    for r in rows:
         models[r["model_id"]].nodes[r["node_id"]] = (
             r["prediction"], r["left_child"], r["right_child"], r["fidx"], r["thr"], r["ncat"])
     return models

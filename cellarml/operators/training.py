@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cellarml.functions.values import all_present
 from cellarml.operators.evaluation import metric_columns
 from cellarml.schema import DEFAULT_MAX_BINS, LABEL, MAX_SUPPORTED_DEPTH, SPLIT_SEED
-from cellarml.session import scratch_path
+from cellarml.session import scratch_path, shared_root
 
 VECTOR = "features"
 
@@ -40,8 +40,11 @@ def tree_pipeline(features: list[str], label: str, max_depth: int, max_bins: int
     if not 0 <= max_depth <= MAX_SUPPORTED_DEPTH:
         raise TrainingError(f"max depth {max_depth} is outside 0..{MAX_SUPPORTED_DEPTH}")
     assembler = VectorAssembler(inputCols=features, outputCol=VECTOR, handleInvalid="error")
+    # deep trees keep each row's node id cached between levels and checkpoint
+    # it every 10 levels, so lineage stays short and a lost executor costs little
+    deep = max_depth > 10
     tree = DecisionTreeRegressor(featuresCol=VECTOR, labelCol=label, maxDepth=max_depth, maxBins=max_bins, seed=seed,
-                                 impurity="variance")
+                                 impurity="variance", cacheNodeIds=deep, checkpointInterval=10)
     return Pipeline(stages=[assembler, tree])
 
 
@@ -50,6 +53,7 @@ def fit(train: DataFrame, features: list[str], label: str, max_depth: int, max_b
     pipeline = tree_pipeline(features, label, max_depth, max_bins, seed)
     if train.isEmpty():
         raise TrainingError("no training rows")
+    shared_root(train.sparkSession)  # checkpoints of deep fits go to the shared folder
     return pipeline.fit(train)
 
 
