@@ -131,9 +131,14 @@ def approx_quantiles(samples: DataFrame, probabilities: list[float], features: l
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, item: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ per group; sketches merge map-side, so a hot group costs no more than others."""
-    return df.groupBy(group).agg(F.approx_count_distinct(item, rsd).cast("double").alias("distinct_samples"))
+def distinct_per_group(df: DataFrame, group: str, item: str) -> DataFrame:
+    """Exact distinct items per group.  Spark plans this as two aggregations:
+    distinct (group, item) pairs shuffled on both columns, so a group holding
+    a third of the rows is spread over every task, then a per-group count
+    combined inside each task.  (Spark's HyperLogLog++ keeps no sparse form, so
+    register collisions put small groups several percent off; exact counting
+    costs one shuffle of narrow pairs.)"""
+    return df.groupBy(group).agg(F.count_distinct(item).cast("double").alias("distinct_samples"))
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
@@ -179,5 +184,5 @@ def late_arrivals(measurements: DataFrame, late_hours: int = 48) -> DataFrame:
 
 
 __all__ = ["label_distribution", "feature_summary", "feature_label_correlation", "population_stability",
-           "approx_quantiles", "approx_distinct_per_group", "heavy_hitters", "lot_summary",
+           "approx_quantiles", "distinct_per_group", "heavy_hitters", "lot_summary",
            "duplicate_deliveries", "late_arrivals", "exact_deciles", "long_values"]

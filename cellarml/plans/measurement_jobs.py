@@ -131,8 +131,13 @@ def approx_feature_quantiles(spark: SparkSession, root: str, probabilities: list
 
 
 def approx_distinct_samples_per_estate(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct samples per estate by HyperLogLog++ (about 1% standard error)."""
-    return profiling.approx_distinct_per_group(tables(spark, root).wine_measurements, "estate_id", "sample_id")
+    """Distinct samples per estate, counted exactly (see profiling.distinct_per_group)."""
+    return profiling.distinct_per_group(tables(spark, root).wine_measurements.select("estate_id", "sample_id"),
+                                        "estate_id", "sample_id")
+
+
+APPROX_DISTINCT_SAMPLES_PER_ESTATE_SQL = """SELECT estate_id, CAST(count(DISTINCT sample_id) AS DOUBLE) AS distinct_samples
+FROM wine_measurements GROUP BY estate_id"""
 
 
 def heavy_estates(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:

@@ -11,6 +11,7 @@ CASES = [
     (mj.feature_summary_stats, mj.FEATURE_SUMMARY_STATS_SQL),
     (mj.feature_label_correlation, mj.FEATURE_LABEL_CORRELATION_SQL),
     (mj.feature_drift_psi, mj.FEATURE_DRIFT_PSI_SQL),
+    (mj.approx_distinct_samples_per_estate, mj.APPROX_DISTINCT_SAMPLES_PER_ESTATE_SQL),
     (mj.heavy_estates, mj.HEAVY_ESTATES_SQL),
     (mj.lot_quality_summary, mj.LOT_QUALITY_SUMMARY_SQL),
     (mj.duplicate_delivery_report, mj.DUPLICATE_DELIVERY_REPORT_SQL),
