@@ -1,16 +1,18 @@
-"""Merging measurement deliveries into a curated per-sample table, idempotently.
-
-The table lives in versions: ``versions/<n>-<token>/`` holds the whole
-curated table after merge n, and ``applied/`` logs which delivery days each
-version includes.  A merge reads the newest logged version, adds the pending
-days' rows, keeps per sample the row with the greatest ``received_at`` and
-writes the next version; the log row is written last, so a merge stopped
-part-way leaves an unlogged folder that is never read, and rerunning it
-redoes the merge.
-
-Because the newest version of a sample wins whatever order rows arrive in,
-merging several pending days in one pass gives the same table as merging
-them one day at a time, and days already logged are skipped.
+"""Merging deliveries into a keyed table, idempotently, at the cost of the delivery.
+
+The table is a compacted *base* plus *deltas*: each merge appends the
+incoming rows as one delta folder and logs it; readers reduce base and
+deltas to one row per key (the row with the greatest ordering column, or a
+custom fold).  Every ``compact_every`` deltas the reduced table is written as
+a new base.  A merge therefore writes only its own rows, and whole-table
+rewrites happen once per ``compact_every`` merges.
+
+The log (``applied/``) names each merged tag (a delivery day or a stream
+batch) with its version, folder and kind; it is written after the data, so
+a merge stopped part-way leaves an unlogged folder that is never read, and
+rerunning it redoes the merge.  Because the newest version of a key wins
+whatever order rows arrive in, merging several pending days in one pass
+gives the same table as merging them one at a time.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 
 from cellarml.operators.curate import latest_per_key
 
+LOG_SCHEMA = "day string, version int, path string, kind string"
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,12 +33,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class CuratedTable:
-    def __init__(self, spark: SparkSession, folder: str, key: str = "sample_id", order: str = "received_at"):
+    def __init__(self, spark: SparkSession, folder: str, key: str | list[str] = "sample_id",
+                 order: str = "received_at", compact_every: int = 16):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = key
         self.order = order
+        self.compact_every = compact_every
+
+    # --- reduction: one row per key -------------------------------------------------
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.order).select(*rows.columns)
 
+    # --- log --------------------------------------------------------------------
     @property
     def log_path(self) -> str:
         return f"{self.folder}/applied"
@@ -42,46 +53,75 @@ class CuratedTable:
     def log(self) -> DataFrame | None:
         return self.spark.read.parquet(self.log_path) if _exists(self.spark, self.log_path) else None
 
-    def current_version(self) -> tuple[int, str | None]:
+    def _parts(self) -> tuple[int, list[tuple[int, str, str]]]:
+        """(latest version, [(version, path, kind)] of the base and the deltas after it).
+        The log holds one row per merged tag, so it is small."""
         log = self.log()
         if log is None:
-            return 0, None
-        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
-        return (0, None) if row is None else (row["version"], row["path"])
+            return 0, []
+        entries = sorted({(r["version"], r["path"], r["kind"]) for r in
+                          log.select("version", "path", "kind").distinct().collect()})
+        if not entries:
+            return 0, []
+        bases = [e for e in entries if e[2] == "base"]
+        start = bases[-1][0] if bases else 0
+        live = [e for e in entries if (e[2] == "base" and e[0] == start) or (e[2] == "delta" and e[0] > start)]
+        return entries[-1][0], live
 
     def applied_days(self) -> DataFrame | None:
         log = self.log()
         return None if log is None else log.select("day").distinct()
 
-    def read(self) -> DataFrame | None:
-        _, path = self.current_version()
-        return None if path is None else self.spark.read.parquet(path)
-
     def is_applied(self, tag: str) -> bool:
         done = self.applied_days()
         return done is not None and not done.where(F.col("day") == tag).isEmpty()
 
-    def combine(self, current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        """The next version from the current one and new rows: newest row per key."""
-        merged = incoming if current is None else current.unionByName(incoming)
-        return latest_per_key(merged, self.key, self.order).select(*incoming.columns)
+    # --- read and write ------------------------------------------------------------
+    def read(self) -> DataFrame | None:
+        _, live = self._parts()
+        if not live:
+            return None
+        frames = [self.spark.read.parquet(path) for _, path, _ in live]
+        if len(frames) == 1 and live[0][2] == "base":
+            return frames[0]
+        rows = frames[0]
+        for f in frames[1:]:
+            rows = rows.unionByName(f)
+        return self.reduce(rows)
+
+    def _append_log(self, tags: list[str], version: int, path: str, kind: str) -> None:
+        self.spark.createDataFrame([(t, version, path, kind) for t in tags], LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self.log_path)
 
     def merge_tagged(self, incoming: DataFrame, tags: list[str]) -> None:
-        """Merge ``incoming`` and log it under ``tags`` (the log row is written last)."""
-        version, path = self.current_version()
-        current = None if path is None else self.spark.read.parquet(path)
-        new_path = f"{self.folder}/versions/{version + 1}-{uuid.uuid4().hex}"
-        self.combine(current, incoming).write.parquet(new_path)
-        self.spark.createDataFrame([(t, version + 1, new_path) for t in tags],
-                                   "day string, version int, path string").coalesce(1).write.mode("append").parquet(
-            self.log_path)
+        """Append ``incoming`` as a delta logged under ``tags``; compact when due."""
+        version, live = self._parts()
+        path = f"{self.folder}/parts/{version + 1}-{uuid.uuid4().hex}"
+        self.prepare(incoming).write.parquet(path)
+        self._append_log(tags, version + 1, path, "delta")
+        if sum(1 for e in live if e[2] == "delta") + 1 >= self.compact_every:
+            self.compact()
+
+    def prepare(self, incoming: DataFrame) -> DataFrame:
+        """Rows as stored in a delta (reduced within the batch)."""
+        return self.reduce(incoming)
+
+    def compact(self) -> None:
+        version, _ = self._parts()
+        current = self.read()
+        if current is None:
+            return
+        path = f"{self.folder}/parts/{version + 1}-{uuid.uuid4().hex}-base"
+        current.write.parquet(path)
+        self._append_log([f"compaction-{version + 1}"], version + 1, path, "base")
 
     def merge(self, batch: DataFrame, day_col: str = "day") -> int:
         """Merge the rows of every day in ``batch`` not yet applied; returns the days merged."""
         batch = batch.withColumn(day_col, F.col(day_col).cast("string"))
         done = self.applied_days()
+        # the log holds one row per merged day
         pending = batch if done is None else batch.join(F.broadcast(done), day_col, "left_anti")
-        days = [r[0] for r in pending.select(day_col).distinct().collect()]  # one row per day
+        days = [r[0] for r in pending.select(day_col).distinct().collect()]
         if not days:
             return 0
         self.merge_tagged(pending.drop(day_col), days)
