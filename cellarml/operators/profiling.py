@@ -21,9 +21,11 @@ def _unpivot(row_df: DataFrame, names: list[str], fields: list[str]) -> DataFram
 
 
 def label_distribution(samples: DataFrame, label: str = "quality") -> DataFrame:
+    """Rows and share per label value.  The total is summed over the grouped
+    rows (one per grade), so the samples are read once."""
     counts = samples.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    total = samples.agg(F.count(F.lit(1))).scalar()
-    return counts.select(label, "rows", (F.col("rows") / total).alias("share"))
+    everything = Window.partitionBy()
+    return counts.select(label, "rows", (F.col("rows") / F.sum("rows").over(everything)).alias("share"))
 
 
 def feature_summary(samples: DataFrame, features: list[str] = FEATURES) -> DataFrame:

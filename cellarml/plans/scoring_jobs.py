@@ -58,7 +58,12 @@ def sorted_predictions(spark: SparkSession, root: str, model_id: str | None = No
 
 
 def preview_predictions(spark: SparkSession, root: str, model_id: str | None = None, n: int = 10) -> DataFrame:
-    return reports.preview_predictions(_scored_all_rows(spark, root, model_id), n)
+    """The first n rows by (sample_id, received_at), scored after the top-n is
+    taken, so only n rows are scored."""
+    t = tables(spark, root)
+    _, forest = model_forest(t.stored_models, t.tree_nodes, resolve_model_id(t, model_id))
+    first = reports.preview_predictions(t.wine_measurements.select("sample_id", "received_at", "quality", *FEATURES), n)
+    return first.select("sample_id", "received_at", "quality", predict_column(forest).alias("prediction"))
 
 
 def _scored_current(spark: SparkSession, root: str, model_id: str | None, keep: list[str]) -> DataFrame:

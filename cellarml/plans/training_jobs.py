@@ -32,6 +32,7 @@ def fit_tree(spark: SparkSession, root: str, features: list[str] | None = None,
     feats = list(features or FEATURES)
     _, usable, _ = _prepared(spark, root, feats)
     model = TR.fit(usable, feats, LABEL, max_depth, max_bins, seed)
+    usable.unpersist()
     return TR.node_report(TR.node_table(model))
 
 
@@ -72,6 +73,8 @@ def train_and_save_model(spark: SparkSession, root: str, path: str | None = None
     reloaded = PipelineModel.load("file://" + MS.parse_location(path).fs_path + "/pipeline")
     m = _metrics(reloaded, test)
     n_train, n_test = train.count(), test.count()
+    for df in (train, test, usable):
+        df.unpersist()
     row = (n_train, n_test, total - n_train - n_test, m["rmse"], m["r2"], m["mae"])
     return spark.createDataFrame([row], "train_rows bigint, test_rows bigint, skipped_rows bigint, rmse double, "
                                         "r2 double, mae double")
@@ -137,6 +140,8 @@ def depth_sweep_runs(spark: SparkSession, root: str, depths: tuple[int, ...] = (
         run_id, status, m, tr = _logged_fit(spark, rs, exp_id, train, test, feats, depth, max_bins, seed)
         m, tr = m or {}, tr or {}
         rows.append((depth, run_id, n_train, n_test, tr.get("rmse"), m.get("rmse"), m.get("r2"), m.get("mae")))
+    for df in (train, test, usable):
+        df.unpersist()
     return spark.createDataFrame(rows, "depth int, run_id string, train_rows bigint, test_rows bigint, "
                                        "train_rmse double, rmse double, r2 double, mae double")
 
