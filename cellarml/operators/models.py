@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from cellarml.functions.descent import FlatForest, dbl_sql
 from cellarml.schema import FEATURES
 
-# Trees up to this many nodes are scored as one nested CASE expression.
-CASE_MAX_NODES = 4095
+# Trees up to this many nodes are scored as one nested CASE expression; the
+# generated code of larger ones outgrows a JVM method (64 KB).  The same
+# budget bounds the CASE nodes of all trees scored side by side in one stage.
+CASE_MAX_NODES = 1500
 
 # Upper bound on nodes held on the driver for one scoring expression.  Spark ML
 # trees at depth 16 hold about ten thousand nodes on the project's data.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellarml.functions.descent import FlatForest
 from cellarml.functions.values import all_present
-from cellarml.operators.models import TreeModel, flatten, load_model
+from cellarml.operators.models import CASE_MAX_NODES, TreeModel, flatten, load_model
 from cellarml.schema import FEATURES
 
 
@@ -55,3 +55,21 @@ def scored_predictions(measurements: DataFrame, stored_models: DataFrame, tree_n
     """Prediction beside the ``keep`` columns, reading only what is needed."""
     _, forest = model_forest(stored_models, tree_nodes, model_id)
     return measurements.select(*keep, predict_column(forest).alias("prediction"))
+
+
+def side_by_side(models: list[TreeModel], cols: list[str] = FEATURES, require: list[str] = FEATURES,
+                 budget: int = CASE_MAX_NODES) -> list[Column]:
+    """One prediction column per model for a single projection.  The smallest
+    trees get compiled CASE expressions while their nodes fit ``budget``; the
+    rest walk node arrays, whose generated code is one call however large the
+    tree, so the fused stage stays within the JVM's method size."""
+    out: dict[str, Column] = {}
+    used = 0
+    for m in sorted(models, key=lambda m: (len(m.nodes), m.model_id)):
+        forest = flatten([m])
+        if used + len(m.nodes) <= budget and forest.case_sql(cols) is not None:
+            used += len(m.nodes)
+            out[m.model_id] = F.when(all_present(require), F.expr(forest.case_sql(cols)))
+        else:
+            out[m.model_id] = F.when(all_present(require), forest.predict(feature_array(cols)))
+    return [out[m.model_id] for m in models]

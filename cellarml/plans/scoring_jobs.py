@@ -13,7 +13,7 @@ from cellarml.operators.curate import current_samples
 from cellarml.functions.values import all_present
 from cellarml.operators.evaluation import metric_columns
 from cellarml.operators.models import flatten, load_models
-from cellarml.operators.scoring import feature_array, model_forest, predict_column
+from cellarml.operators.scoring import feature_array, model_forest, predict_column, side_by_side
 from cellarml.operators.split import is_train
 from cellarml.plans.common import resolve_model_id, tables
 from cellarml.plans.sql_parts import CURRENT_SAMPLES_CTE, TRAIN_SIDE_SQL, descent_ctes
@@ -171,10 +171,7 @@ def model_prediction_summary(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     models = load_models(t.stored_models, t.tree_nodes)
     accepted = {mid: m for mid, m in models.items() if not m.categorical}
-    cols = []
-    for i, (mid, m) in enumerate(sorted(accepted.items())):
-        forest = flatten([m])
-        cols.append(predict_column(forest).alias(f"p{i}"))
+    cols = [c.alias(f"p{i}") for i, c in enumerate(side_by_side([accepted[m] for m in sorted(accepted)]))]
     scored = t.wine_measurements.select(*cols)
     aggs = []
     for i in range(len(cols)):
@@ -267,8 +264,8 @@ def model_holdout_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     accepted = sorted(mid for mid, m in models.items() if not m.categorical)
     cur = current_samples(t.wine_measurements, ["quality"] + FEATURES)
     hold = cur.where(F.col("quality").isNotNull() & ~is_train(F.col("sample_id")))
-    scored = hold.select("quality", *[predict_column(flatten([models[m]])).alias(f"p{i}")
-                                      for i, m in enumerate(accepted)])
+    scored = hold.select("quality", *[c.alias(f"p{i}") for i, c in
+                                      enumerate(side_by_side([models[m] for m in accepted]))])
     aggs = []
     for i in range(len(accepted)):
         aggs += metric_columns("quality", f"p{i}", suffix=str(i))
