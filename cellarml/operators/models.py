@@ -107,6 +107,15 @@ def load_model(stored_models: DataFrame, tree_nodes: DataFrame, model_id: str) -
     return models[model_id]
 
 
+def scorable(model: TreeModel, feature_space: list[str] = FEATURES) -> bool:
+    """Whether the tree can be scored: numeric splits only and a sound structure."""
+    try:
+        flatten([model], feature_space)
+        return True
+    except ModelRejected:
+        return False
+
+
 def flatten(models: list[TreeModel], feature_space: list[str] = FEATURES) -> FlatForest:
     """Flatten scorable trees into one array set, mapping each split's feature
     by name onto its position in ``feature_space``."""

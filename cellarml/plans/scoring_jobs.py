@@ -12,7 +12,7 @@ from cellarml.operators import reports
 from cellarml.operators.curate import current_samples
 from cellarml.functions.values import all_present
 from cellarml.operators.evaluation import metric_columns
-from cellarml.operators.models import flatten, load_models
+from cellarml.operators.models import flatten, load_models, scorable
 from cellarml.operators.scoring import feature_array, model_forest, predict_column, side_by_side
 from cellarml.operators.split import is_train
 from cellarml.plans.common import resolve_model_id, tables
@@ -170,7 +170,8 @@ def model_prediction_summary(spark: SparkSession, root: str) -> DataFrame:
     are listed as rejected with null statistics."""
     t = tables(spark, root)
     models = load_models(t.stored_models, t.tree_nodes)
-    accepted = {mid: m for mid, m in models.items() if not m.categorical}
+    # rejected: a categorical split, or a tree whose links are broken
+    accepted = {mid: m for mid, m in models.items() if scorable(m)}
     cols = [c.alias(f"p{i}") for i, c in enumerate(side_by_side([accepted[m] for m in sorted(accepted)]))]
     scored = t.wine_measurements.select(*cols)
     aggs = []
@@ -261,7 +262,7 @@ def model_holdout_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     samples and summarised in one aggregation."""
     t = tables(spark, root)
     models = load_models(t.stored_models, t.tree_nodes)
-    accepted = sorted(mid for mid, m in models.items() if not m.categorical)
+    accepted = sorted(mid for mid, m in models.items() if scorable(m))
     cur = current_samples(t.wine_measurements, ["quality"] + FEATURES)
     hold = cur.where(F.col("quality").isNotNull() & ~is_train(F.col("sample_id")))
     scored = hold.select("quality", *[c.alias(f"p{i}") for i, c in

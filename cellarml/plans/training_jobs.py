@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from cellarml.operators import model_store as MS
 from cellarml.operators import training as TR
 from cellarml.operators.curate import current_samples
+from cellarml.operators.evaluation import metric_columns
 from cellarml.operators.models import TreeModel, flatten
 from cellarml.operators.run_store import STORE_FORMAT, RunStore
 from cellarml.operators.scoring import predict_column
@@ -50,6 +51,18 @@ def _save_fitted(spark: SparkSession, model, model_id: str, features: list[str],
             extra=lambda folder: model.write().save(f"file://{folder}/pipeline"))
 
 
+def _split_metrics(model, train: DataFrame, test: DataFrame) -> tuple[dict, dict]:
+    """Holdout and training metrics of ``model`` in one pass over both sides."""
+    both = train.withColumn("_side", F.lit("train")).unionByName(test.withColumn("_side", F.lit("test")))
+    out = {r["_side"]: r for r in model.transform(both).groupBy("_side").agg(*metric_columns(LABEL)).collect()}
+    empty = {"rows": 0, "rmse": None, "r2": None, "mae": None}
+
+    def pick(side: str) -> dict:
+        return {k: out[side][k] for k in empty} if side in out else dict(empty)
+
+    return pick("test"), pick("train")
+
+
 def _metrics(model, rows: DataFrame) -> dict:
     r = TR.evaluate(model, rows).first()
     return {"rows": r["rows"], "rmse": r["rmse"], "r2": r["r2"], "mae": r["mae"]}
@@ -92,8 +105,7 @@ def _logged_fit(spark, store: RunStore, exp_id: int, train, test, feats, depth,
         model = TR.fit(train, feats, LABEL, depth, max_bins, seed)
         artifacts = local_path(store.artifact_uri(exp_id, run_id))
         _save_fitted(spark, model, run_id, feats, depth, max_bins, f"{artifacts}/model", False, run_id)
-        m = _metrics(model, test)
-        tr = _metrics(model, train)
+        m, tr = _split_metrics(model, train, test)
     except Exception:
         store.log_params(run_id, {"maxDepth": depth})
         store.end_run(run_id, "FAILED")

@@ -146,3 +146,26 @@ def test_distinct_samples_per_estate_within_five_percent(spark, sf):
     assert set(est) == set(exact)
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] and est[k] >= 1 for k in exact)
     assert json.dumps(sorted(est)[:1])
+
+
+def test_broken_tree_is_rejected_not_fatal(spark, tmp_path):
+    """A node table with one node missing: validation names it, summaries skip it."""
+    from cellarml.plans import model_jobs
+
+    root = tmp_path / "broken"
+    root.mkdir()
+    src = data_dir()
+    shutil.copy(f"{src}/stored_models.parquet", root / "stored_models.parquet")
+    spark.read.parquet(f"{src}/wine_measurements.parquet").limit(500).write.parquet(
+        str(root / "wine_measurements.parquet"))
+    broken = "mdl-017-3927082151"
+    nodes = spark.read.parquet(f"{src}/tree_nodes.parquet")
+    leaf = nodes.where((F.col("model_id") == broken) & (F.col("left_child") == -1)).agg(F.max("node_id")).first()[0]
+    nodes.where(~((F.col("model_id") == broken) & (F.col("node_id") == leaf))).write.parquet(
+        str(root / "tree_nodes.parquet"))
+    reasons = {r.model_id: r.reason for r in model_jobs.validate_stored_models(spark, str(root)).collect()}
+    assert reasons[broken] == "broken_tree"
+    summary = {r.model_id: r for r in sj.model_prediction_summary(spark, str(root)).collect()}
+    assert summary[broken].rejected and summary[broken].scored is None
+    ok = [r for r in summary.values() if not r.rejected]
+    assert ok and all(r.scored + r.null_predictions == 500 for r in ok)
