@@ -27,8 +27,3 @@ def fixed_decimals(c: Column, scale: int = 3) -> Column:
     """Text with exactly ``scale`` decimals, no grouping, rounded before formatting
     so the text does not depend on the formatter's own tie rule."""
     return F.round(c, scale).cast(f"decimal(38,{scale})").cast("string")
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    """Null instead of an error or infinity when the denominator is 0 or null."""
-    return F.when(den != 0, num / den)

@@ -33,10 +33,6 @@ def predict_column(forest: FlatForest, model_id: Column | None = None, cols: lis
     return F.when(all_present(require), forest.predict(feature_array(cols), model_id))
 
 
-def with_prediction(df: DataFrame, model: TreeModel, name: str = "prediction") -> DataFrame:
-    forest = flatten([model])
-    return df.withColumn(name, predict_column(forest))
-
 
 def model_forest(stored_models: DataFrame, tree_nodes: DataFrame, model_id: str) -> tuple[TreeModel, FlatForest]:
     model = load_model(stored_models, tree_nodes, model_id)
@@ -50,12 +46,6 @@ def score_measurements(measurements: DataFrame, stored_models: DataFrame, tree_n
     return measurements.select("sample_id", "received_at", "quality", predict_column(forest).alias("prediction"))
 
 
-def scored_predictions(measurements: DataFrame, stored_models: DataFrame, tree_nodes: DataFrame,
-                       model_id: str, keep: list[str] = ()) -> DataFrame:
-    """Prediction beside the ``keep`` columns, reading only what is needed."""
-    _, forest = model_forest(stored_models, tree_nodes, model_id)
-    return measurements.select(*keep, predict_column(forest).alias("prediction"))
-
 
 def side_by_side(models: list[TreeModel], cols: list[str] = FEATURES, require: list[str] = FEATURES,
                  budget: int = CASE_MAX_NODES) -> list[Column]:

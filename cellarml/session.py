@@ -63,8 +63,3 @@ def local_path(uri: str) -> str:
     if uri.startswith("file:"):
         return uri[len("file:"):]
     return uri
-
-
-def is_local_fs(uri: str) -> bool:
-    return "://" not in uri or uri.startswith("file:")
-

@@ -2,7 +2,6 @@
 here (with odd rows) against hand-worked answers and a brute-force scorer."""
 
 import datetime as dt
-import json
 import shutil
 
 import numpy as np
@@ -145,7 +144,6 @@ def test_distinct_samples_per_estate_within_five_percent(spark, sf):
     est = {r.estate_id: r.distinct_samples for r in mj.approx_distinct_samples_per_estate(spark, sf).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] and est[k] >= 1 for k in exact)
-    assert json.dumps(sorted(est)[:1])
 
 
 def test_broken_tree_is_rejected_not_fatal(spark, tmp_path):
