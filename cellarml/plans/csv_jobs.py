@@ -236,3 +236,32 @@ SELECT s.file_name, CAST(s.position AS INTEGER) AS position, s.column_name,
   CASE WHEN t.n IS NULL THEN 'string' WHEN t.i32 THEN 'int' WHEN t.i64 THEN 'bigint' WHEN t.dec THEN 'double'
        ELSE 'string' END AS inferred_type
 FROM slots s LEFT JOIN typed t ON s.file_name = t.file_name AND s.position = t.position"""
+
+
+def csv_file_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: its header kind, data lines, lines accepted by the
+    ingest job and lines quarantined, split by reason, for returning to labs."""
+    lines = tables(spark, root).lab_csv_lines
+    checked = C.checked_lines(lines).groupBy("file_name").agg(
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reason") == "file_header").alias("file_header_errors"),
+        F.count_if(F.col("reason") == "field_count").alias("field_count_errors"),
+        F.count_if(F.col("reason") == "value").alias("value_errors"))
+    drift = C.header_drift(lines).select("file_name", "kind", "data_lines")
+    out = drift.join(checked, "file_name", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select("file_name", "kind", "data_lines",
+                      *[F.coalesce(F.col(c), zero).alias(c) for c in
+                        ("accepted", "file_header_errors", "field_count_errors", "value_errors")])
+
+
+CSV_FILE_QUALITY_SUMMARY_SQL = f"""WITH {_CHECKED},
+hd AS ({CSV_HEADER_DRIFT_SQL}),
+c AS (SELECT file_name, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+             count(*) FILTER (WHERE reason = 'file_header') AS file_header_errors,
+             count(*) FILTER (WHERE reason = 'field_count') AS field_count_errors,
+             count(*) FILTER (WHERE reason = 'value') AS value_errors FROM chk GROUP BY file_name)
+SELECT hd.file_name, hd.kind, hd.data_lines, coalesce(c.accepted, 0) AS accepted,
+       coalesce(c.file_header_errors, 0) AS file_header_errors, coalesce(c.field_count_errors, 0) AS field_count_errors,
+       coalesce(c.value_errors, 0) AS value_errors
+FROM hd LEFT JOIN c ON hd.file_name = c.file_name"""

@@ -283,3 +283,23 @@ MODEL_HOLDOUT_LEADERBOARD_SQL = "WITH " + CURRENT_SAMPLES_CTE + ", " + descent_c
     "SELECT model_id FROM stored_models WHERE model_id NOT IN "
     "(SELECT model_id FROM tree_nodes WHERE split.num_categories <> -1)") + f"""
 SELECT model_id, {_METRICS} FROM {_HOLDOUT} GROUP BY model_id"""
+
+
+def model_drift_by_estate(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Per estate and calendar month of measurement, over current samples: rows,
+    scored rows, mean prediction, mean true quality and mean error (quality -
+    prediction over rows with both), to find estates the model no longer fits.
+    Grouping combines inside each task first, so the estate with a tenth of
+    the rows sends one partial row per task and month."""
+    scored = _scored_current(spark, root, model_id, ["estate_id", "measured_at", "quality"])
+    month = F.trunc(F.to_date("measured_at"), "month")
+    return scored.groupBy("estate_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("prediction").alias("scored"),
+        F.avg("prediction").alias("mean_prediction"), F.avg("quality").alias("mean_quality"),
+        F.avg(F.col("quality") - F.col("prediction")).alias("mean_error"))
+
+
+MODEL_DRIFT_BY_ESTATE_SQL = _CURRENT + """ SELECT estate_id,
+  CAST(date_trunc('month', timezone('UTC', measured_at)) AS DATE) AS month, count(*) AS rows,
+  count(prediction) AS scored, avg(prediction) AS mean_prediction, avg(quality) AS mean_quality,
+  avg(quality - prediction) AS mean_error FROM scored GROUP BY 1, 2"""

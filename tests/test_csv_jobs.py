@@ -55,3 +55,10 @@ def test_score_with_model_schema_counts(spark, sf):
             assert r.accepted
         if r.accepted:
             assert r.scored <= r.rows
+
+
+def test_file_quality_summary_matches_reference_sql(spark, sf):
+    out = cj.csv_file_quality_summary(spark, sf)
+    assert_same(out, sf, cj.CSV_FILE_QUALITY_SUMMARY_SQL)
+    for r in out.collect():
+        assert r.accepted + r.file_header_errors + r.field_count_errors + r.value_errors == r.data_lines

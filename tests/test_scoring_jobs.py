@@ -56,3 +56,7 @@ def test_case_and_array_walk_agree_on_every_model(spark, sf):
     bad = scored.agg(*[F.count_if(~F.col(f"c{i}").eqNullSafe(F.col(f"w{i}"))).alias(f"b{i}")
                        for i in range(len(models))]).first()
     assert all(v == 0 for v in bad)
+
+
+def test_drift_by_estate_matches_reference_sql(spark, sf):
+    assert_same(sj.model_drift_by_estate(spark, sf), sf, sj.MODEL_DRIFT_BY_ESTATE_SQL)
