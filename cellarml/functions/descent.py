@@ -70,15 +70,16 @@ class FlatForest:
         return out
 
     def _root(self, model_id: Column | None) -> Column:
-        if model_id is None or len(self.roots) == 1:
-            (only,) = self.roots.values() if len(self.roots) == 1 else (None,)
-            if only is None:
+        """The start node: the only tree's root, or the root of the row's model
+        (null for a model not held here, which yields a null prediction)."""
+        if model_id is None:
+            if len(self.roots) != 1:
                 raise ValueError("a model_id column is required for a forest of several trees")
-            return F.lit(only)
+            return F.lit(next(iter(self.roots.values())))
         pairs = []
         for mid, off in self.roots.items():
             pairs += [F.lit(mid), F.lit(off)]
-        return F.element_at(F.create_map(*pairs), model_id)
+        return F.try_element_at(F.create_map(*pairs), model_id)
 
     def leaf(self, features: Column, model_id: Column | None = None) -> Column:
         """Global index of the leaf reached by ``features`` (array<double>)."""

@@ -25,9 +25,14 @@ from cellarml.schema import FEATURES
 # budget bounds the CASE nodes of all trees scored side by side in one stage.
 CASE_MAX_NODES = 1500
 
-# Upper bound on nodes held on the driver for one scoring expression.  Spark ML
-# trees at depth 16 hold about ten thousand nodes on the project's data.
-MAX_FOREST_NODES = 2_000_000
+# Trees (or sets of trees scored together) up to this many nodes are scored by
+# expressions whose node arrays are constants of the plan; a larger single tree
+# is shipped once per executor as a broadcast variable instead.
+EXPR_MAX_NODES = 65_536
+
+# Upper bound on nodes brought to the driver (and broadcast) for scoring: about
+# what Spark ML itself holds in driver memory for a tree of depth 20 or more.
+MAX_FOREST_NODES = 5_000_000
 
 MODEL_COLUMNS = ["model_id", "run_id", "uri", "layout", "input_schema_json", "label_col", "feature_cols",
                  "max_depth", "max_bins", "saved_at"]
@@ -90,13 +95,18 @@ def load_models(stored_models: DataFrame, tree_nodes: DataFrame, model_ids: list
                          F.col("split.feature_index").alias("fidx"),
                          F.get("split.left_categories_or_threshold", 0).alias("thr"),
                          F.col("split.num_categories").alias("ncat"))
-    # at most MAX_FOREST_NODES + 1 rows ever reach the driver
-    rows = nodes.limit(MAX_FOREST_NODES + 1).collect()
+    # at most MAX_FOREST_NODES + 1 rows ever reach the driver, as Arrow batches
+    rows = nodes.limit(MAX_FOREST_NODES + 1).toPandas()
     if len(rows) > MAX_FOREST_NODES:
-        raise ModelRejected(f"more than {MAX_FOREST_NODES} nodes: too many for one scoring expression")
-    for r in rows:
-        models[r["model_id"]].nodes[r["node_id"]] = (
-            r["prediction"], r["left_child"], r["right_child"], r["fidx"], r["thr"], r["ncat"])
+        raise ModelRejected(f"more than {MAX_FOREST_NODES} nodes: too many to score")
+
+    def opt(v, kind):
+        return None if v is None or v != v else kind(v)
+
+    for r in rows.itertuples(index=False):
+        models[r.model_id].nodes[int(r.node_id)] = (
+            float(r.prediction), int(r.left_child), int(r.right_child), opt(r.fidx, int), opt(r.thr, float),
+            opt(r.ncat, int))
     return models
 
 
@@ -116,9 +126,16 @@ def scorable(model: TreeModel, feature_space: list[str] = FEATURES) -> bool:
         return False
 
 
-def flatten(models: list[TreeModel], feature_space: list[str] = FEATURES) -> FlatForest:
+def flatten(models: list[TreeModel], feature_space: list[str] = FEATURES):
     """Flatten scorable trees into one array set, mapping each split's feature
-    by name onto its position in ``feature_space``."""
+    by name onto its position in ``feature_space``.  A single tree larger than
+    EXPR_MAX_NODES is returned as a broadcast-variable scorer instead; several
+    trees together must fit EXPR_MAX_NODES."""
+    total = sum(len(m.nodes) for m in models)
+    if total > EXPR_MAX_NODES:
+        if len(models) != 1:
+            raise ModelRejected(f"{total} nodes are too many to score {len(models)} trees in one expression")
+        return _broadcast_tree(models[0], feature_space)
     pos_of = {name: i for i, name in enumerate(feature_space)}
     roots: dict[str, int] = {}
     feat, thr, left, right, pred, depth_of, node_ids = [], [], [], [], [], [], []
@@ -179,3 +196,45 @@ def _case_template(m: TreeModel, pos_of: dict[str, int]) -> str:
         return f"CASE WHEN {f} <= {dbl_sql(t)} THEN {node(lc)} ELSE {node(rc)} END"
 
     return node(0)
+
+
+def _broadcast_tree(m: TreeModel, feature_space: list[str]):
+    """The tree as NumPy arrays behind a broadcast variable (see functions.broadcast_tree)."""
+    import numpy as np
+
+    from cellarml.functions.broadcast_tree import BroadcastTree
+
+    m.check_scorable()
+    pos_of = {name: i for i, name in enumerate(feature_space)}
+    order = sorted(m.nodes)
+    index = {nid: i for i, nid in enumerate(order)}
+    n = len(order)
+    left = np.full(n, -1, dtype=np.int64)
+    right = np.full(n, -1, dtype=np.int64)
+    feat = np.zeros(n, dtype=np.int64)
+    thr = np.zeros(n)
+    pred = np.zeros(n)
+    node_ids = np.array(order, dtype=np.int64)
+    depth = np.full(n, -1, dtype=np.int64)
+    for nid in order:
+        p, lc, rc, fidx, t, _ = m.nodes[nid]
+        i = index[nid]
+        pred[i] = p
+        if lc is not None and lc >= 0:
+            if lc not in index or rc not in index:
+                raise ModelRejected(f"model {m.model_id}: node {nid} names a missing child")
+            name = m.feature_cols[fidx]
+            if name not in pos_of:
+                raise ModelRejected(f"model {m.model_id}: feature {name!r} is not an input column")
+            left[i], right[i], feat[i], thr[i] = index[lc], index[rc], pos_of[name], t
+    stack = [(index[0], 0)]
+    while stack:
+        i, d = stack.pop()
+        if depth[i] >= 0:
+            raise ModelRejected(f"model {m.model_id}: a node is reached twice")
+        depth[i] = d
+        if left[i] >= 0:
+            stack += [(left[i], d + 1), (right[i], d + 1)]
+    arrays = {"root": index[0], "left": left, "right": right, "feat": feat, "thr": thr, "pred": pred,
+              "node_ids": node_ids, "depth": depth}
+    return BroadcastTree(m.model_id, arrays, len(feature_space), int(depth.max()))
\ No newline at end of file

@@ -15,7 +15,7 @@ from cellarml.operators.evaluation import metric_columns
 from cellarml.operators.models import flatten, load_models, scorable
 from cellarml.operators.scoring import feature_array, model_forest, predict_column, side_by_side
 from cellarml.operators.split import is_train
-from cellarml.plans.common import resolve_model_id, tables
+from cellarml.plans.common import default_model_id, resolve_model_id, tables
 from cellarml.plans.sql_parts import CURRENT_SAMPLES_CTE, TRAIN_SIDE_SQL, descent_ctes
 from cellarml.schema import FEATURES
 
