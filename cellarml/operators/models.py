@@ -95,15 +95,19 @@ def load_models(stored_models: DataFrame, tree_nodes: DataFrame, model_ids: list
                          F.col("split.feature_index").alias("fidx"),
                          F.get("split.left_categories_or_threshold", 0).alias("thr"),
                          F.col("split.num_categories").alias("ncat"))
-    # at most MAX_FOREST_NODES + 1 rows ever reach the driver, as Arrow batches
-    rows = nodes.limit(MAX_FOREST_NODES + 1).toPandas()
-    if len(rows) > MAX_FOREST_NODES:
-        raise ModelRejected(f"more than {MAX_FOREST_NODES} nodes: too many to score")
+    # Typical trees come back in one small collect; only when they exceed the
+    # expression limit are up to MAX_FOREST_NODES + 1 rows fetched as Arrow batches.
+    rows = nodes.limit(EXPR_MAX_NODES + 1).collect()
+    if len(rows) > EXPR_MAX_NODES:
+        frame = nodes.limit(MAX_FOREST_NODES + 1).toPandas()
+        if len(frame) > MAX_FOREST_NODES:
+            raise ModelRejected(f"more than {MAX_FOREST_NODES} nodes: too many to score")
+        rows = list(frame.itertuples(index=False))
 
     def opt(v, kind):
         return None if v is None or v != v else kind(v)
 
-    for r in rows.itertuples(index=False):
+    for r in rows:
         models[r.model_id].nodes[int(r.node_id)] = (
             float(r.prediction), int(r.left_child), int(r.right_child), opt(r.fidx, int), opt(r.thr, float),
             opt(r.ncat, int))
