@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarml.functions.values import is_missing
@@ -117,8 +117,12 @@ def validate_csv_against_schema(spark: SparkSession, root: str, model_id: str |
     return verdict
 
 
-def score_csv_with_stored_schema(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
-    """Score the files that pass the strict schema check; one summary row per file."""
+def score_csv_with_stored_schema(spark: SparkSession, root: str, model_id: str | None = None,
+                                 report_dir: str | None = None, first_rows: int = 10) -> DataFrame:
+    """Score the files that pass the strict schema check; one summary row per
+    file.  Under ``report_dir`` it also writes each file's prediction
+    frequencies (``frequency``) and its first ``first_rows`` scored lines in
+    line order (``first_rows``)."""
     t = tables(spark, root)
     mid = resolve_model_id(t, model_id)
     model = load_model(t.stored_models, t.tree_nodes, mid)
@@ -135,7 +139,15 @@ def score_csv_with_stored_schema(spark: SparkSession, root: str, model_id: str |
     feats = F.array(*vals)
     present = F.forall(feats, lambda x: ~is_missing(x))
     scored = judged.join(verdict.where("passed").select("file_name"), "file_name", "left_semi").select(
-        "file_name", F.when(present, forest.predict(feats)).alias("prediction"))
+        "file_name", "line_no", F.when(present, forest.predict(feats)).alias("prediction"))
+    if report_dir:
+        scored = scored.persist()
+        scored.groupBy("file_name", "prediction").agg(F.count(F.lit(1)).alias("count")) \
+            .write.mode("overwrite").parquet(f"{report_dir.rstrip('/')}/frequency")
+        # row_number <= n plans a per-task top-n before the shuffle by file
+        w = Window.partitionBy("file_name").orderBy("line_no")
+        scored.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= first_rows).drop("_n") \
+            .write.mode("overwrite").parquet(f"{report_dir.rstrip('/')}/first_rows")
     sums = scored.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"), F.count("prediction").alias("scored"),
                                           F.sum("prediction").alias("prediction_sum"))
     out = verdict.select("file_name", "passed").join(sums, "file_name", "left")

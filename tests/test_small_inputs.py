@@ -167,3 +167,25 @@ def test_broken_tree_is_rejected_not_fatal(spark, tmp_path):
     assert summary[broken].rejected and summary[broken].scored is None
     ok = [r for r in summary.values() if not r.rejected]
     assert ok and all(r.scored + r.null_predictions == 500 for r in ok)
+
+
+def test_stored_schema_reports(spark, small_root, tmp_path):
+    """A file in the model's exact layout passes and gets frequency and first-row reports."""
+    from pyspark.sql import Row
+
+    lines = spark.read.parquet(f"{small_root}/lab_csv_lines.parquet")
+    extra = spark.createDataFrame([Row(file_name="g.csv", line_no=i + 1, line=line,
+                                       delivered_at=dt.datetime(2026, 1, 2))
+                                   for i, line in enumerate([HEADER, GOOD + ",6", GOOD + ",5"])], lines.schema)
+    root = tmp_path / "g"
+    root.mkdir()
+    lines.unionByName(extra).write.parquet(str(root / "lab_csv_lines.parquet"))
+    for t in ("stored_models", "tree_nodes"):
+        shutil.copy(f"{small_root}/{t}.parquet", root / f"{t}.parquet")
+    rep = str(tmp_path / "rep")
+    out = {r.file_name: r for r in cj.score_csv_with_stored_schema(spark, str(root), MODEL, rep, 1).collect()}
+    assert out["g.csv"].passed and out["g.csv"].rows == 2 and out["g.csv"].scored == 2
+    freq = spark.read.parquet(f"{rep}/frequency").collect()
+    assert [(r.file_name, r["count"]) for r in freq] == [("g.csv", 2)]
+    first = spark.read.parquet(f"{rep}/first_rows").collect()
+    assert [(r.file_name, r.line_no) for r in first] == [("g.csv", 2)]
