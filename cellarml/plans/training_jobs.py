@@ -110,10 +110,10 @@ def _logged_fit(spark, store: RunStore, exp_id: int, train, test, feats, depth,
         store.log_params(run_id, {"maxDepth": depth})
         store.end_run(run_id, "FAILED")
         return run_id, "FAILED", None, None
-    store.log_params(run_id, {"maxDepth": depth, "maxBins": max_bins, "labelCol": LABEL,
-                              "featureCols": ",".join(feats), "seed": seed})
+    # a tracked run records exactly its depth, its three holdout metrics and the store's version tag
+    store.log_params(run_id, {"maxDepth": depth})
     store.log_metrics(run_id, {"rmse": m["rmse"], "r2": m["r2"], "mae": m["mae"]})
-    store.set_tags(run_id, {"mlflowVersion": STORE_FORMAT, "sparkVersion": spark.version})
+    store.set_tags(run_id, {"mlflowVersion": STORE_FORMAT})
     store.end_run(run_id, "FINISHED")
     return run_id, "FINISHED", m, tr
 

@@ -74,9 +74,10 @@ def test_train_and_log_run(spark, sf, tmp_path):
     state = current_run_state(rs.table("tracked_runs"), rs.table("run_updates")).first()
     assert state.status == "FINISHED" and state.start_time <= state.end_time
     params = {p.key: p.value for p in rs.table("run_params").collect()}
-    assert params["maxDepth"] == "16"
-    assert {m.key for m in rs.table("run_metrics").collect()} == {"rmse", "r2", "mae"}
-    assert "mlflowVersion" in {t.key for t in rs.table("run_tags").collect()}
+    assert params == {"maxDepth": "16"}
+    metrics = {m.key: m.value for m in rs.table("run_metrics").collect()}
+    assert metrics == {"rmse": r.rmse, "r2": r.r2, "mae": r.mae}
+    assert {t.key for t in rs.table("run_tags").collect()} == {"mlflowVersion"}
 
 
 def test_depth_sweep(spark, sf, tmp_path):
