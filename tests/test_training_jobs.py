@@ -92,3 +92,35 @@ def test_depth_sweep(spark, sf, tmp_path):
 def test_reference_tree_parity(spark, sf):
     checks = {r.check: r.passed for r in tj.reference_tree_parity(spark, sf).collect()}
     assert all(checks.values()), checks
+
+
+@pytest.mark.parametrize("depth", [5, 16])
+def test_saved_model_forms_agree(spark, sf, tmp_path, depth):
+    """The saved pipeline, the Spark ML tree copy and the node table give the same prediction per row."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressionModel
+
+    from cellarml.operators import model_store as MS
+    from cellarml.operators.models import TreeModel, flatten
+    from cellarml.operators.scoring import predict_column
+    from cellarml.schema import FEATURES
+
+    path = str(tmp_path / f"model{depth}")
+    tj.train_and_save_model(spark, sf, path, max_depth=depth)
+    restored = MS.restore(spark, path, str(tmp_path / "unpacked"))
+    tm = TreeModel("t", restored.meta["feature_cols"], "quality", depth, 32, restored.schema_json)
+    for r in restored.nodes.collect():
+        s = r.split
+        thr = s.left_categories_or_threshold[0] if s.left_categories_or_threshold else None
+        tm.nodes[r.node_id] = (r.prediction, r.left_child, r.right_child, s.feature_index, thr, s.num_categories)
+    rows = TR.usable_rows(spark.read.parquet(f"{sf}/wine_measurements.parquet"), FEATURES) \
+        .withColumn("rid", F.monotonically_increasing_id())
+    pipe = PipelineModel.load(f"file://{path}/pipeline").transform(rows).select("rid", F.col("prediction").alias("a"))
+    vec = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+    tree = DecisionTreeRegressionModel.load(f"file://{path}/sparkml").transform(vec).select(
+        "rid", F.col("prediction").alias("b"))
+    ours = rows.select("rid", predict_column(flatten([tm])).alias("c"))
+    joined = pipe.join(tree, "rid").join(ours, "rid")
+    bad = joined.where((F.col("a") != F.col("b")) | (F.col("a") != F.col("c"))).count()
+    assert joined.count() == rows.count() and bad == 0
