@@ -25,8 +25,12 @@ from pyspark.sql import types as T
 from cellarml.functions.values import is_missing
 
 
+# Fields lose surrounding spaces before they are typed, as in the lab line parser.
+TRIM = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+
+
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.options(**TRIM).csv(path, header=True, inferSchema=True)
 
 
 def as_features(df: DataFrame, features: list[str]) -> DataFrame:
@@ -39,7 +43,7 @@ def read_with_schema(spark: SparkSession, path: str, schema_json: str) -> DataFr
     it parses columns, so the check runs with the first action that reads
     values (a bare row count reads none)."""
     schema = T.StructType.fromJson(json.loads(schema_json))
-    return (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+    return (spark.read.schema(schema).options(**TRIM).option("header", True).option("mode", "FAILFAST")
             .option("enforceSchema", False).csv(path))
 
 
@@ -56,7 +60,7 @@ def check_no_missing(df: DataFrame, features: list[str]) -> None:
 
 
 def read_for_model(spark: SparkSession, path: str, features: list[str]) -> DataFrame:
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**TRIM).option("header", True).option("inferSchema", False).csv(path)
     by_lower = {c.strip().lower(): c for c in raw.columns}
     missing = [f for f in features if f.lower() not in by_lower]
     if missing:

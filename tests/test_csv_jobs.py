@@ -62,3 +62,29 @@ def test_file_quality_summary_matches_reference_sql(spark, sf):
     assert_same(out, sf, cj.CSV_FILE_QUALITY_SUMMARY_SQL)
     for r in out.collect():
         assert r.accepted + r.file_header_errors + r.field_count_errors + r.value_errors == r.data_lines
+
+
+def test_inference_agrees_with_spark_csv_reader(spark, sf, tmp_path):
+    """Files written back as CSV and read with Spark's inferring reader get the same types."""
+    from pyspark.sql import functions as F
+
+    from cellarml.sources import csv_files as CF
+    from cellarml.sources import lab_csv as C
+
+    lines = spark.read.parquet(f"{sf}/lab_csv_lines.parquet")
+    drift = {r.file_name: r for r in cj.csv_header_drift(spark, sf).collect()}
+    widths = C.data_lines(lines).join(C.headers(lines).select("file_name", "width"), "file_name") \
+        .groupBy("file_name").agg(F.bool_and(F.size("fields") == F.col("width")).alias("uniform")).collect()
+    clean = [r.file_name for r in widths if r.uniform and not drift[r.file_name].has_bom
+             and not drift[r.file_name].quoted][:4]
+    assert clean
+    ours = {(r.file_name, r.column_name): r.inferred_type for r in cj.infer_csv_schema(spark, sf).collect()}
+    names = {"IntegerType()": "int", "LongType()": "bigint", "DoubleType()": "double", "StringType()": "string"}
+    for i, name in enumerate(clean):
+        rows = lines.where((F.col("file_name") == name)).orderBy("line_no").collect()
+        text = "\n".join(r.line.rstrip("\r") for r in rows if r.line.strip() != "")
+        path = tmp_path / f"f{i}.csv"
+        path.write_text(text + "\n")
+        df = CF.read_inferred(spark, f"file://{path}")
+        for field in df.schema.fields:
+            assert ours[(name, field.name)] == names[repr(field.dataType)], (name, field.name)
