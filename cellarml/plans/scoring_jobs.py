@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarml.functions.values import all_present
 from cellarml.operators import reports
 from cellarml.operators.curate import current_samples
-from cellarml.functions.values import all_present
 from cellarml.operators.evaluation import metric_columns
 from cellarml.operators.models import flatten, load_models, scorable
 from cellarml.operators.scoring import feature_array, model_forest, predict_column, side_by_side
 from cellarml.operators.split import is_train
-from cellarml.plans.common import default_model_id, resolve_model_id, tables
+from cellarml.plans.common import resolve_model_id, tables
 from cellarml.plans.sql_parts import CURRENT_SAMPLES_CTE, TRAIN_SIDE_SQL, descent_ctes
 from cellarml.schema import FEATURES
 
@@ -37,22 +37,27 @@ def score_measurements(spark: SparkSession, root: str, model_id: str | None = No
 
 
 def prediction_frequency(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Rows per exact prediction over every delivered row; null predictions form one group."""
     return reports.prediction_frequency(_scored_all_rows(spark, root, model_id, keep=()))
 
 
 def prediction_summary(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Row count, prediction sum and the sum as text with three decimals."""
     return reports.prediction_summary(_scored_all_rows(spark, root, model_id, keep=()))
 
 
 def top_predictions(spark: SparkSession, root: str, model_id: str | None = None, k: int = 10) -> DataFrame:
+    """The k most frequent non-null predictions, ranked by count then value."""
     return reports.top_predictions(_scored_all_rows(spark, root, model_id, keep=()), k)
 
 
 def format_predictions(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Each distinct non-null prediction with its count and three-decimal text."""
     return reports.format_predictions(_scored_all_rows(spark, root, model_id, keep=()))
 
 
 def sorted_predictions(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Every delivered row as (position, prediction, quality, features) in ascending order."""
     scored = _scored_all_rows(spark, root, model_id, keep=("quality",), with_features=True)
     return reports.sorted_predictions(scored)
 

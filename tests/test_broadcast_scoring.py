@@ -5,6 +5,7 @@ that path and must give the same answers."""
 import pytest
 
 from cellarml.operators import models as M
+from cellarml.plans.common import default_model_id, tables
 from cellarml.plans import scoring_jobs as sj
 from cellarml.plans import serving_jobs as vj
 from tests.compare import assert_same, rows_of_spark
@@ -17,8 +18,8 @@ def small_limit(monkeypatch):
 
 
 def test_scores_match_reference_sql(spark, sf, small_limit):
-    model = M.load_model(sj.tables(spark, sf).stored_models, sj.tables(spark, sf).tree_nodes, sj.default_model_id(
-        sj.tables(spark, sf)))
+    t = tables(spark, sf)
+    model = M.load_model(t.stored_models, t.tree_nodes, default_model_id(t))
     assert type(M.flatten([model])).__name__ == "BroadcastTree"
     assert_same(sj.score_measurements(spark, sf), sf, sj.SCORE_MEASUREMENTS_SQL)
     assert_same(sj.leaf_assignment(spark, sf), sf, sj.LEAF_ASSIGNMENT_SQL)
