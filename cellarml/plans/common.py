@@ -11,6 +11,7 @@ from cellarml.sources.tables import Tables
 
 
 def tables(spark: SparkSession, root: str) -> Tables:
+    """Handles on the tables under ``root``; sets the session to UTC."""
     ensure_utc(spark)
     return Tables(spark, root)
 
@@ -33,4 +34,5 @@ def default_model_id(t: Tables) -> str:
 
 
 def resolve_model_id(t: Tables, model_id: str | None) -> str:
+    """``model_id``, or the default model when it is None."""
     return model_id if model_id is not None else default_model_id(t)

@@ -58,10 +58,15 @@ def csv_line_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_header_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Classify each delivered file's header (standard, case, reordered, unlabelled, extra_column,
+    other), with byte-order mark and quoting flags and its data line count, to find labs whose
+    export changed."""
     return C.header_drift(tables(spark, root).lab_csv_lines)
 
 
 def infer_csv_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Per file and header position, the column name and the type an inferring reader would
+    give it (int, bigint, double or string), from the non-empty fields of full-width lines."""
     return C.infer_schema(tables(spark, root).lab_csv_lines)
 
 

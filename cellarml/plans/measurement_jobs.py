@@ -53,6 +53,8 @@ ASSEMBLE_FEATURES_SQL = (f"WITH {CURRENT_SAMPLES_CTE} SELECT sample_id, [{', '.j
 
 
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Current samples per quality grade (null grade included) and each grade's share, to see
+    the label balance before training."""
     cur = current_samples(tables(spark, root).wine_measurements, ["quality"])
     return profiling.label_distribution(cur)
 
@@ -62,6 +64,8 @@ LABEL_DISTRIBUTION_SQL = (f"WITH {CURRENT_SAMPLES_CTE} SELECT quality, count(*)
 
 
 def feature_summary_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature over current samples: values, nulls, NaN, mean, sample standard deviation,
+    minimum and maximum, in one pass."""
     cur = current_samples(tables(spark, root).wine_measurements, FEATURES)
     return profiling.feature_summary(cur)
 
@@ -75,6 +79,8 @@ FEATURE_SUMMARY_STATS_SQL = f"WITH {CURRENT_SAMPLES_CTE}\n" + "\nUNION ALL ".joi
 
 
 def feature_label_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of each feature with quality over labelled current samples
+    (null when either side is constant), to guide feature choice."""
     cur = current_samples(tables(spark, root).wine_measurements, FEATURES + ["quality"])
     return profiling.feature_label_correlation(cur.where(F.col("quality").isNotNull()))
 
@@ -151,6 +157,8 @@ HEAVY_ESTATES_SQL = ("SELECT estate_id, count(*) / (SELECT count(*) FROM wine_me
 
 
 def lot_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per production lot (code trimmed and upper-cased): samples, labelled samples, mean
+    quality and mean alcohol over current samples."""
     cur = current_samples(tables(spark, root).wine_measurements, ["lot_code", "quality", "alcohol"])
     return profiling.lot_summary(cur)
 
@@ -163,6 +171,8 @@ FROM cur GROUP BY 1"""
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery file: rows, distinct samples, exact re-deliveries and samples corrected
+    anywhere in the table, to follow up with labs that resend data."""
     return profiling.duplicate_deliveries(tables(spark, root).wine_measurements)
 
 
@@ -179,6 +189,8 @@ FROM per_file p JOIN dr d ON p.source_file = d.source_file LEFT JOIN cf ON p.sou
 
 
 def late_measurement_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC arrival day: rows, rows that arrived more than 48 hours after measurement, and the
+    longest delay in hours."""
     return profiling.late_arrivals(tables(spark, root).wine_measurements.select("measured_at", "received_at"))
 
 

@@ -41,6 +41,7 @@ cmp AS (SELECT s.run_id, s.experiment_id, s.status, md.max_depth, mp.rmse, mp.r2
 
 
 def run_state(t: Tables, extra_updates: DataFrame | None = None) -> DataFrame:
+    """Run table with late updates merged (optionally with updates written by this library)."""
     updates = t.run_updates
     if extra_updates is not None:
         updates = updates.unionByName(extra_updates, allowMissingColumns=True)
@@ -48,6 +49,7 @@ def run_state(t: Tables, extra_updates: DataFrame | None = None) -> DataFrame:
 
 
 def default_experiment_name(t: Tables) -> str:
+    """Experiment of the most recently started finished run that has a stored model."""
     state = run_state(t)
     with_model = state.join(t.stored_models.select("run_id"), "run_id", "left_semi")
     best = R.latest_run(with_model, t.experiments, finished_only=True).where(F.col("experiment_name").isNotNull())
@@ -67,6 +69,7 @@ CURRENT_RUN_STATE_SQL = f"WITH {RUN_STATE_CTE} SELECT * FROM state"
 
 
 def run_list(spark: SparkSession, root: str, experiment_name: str | None = None) -> DataFrame:
+    """Active runs of the experiments named exactly ``experiment_name``, whatever their status."""
     t = tables(spark, root)
     name = experiment_name if experiment_name is not None else default_experiment_name(t)
     return R.runs_of_experiment(run_state(t), t.experiments, name).select("run_id", "status", "start_time", "end_time")
@@ -79,6 +82,7 @@ DEFAULT_EXPERIMENT_SQL = """(SELECT e.name FROM state s JOIN experiments e ON s.
 
 
 def run_list_sql(name_sql: str) -> str:
+    """Reference SQL for ``run_list`` given an SQL expression for the name."""
     return (f"WITH {RUN_STATE_CTE} SELECT run_id, status, start_time, end_time FROM state "
             f"WHERE lifecycle_stage = 'active' AND experiment_id IN "
             f"(SELECT experiment_id FROM experiments WHERE name = {name_sql})")
@@ -88,6 +92,7 @@ RUN_LIST_SQL = run_list_sql(DEFAULT_EXPERIMENT_SQL)
 
 
 def run_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment, its most recently started active run, whatever its status."""
     t = tables(spark, root)
     out = R.latest_run(run_state(t), t.experiments, finished_only=False)
     return out.select("experiment_id", "experiment_name", "run_id", "status", "start_time")
@@ -101,6 +106,8 @@ FROM b LEFT JOIN experiments e ON b.experiment_id = e.experiment_id WHERE rn = 1
 
 
 def run_latest_finished(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment, its most recently started active FINISHED run: the run whose model a
+    scoring job should load."""
     t = tables(spark, root)
     out = R.latest_run(run_state(t), t.experiments, finished_only=True)
     return out.select("experiment_id", "experiment_name", "run_id", "start_time", "end_time")
@@ -114,10 +121,12 @@ FROM b LEFT JOIN experiments e ON b.experiment_id = e.experiment_id WHERE rn = 1
 
 
 def purge_updates_path(store: str) -> str:
+    """Folder of deletion updates written by ``run_purge`` under a run store."""
     return f"{store.rstrip('/')}/run_updates"
 
 
 def read_store_updates(spark: SparkSession, store: str) -> DataFrame | None:
+    """Updates written to a run store by this library, if any."""
     path = purge_updates_path(store)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -147,6 +156,8 @@ def run_purge(spark: SparkSession, root: str, experiment_name: str | None = None
 
 
 def metric_latest_values(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and metric, the value logged last (greatest step, then time) and how often it
+    was logged."""
     return R.metric_latest_values(tables(spark, root).run_metrics)
 
 
@@ -159,6 +170,7 @@ def _comparison(t: Tables) -> DataFrame:
 
 
 def run_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per active run: depth parameter and latest rmse, r2 and mae side by side."""
     return _comparison(tables(spark, root)).drop("start_time")
 
 
@@ -167,6 +179,8 @@ RUN_COMPARISON_SQL = (f"WITH {RUN_STATE_CTE}, {LATEST_METRICS_CTE} "
 
 
 def best_run_per_experiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment, the finished run with the lowest holdout rmse (ties: earlier start,
+    then smaller run id)."""
     return R.best_run_per_experiment(_comparison(tables(spark, root)))
 
 
@@ -177,6 +191,7 @@ SELECT experiment_id, run_id, rmse, max_depth FROM c WHERE rn = 1"""
 
 
 def experiment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment (those without runs included): runs by state and first and last start."""
     t = tables(spark, root)
     return R.experiment_summary(t.experiments, run_state(t))
 
@@ -194,6 +209,8 @@ FROM experiments e LEFT JOIN state s ON e.experiment_id = s.experiment_id GROUP
 
 
 def model_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored model: its run's current state, experiment, logged depth (and whether it
+    matches the model's) and latest rmse."""
     t = tables(spark, root)
     state = run_state(t).select("run_id", "status", "lifecycle_stage", "experiment_id")
     names = t.experiments.select("experiment_id", F.col("name").alias("experiment_name"))
@@ -236,6 +253,7 @@ def stale_running_runs(spark: SparkSession, root: str, as_of: dt.datetime | None
 
 
 def stale_running_runs_sql(as_of_sql: str, hours: float = 24) -> str:
+    """Reference SQL for ``stale_running_runs`` given an SQL expression for 'as of'."""
     return f"""WITH {RUN_STATE_CTE}, as_of_t AS (SELECT {as_of_sql} AS t)
 SELECT run_id, experiment_id, status, start_time, (epoch_us(as_of_t.t) - epoch_us(start_time)) / 3.6e9 AS hours_open
 FROM state, as_of_t WHERE lifecycle_stage = 'active' AND status IN ('RUNNING', 'SCHEDULED')
@@ -249,6 +267,8 @@ STALE_RUNNING_RUNS_SQL = stale_running_runs_sql(
 
 
 def run_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    """Nine counts of broken references and missing records across the run store and models,
+    all always present."""
     t = tables(spark, root)
     return R.integrity_counts(t.experiments, t.tracked_runs, run_state(t), t.run_params, t.run_metrics, t.run_tags,
                               t.run_updates, t.stored_models)
@@ -270,6 +290,7 @@ UNION ALL SELECT 'duplicate_updates', (SELECT count(*) FROM run_updates) - (SELE
 
 
 def metrics_by_max_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Per logged depth over finished runs: runs, runs with an rmse, mean and least rmse."""
     return R.metrics_by_max_depth(_comparison(tables(spark, root)))
 
 
@@ -281,6 +302,7 @@ FROM cmp WHERE status = 'FINISHED' GROUP BY max_depth"""
 
 
 def request_volume_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per client and UTC day of request: distinct requests, retries and run-pinned requests."""
     return R.request_volume(tables(spark, root).score_requests.select("client_id", "requested_at", "request_id",
                                                                       "run_id"))
 

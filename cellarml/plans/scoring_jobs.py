@@ -98,6 +98,7 @@ def holdout_metrics(spark: SparkSession, root: str, model_id: str | None = None)
 
 
 def holdout_metrics_by_colour(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Holdout rmse, r2 and mae per wine colour (trimmed, lower-cased; null is a group)."""
     _, hold = _holdout(spark, root, model_id, ["wine_colour"])
     colour = F.lower(F.regexp_replace(F.col("wine_colour"), r"^\s+|\s+$", ""))
     out = hold.groupBy(colour.alias("colour")).agg(*metric_columns(),
@@ -106,6 +107,8 @@ def holdout_metrics_by_colour(spark: SparkSession, root: str, model_id: str | No
 
 
 def residuals_by_quality(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Per true quality over scorable labelled current samples: rows, mean prediction, mean
+    error and rmse."""
     scored = _scored_current(spark, root, model_id, ["quality"])
     scored = scored.where(F.col("quality").isNotNull() & F.col("prediction").isNotNull())
     e = F.col("quality") - F.col("prediction")
@@ -140,6 +143,8 @@ def estate_prediction_summary(spark: SparkSession, root: str, model_id: str | No
 
 
 def rounded_prediction_confusion(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Counts of (true quality, prediction rounded half away from zero) over scorable
+    labelled current samples."""
     scored = _scored_current(spark, root, model_id, ["quality"])
     scored = scored.where(F.col("quality").isNotNull() & F.col("prediction").isNotNull())
     return scored.groupBy("quality", F.round("prediction", 0).cast("int").alias("predicted_quality")).agg(
@@ -147,6 +152,8 @@ def rounded_prediction_confusion(spark: SparkSession, root: str, model_id: str |
 
 
 def prediction_drift_monthly(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Per UTC month of measurement over current samples: rows, scored, mean prediction,
+    labelled and mean quality."""
     scored = _scored_current(spark, root, model_id, ["measured_at", "quality"])
     return scored.groupBy(F.trunc(F.to_date("measured_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count("prediction").alias("scored"),
