@@ -125,9 +125,9 @@ def validate_csv_against_schema(spark: SparkSession, root: str, model_id: str |
 def score_csv_with_stored_schema(spark: SparkSession, root: str, model_id: str | None = None,
                                  report_dir: str | None = None, first_rows: int = 10) -> DataFrame:
     """Score the files that pass the strict schema check; one summary row per
-    file.  Under ``report_dir`` it also writes each file's prediction
-    frequencies (``frequency``) and its first ``first_rows`` scored lines in
-    line order (``first_rows``)."""
+    file.  Under ``report_dir`` (a fresh folder under the shared root by
+    default) it also writes each file's prediction frequencies (``frequency``)
+    and its first ``first_rows`` scored lines in line order (``first_rows``)."""
     t = tables(spark, root)
     mid = resolve_model_id(t, model_id)
     model = load_model(t.stored_models, t.tree_nodes, mid)
@@ -145,6 +145,7 @@ def score_csv_with_stored_schema(spark: SparkSession, root: str, model_id: str |
     present = F.forall(feats, lambda x: ~is_missing(x))
     scored = judged.join(verdict.where("passed").select("file_name"), "file_name", "left_semi").select(
         "file_name", "line_no", F.when(present, forest.predict(feats)).alias("prediction"))
+    report_dir = report_dir or scratch_path(spark, "csv-score-reports")
     if report_dir:
         scored = scored.persist()
         scored.groupBy("file_name", "prediction").agg(F.count(F.lit(1)).alias("count")) \
