@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,15 +43,23 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, job state and written tables.
 
-    Taken from ``spark.checkpoint.dir`` as the session names it; the caller
-    (a deployment or a test) must set it, since a machine-local folder is not
-    visible to every executor.
+    Taken from ``spark.checkpoint.dir`` as the session names it (or an
+    existing ``setCheckpointDir``).  On a cluster the deployment must set it,
+    since a machine-local folder is not visible to every executor; only in
+    local mode, where one process is driver and executors, is a fresh local
+    folder used when none is named.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # one process runs the driver and every executor, so a local folder is shared
+        path = tempfile.mkdtemp(prefix="cellarml-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not path:
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
