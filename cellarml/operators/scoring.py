@@ -63,3 +63,23 @@ def side_by_side(models: list[TreeModel], cols: list[str] = FEATURES, require: l
         else:
             out[m.model_id] = F.when(all_present(require), forest.predict(feature_array(cols)))
     return [out[m.model_id] for m in models]
+
+
+def case_groups(models: list[TreeModel], budget: int = CASE_MAX_NODES) -> list[list[TreeModel]]:
+    """Pack models into groups whose trees together fit the CASE budget (a tree
+    above the budget forms its own group).  Each group can then be scored in
+    its own stage with compiled CASE expressions: re-reading the feature
+    columns once per group costs far less than walking node arrays per row."""
+    groups: list[list[TreeModel]] = []
+    sizes: list[int] = []
+    for m in sorted(models, key=lambda m: (len(m.nodes), m.model_id), reverse=True):
+        n = len(m.nodes)
+        for i, used in enumerate(sizes):
+            if used + n <= budget:
+                groups[i].append(m)
+                sizes[i] += n
+                break
+        else:
+            groups.append([m])
+            sizes.append(n)
+    return groups

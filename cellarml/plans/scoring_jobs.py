@@ -13,11 +13,12 @@ from cellarml.operators import reports
 from cellarml.operators.curate import current_samples
 from cellarml.operators.evaluation import metric_columns
 from cellarml.operators.models import flatten, load_models, scorable
-from cellarml.operators.scoring import feature_array, model_forest, predict_column, side_by_side
+from cellarml.operators.scoring import case_groups, feature_array, model_forest, predict_column, side_by_side
 from cellarml.operators.split import is_train
 from cellarml.plans.common import resolve_model_id, tables
 from cellarml.plans.sql_parts import CURRENT_SAMPLES_CTE, TRAIN_SIDE_SQL, descent_ctes
 from cellarml.schema import FEATURES
+from cellarml.session import shared_root
 
 
 def _scored_all_rows(spark: SparkSession, root: str, model_id: str | None, keep=("sample_id", "received_at", "quality"),
@@ -177,31 +178,35 @@ def approx_prediction_quantiles(spark: SparkSession, root: str, model_id: str |
 def model_prediction_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every stored model's prediction statistics over every measurement row.
 
-    All accepted models are scored in one scan (one prediction column per
-    model) and summarised in one aggregation; models with a categorical split
-    are listed as rejected with null statistics."""
+    Models are packed into groups whose trees fit one compiled stage; each
+    group reads the feature columns once, scores all its models side by side
+    and summarises them in one aggregation.  Models with a categorical split
+    or a broken tree are listed as rejected with null statistics."""
     t = tables(spark, root)
     models = load_models(t.stored_models, t.tree_nodes)
-    # rejected: a categorical split, or a tree whose links are broken
     accepted = {mid: m for mid, m in models.items() if scorable(m)}
-    cols = [c.alias(f"p{i}") for i, c in enumerate(side_by_side([accepted[m] for m in sorted(accepted)]))]
-    scored = t.wine_measurements.select(*cols)
-    aggs = []
-    for i in range(len(cols)):
-        p = F.col(f"p{i}")
-        aggs += [F.count(p).alias(f"s{i}"), F.count_if(p.isNull()).alias(f"n{i}"), F.sum(p).alias(f"sum{i}"),
-                 F.min(p).alias(f"min{i}"), F.max(p).alias(f"max{i}"), F.avg(p).alias(f"avg{i}")]
-    structs = [F.struct(F.lit(mid).alias("model_id"), F.lit(False).alias("rejected"),
-                        F.col(f"s{i}").alias("scored"), F.col(f"n{i}").alias("null_predictions"),
-                        F.col(f"sum{i}").alias("prediction_sum"), F.col(f"min{i}").alias("prediction_min"),
-                        F.col(f"max{i}").alias("prediction_max"), F.col(f"avg{i}").alias("prediction_mean"))
-               for i, mid in enumerate(sorted(accepted))]
-    out = scored.agg(*aggs).select(F.explode(F.array(*structs)).alias("r")).select("r.*") if structs else None
+    parts = []
+    for group in case_groups(list(accepted.values())):
+        cols = [c.alias(f"p{i}") for i, c in enumerate(side_by_side(group))]
+        aggs = []
+        for i in range(len(group)):
+            p = F.col(f"p{i}")
+            aggs += [F.count(p).alias(f"s{i}"), F.count_if(p.isNull()).alias(f"n{i}"), F.sum(p).alias(f"sum{i}"),
+                     F.min(p).alias(f"min{i}"), F.max(p).alias(f"max{i}"), F.avg(p).alias(f"avg{i}")]
+        structs = [F.struct(F.lit(m.model_id).alias("model_id"), F.lit(False).alias("rejected"),
+                            F.col(f"s{i}").alias("scored"), F.col(f"n{i}").alias("null_predictions"),
+                            F.col(f"sum{i}").alias("prediction_sum"), F.col(f"min{i}").alias("prediction_min"),
+                            F.col(f"max{i}").alias("prediction_max"), F.col(f"avg{i}").alias("prediction_mean"))
+                   for i, m in enumerate(group)]
+        parts.append(t.wine_measurements.select(*cols).agg(*aggs)
+                     .select(F.explode(F.array(*structs)).alias("r")).select("r.*"))
     rejected = sorted(set(models) - set(accepted))
     schema = ("model_id string, rejected boolean, scored bigint, null_predictions bigint, prediction_sum double, "
               "prediction_min double, prediction_max double, prediction_mean double")
-    rej = spark.createDataFrame([(mid, True, None, None, None, None, None, None) for mid in rejected], schema)
-    return rej if out is None else out.unionByName(rej)
+    out = spark.createDataFrame([(mid, True, None, None, None, None, None, None) for mid in rejected], schema)
+    for part in parts:
+        out = out.unionByName(part)
+    return out
 
 
 # Reference SQL (DuckDB) for the default model.
@@ -270,24 +275,35 @@ def scored_rows_with_id(spark: SparkSession, root: str, model_id: str, rows: Dat
 
 def model_holdout_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Holdout rmse, r2 and mae of every scorable stored model side by side, to
-    choose a model.  All models are scored in one scan of the current holdout
-    samples and summarised in one aggregation."""
+    choose a model.  The holdout samples (label and features only) are
+    checkpointed once; models are then scored in groups that fit one compiled
+    stage, each group in one pass over that table."""
     t = tables(spark, root)
     models = load_models(t.stored_models, t.tree_nodes)
-    accepted = sorted(mid for mid, m in models.items() if scorable(m))
+    accepted = [models[mid] for mid in sorted(mid for mid, m in models.items() if scorable(m))]
     cur = current_samples(t.wine_measurements, ["quality"] + FEATURES)
-    hold = cur.where(F.col("quality").isNotNull() & ~is_train(F.col("sample_id")))
-    scored = hold.select("quality", *[c.alias(f"p{i}") for i, c in
-                                      enumerate(side_by_side([models[m] for m in accepted]))])
-    aggs = []
-    for i in range(len(accepted)):
-        aggs += metric_columns("quality", f"p{i}", suffix=str(i))
-        aggs.append(F.count_if(F.col(f"p{i}").isNull()).alias(f"skipped{i}"))
-    wide = scored.agg(*aggs)
-    rows = [F.struct(F.lit(m).alias("model_id"), F.col(f"rows{i}").alias("rows"), F.col(f"skipped{i}").alias("skipped"),
-                     F.col(f"rmse{i}").alias("rmse"), F.col(f"r2{i}").alias("r2"), F.col(f"mae{i}").alias("mae"))
-            for i, m in enumerate(accepted)]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    shared_root(spark)
+    hold = cur.where(F.col("quality").isNotNull() & ~is_train(F.col("sample_id"))).select(
+        "quality", *FEATURES).checkpoint(eager=True)
+    parts = []
+    for group in case_groups(accepted):
+        scored = hold.select("quality", *[c.alias(f"p{i}") for i, c in enumerate(side_by_side(group))])
+        aggs = []
+        for i in range(len(group)):
+            aggs += metric_columns("quality", f"p{i}", suffix=str(i))
+            aggs.append(F.count_if(F.col(f"p{i}").isNull()).alias(f"skipped{i}"))
+        rows = [F.struct(F.lit(m.model_id).alias("model_id"), F.col(f"rows{i}").alias("rows"),
+                         F.col(f"skipped{i}").alias("skipped"), F.col(f"rmse{i}").alias("rmse"),
+                         F.col(f"r2{i}").alias("r2"), F.col(f"mae{i}").alias("mae"))
+                for i, m in enumerate(group)]
+        parts.append(scored.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
+    if not parts:
+        return spark.createDataFrame([], "model_id string, rows bigint, skipped bigint, rmse double, r2 double, "
+                                         "mae double")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 MODEL_HOLDOUT_LEADERBOARD_SQL = "WITH " + CURRENT_SAMPLES_CTE + ", " + descent_ctes(
