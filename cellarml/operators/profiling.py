@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarml.functions.values import is_missing
 from cellarml.operators.ranks import cumulative_weights
+from cellarml.session import shared_root
 from cellarml.schema import FEATURES
 
 
@@ -94,9 +95,14 @@ def exact_deciles(values: DataFrame) -> DataFrame:
 
 def population_stability(samples: DataFrame, baseline: Column, current: Column,
                          features: list[str] = FEATURES, floor: float = 0.0001) -> DataFrame:
-    """PSI per feature over 10 bins cut at the baseline's exact deciles."""
+    """PSI per feature over 10 bins cut at the baseline's exact deciles.
+
+    The two periods' feature values are checkpointed once (narrow rows), so
+    the deciles and the binning read them without recomputing the samples."""
     tagged = samples.select(*features, F.when(baseline, F.lit("b")).when(current, F.lit("c")).alias("side")).where(
         F.col("side").isNotNull())
+    shared_root(samples.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     vals = long_values(tagged, features, ["side"])
     edges = exact_deciles(vals.where(F.col("side") == "b")).groupBy("feature").agg(
         F.array_sort(F.collect_list(F.struct("k", "value"))).alias("edges"))
