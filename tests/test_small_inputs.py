@@ -189,3 +189,37 @@ def test_stored_schema_reports(spark, small_root, tmp_path):
     assert [(r.file_name, r["count"]) for r in freq] == [("g.csv", 2)]
     first = spark.read.parquet(f"{rep}/first_rows").collect()
     assert [(r.file_name, r.line_no) for r in first] == [("g.csv", 2)]
+
+
+def test_partial_rescoring_keeps_one_row_per_sample(spark, tmp_path):
+    """A correction moves samples to another month; rescoring only the new month
+    must also clear them from their old month (made-up corrections)."""
+    from cellarml.plans import serving_jobs as vj
+
+    src = data_dir()
+    base = spark.read.parquet(f"{src}/wine_measurements.parquet").limit(3000).persist()
+    latest = base.groupBy("sample_id").agg(F.max("received_at").alias("received_at"))
+    moved = base.join(latest, ["sample_id", "received_at"]).dropDuplicates(["sample_id"]) \
+        .orderBy("sample_id").limit(5) \
+        .withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 100 DAYS")) \
+        .withColumn("measured_at", F.col("measured_at") + F.expr("INTERVAL 45 DAYS")).persist()
+    roots = {}
+    for name, rows in (("before", base), ("after", base.unionByName(moved))):
+        root = tmp_path / name
+        root.mkdir()
+        rows.write.parquet(str(root / "wine_measurements.parquet"))
+        for t in ("stored_models", "tree_nodes"):
+            shutil.copy(f"{src}/{t}.parquet", root / f"{t}.parquet")
+        roots[name] = str(root)
+    target = str(tmp_path / "scored")
+    vj.write_scored_table(spark, roots["before"], target=target)
+    new_month = moved.select(F.trunc(F.to_date("measured_at"), "month")).first()[0].isoformat()
+    out = vj.write_scored_table(spark, roots["after"], target=target, months=[new_month])
+    samples = base.select("sample_id").distinct().count()
+    assert out.count() == samples and out.select("sample_id").distinct().count() == samples
+    want = {r.sample_id: r.m for r in moved.select("sample_id", F.trunc(F.to_date("measured_at"), "month")
+                                                   .alias("m")).collect()}
+    got = {r.sample_id: r.month for r in out.where(F.col("sample_id").isin(list(want))).collect()}
+    # samples moved into the rescored month now sit there; others keep their earlier row until rescored
+    assert all(got[k] == m for k, m in want.items() if m.isoformat() == new_month)
+    assert set(got) == set(want)
