@@ -65,21 +65,22 @@ def side_by_side(models: list[TreeModel], cols: list[str] = FEATURES, require: l
     return [out[m.model_id] for m in models]
 
 
-def case_groups(models: list[TreeModel], budget: int = CASE_MAX_NODES) -> list[list[TreeModel]]:
-    """Pack models into groups whose trees together fit the CASE budget (a tree
-    above the budget forms its own group).  Each group can then be scored in
-    its own stage with compiled CASE expressions: re-reading the feature
-    columns once per group costs far less than walking node arrays per row."""
-    groups: list[list[TreeModel]] = []
-    sizes: list[int] = []
-    for m in sorted(models, key=lambda m: (len(m.nodes), m.model_id), reverse=True):
-        n = len(m.nodes)
-        for i, used in enumerate(sizes):
-            if used + n <= budget:
-                groups[i].append(m)
-                sizes[i] += n
+def pack_by_size(sizes: dict[str, int], budget: int = CASE_MAX_NODES) -> list[list[str]]:
+    """Pack models (id -> node count) into groups whose trees together fit the
+    CASE budget, largest first; a tree above the budget forms its own group.
+    Each group can then be loaded and scored in its own stage with compiled CASE
+    expressions: re-reading the feature columns once per group costs far less
+    than walking node arrays per row, and no more than one group's nodes are on
+    the driver at a time."""
+    groups: list[list[str]] = []
+    used: list[int] = []
+    for mid, n in sorted(sizes.items(), key=lambda kv: (-kv[1], kv[0])):
+        for i, u in enumerate(used):
+            if u + n <= budget:
+                groups[i].append(mid)
+                used[i] += n
                 break
         else:
-            groups.append([m])
-            sizes.append(n)
+            groups.append([mid])
+            used.append(n)
     return groups

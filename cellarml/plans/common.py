@@ -36,3 +36,14 @@ def default_model_id(t: Tables) -> str:
 def resolve_model_id(t: Tables, model_id: str | None) -> str:
     """``model_id``, or the default model when it is None."""
     return model_id if model_id is not None else default_model_id(t)
+
+
+def model_sizes(stored_models: DataFrame, tree_nodes: DataFrame) -> tuple[dict[str, int], list[str]]:
+    """(node count per stored model without categorical splits, ids of the
+    others).  One row per stored model reaches the driver."""
+    nodes = node_frame(tree_nodes)
+    per = nodes.groupBy("model_id").agg(F.count(F.lit(1)).alias("n"),
+                                        F.bool_or(F.col("split.num_categories") != -1).alias("cat"))
+    rows = stored_models.select("model_id").join(per, "model_id", "left").collect()
+    sizes = {r["model_id"]: int(r["n"] or 0) for r in rows if r["cat"] is not True}
+    return sizes, sorted(r["model_id"] for r in rows if r["cat"] is True)

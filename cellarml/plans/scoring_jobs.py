@@ -13,9 +13,9 @@ from cellarml.operators import reports
 from cellarml.operators.curate import current_samples
 from cellarml.operators.evaluation import metric_columns
 from cellarml.operators.models import flatten, load_models, scorable
-from cellarml.operators.scoring import case_groups, feature_array, model_forest, predict_column, side_by_side
+from cellarml.operators.scoring import feature_array, model_forest, pack_by_size, predict_column, side_by_side
 from cellarml.operators.split import is_train
-from cellarml.plans.common import resolve_model_id, tables
+from cellarml.plans.common import model_sizes, resolve_model_id, tables
 from cellarml.plans.sql_parts import CURRENT_SAMPLES_CTE, TRAIN_SIDE_SQL, descent_ctes
 from cellarml.schema import FEATURES
 from cellarml.session import shared_root
@@ -183,10 +183,14 @@ def model_prediction_summary(spark: SparkSession, root: str) -> DataFrame:
     and summarises them in one aggregation.  Models with a categorical split
     or a broken tree are listed as rejected with null statistics."""
     t = tables(spark, root)
-    models = load_models(t.stored_models, t.tree_nodes)
-    accepted = {mid: m for mid, m in models.items() if scorable(m)}
+    sizes, rejected = model_sizes(t.stored_models, t.tree_nodes)
     parts = []
-    for group in case_groups(list(accepted.values())):
+    for ids in pack_by_size(sizes):
+        loaded = load_models(t.stored_models, t.tree_nodes, ids)
+        group = [loaded[i] for i in ids if i in loaded and scorable(loaded[i])]
+        rejected += [i for i in ids if i not in loaded or not scorable(loaded[i])]
+        if not group:
+            continue
         cols = [c.alias(f"p{i}") for i, c in enumerate(side_by_side(group))]
         aggs = []
         for i in range(len(group)):
@@ -200,7 +204,7 @@ def model_prediction_summary(spark: SparkSession, root: str) -> DataFrame:
                    for i, m in enumerate(group)]
         parts.append(t.wine_measurements.select(*cols).agg(*aggs)
                      .select(F.explode(F.array(*structs)).alias("r")).select("r.*"))
-    rejected = sorted(set(models) - set(accepted))
+    rejected = sorted(rejected)
     schema = ("model_id string, rejected boolean, scored bigint, null_predictions bigint, prediction_sum double, "
               "prediction_min double, prediction_max double, prediction_mean double")
     out = spark.createDataFrame([(mid, True, None, None, None, None, None, None) for mid in rejected], schema)
@@ -279,14 +283,17 @@ def model_holdout_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     checkpointed once; models are then scored in groups that fit one compiled
     stage, each group in one pass over that table."""
     t = tables(spark, root)
-    models = load_models(t.stored_models, t.tree_nodes)
-    accepted = [models[mid] for mid in sorted(mid for mid, m in models.items() if scorable(m))]
+    sizes, _ = model_sizes(t.stored_models, t.tree_nodes)
     cur = current_samples(t.wine_measurements, ["quality"] + FEATURES)
     shared_root(spark)
     hold = cur.where(F.col("quality").isNotNull() & ~is_train(F.col("sample_id"))).select(
         "quality", *FEATURES).checkpoint(eager=True)
     parts = []
-    for group in case_groups(accepted):
+    for ids in pack_by_size(sizes):
+        loaded = load_models(t.stored_models, t.tree_nodes, ids)
+        group = [loaded[i] for i in ids if i in loaded and scorable(loaded[i])]
+        if not group:
+            continue
         scored = hold.select("quality", *[c.alias(f"p{i}") for i, c in enumerate(side_by_side(group))])
         aggs = []
         for i in range(len(group)):
