@@ -12,7 +12,7 @@ from cellarml.functions.values import all_present
 from cellarml.operators import reports
 from cellarml.operators.curate import current_samples
 from cellarml.operators.evaluation import metric_columns
-from cellarml.operators.models import flatten, load_models, scorable
+from cellarml.operators.models import MAX_FOREST_NODES, flatten, load_models, scorable
 from cellarml.operators.scoring import feature_array, model_forest, pack_by_size, predict_column, side_by_side
 from cellarml.operators.split import is_train
 from cellarml.plans.common import model_sizes, resolve_model_id, tables
@@ -175,6 +175,19 @@ def approx_prediction_quantiles(spark: SparkSession, root: str, model_id: str |
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def _groups_loaded(t, sizes: dict[str, int]):
+    """Yield (ids, loaded models) per size-packed group.  All models come back in
+    one fetch when their nodes fit the driver bound, else one group at a time."""
+    groups = pack_by_size(sizes)
+    if sum(sizes.values()) <= MAX_FOREST_NODES:
+        everything = load_models(t.stored_models, t.tree_nodes, list(sizes))
+        for ids in groups:
+            yield ids, everything
+    else:
+        for ids in groups:
+            yield ids, load_models(t.stored_models, t.tree_nodes, ids)
+
+
 def model_prediction_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every stored model's prediction statistics over every measurement row.
 
@@ -185,8 +198,7 @@ def model_prediction_summary(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     sizes, rejected = model_sizes(t.stored_models, t.tree_nodes)
     parts = []
-    for ids in pack_by_size(sizes):
-        loaded = load_models(t.stored_models, t.tree_nodes, ids)
+    for ids, loaded in _groups_loaded(t, sizes):
         group = [loaded[i] for i in ids if i in loaded and scorable(loaded[i])]
         rejected += [i for i in ids if i not in loaded or not scorable(loaded[i])]
         if not group:
@@ -289,8 +301,7 @@ def model_holdout_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     hold = cur.where(F.col("quality").isNotNull() & ~is_train(F.col("sample_id"))).select(
         "quality", *FEATURES).checkpoint(eager=True)
     parts = []
-    for ids in pack_by_size(sizes):
-        loaded = load_models(t.stored_models, t.tree_nodes, ids)
+    for ids, loaded in _groups_loaded(t, sizes):
         group = [loaded[i] for i in ids if i in loaded and scorable(loaded[i])]
         if not group:
             continue
