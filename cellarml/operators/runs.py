@@ -7,7 +7,7 @@ join or grouped aggregate keyed by run or experiment.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarml.operators.curate import latest_per_key
@@ -170,3 +170,19 @@ def request_volume(requests: DataFrame) -> DataFrame:
     return per_req.groupBy("client_id", "day").agg(
         F.count(F.lit(1)).alias("requests"), (F.sum("copies") - F.count(F.lit(1))).alias("retries"),
         F.sum("pinned").cast("bigint").alias("pinned"))
+
+
+# Metrics where a larger value is better; for the others (rmse, mae) smaller is better.
+LARGER_IS_BETTER = ("r2",)
+
+
+def metric_history(metrics: DataFrame) -> DataFrame:
+    """Every logged metric value in order (step, then time, then value) with the
+    previous value of the same run and metric and whether it improved on it."""
+    w = Window.partitionBy("run_id", "key").orderBy("step", "logged_at", "value")
+    prev = F.lag("value").over(w)
+    better = F.when(F.col("key").isin(*LARGER_IS_BETTER), F.col("value") > F.col("previous_value")).otherwise(
+        F.col("value") < F.col("previous_value"))
+    comparable = F.col("previous_value").isNotNull() & ~F.isnan("previous_value") & ~F.isnan("value")
+    out = metrics.select("run_id", "key", "step", "logged_at", "value", prev.alias("previous_value"))
+    return out.select("*", F.when(comparable, better).alias("improved"))

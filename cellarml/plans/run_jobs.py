@@ -311,3 +311,19 @@ REQUEST_VOLUME_DAILY_SQL = """SELECT client_id, CAST(timezone('UTC', requested_a
   count(DISTINCT request_id) AS requests, count(*) - count(DISTINCT request_id) AS retries,
   count(DISTINCT request_id) FILTER (WHERE run_id IS NOT NULL) AS pinned
 FROM score_requests GROUP BY 1, 2"""
+
+
+def run_metric_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged metric value of every run in logging order, with the previous
+    value and whether it improved (lower rmse and mae, higher r2), to see how a
+    run's error moved while it was logged."""
+    return R.metric_history(tables(spark, root).run_metrics)
+
+
+RUN_METRIC_HISTORY_SQL = """WITH h AS (
+  SELECT run_id, key, step, logged_at, value,
+         lag(value) OVER (PARTITION BY run_id, key ORDER BY step, logged_at, value) AS previous_value
+  FROM run_metrics)
+SELECT *, CASE WHEN previous_value IS NOT NULL AND NOT isnan(previous_value) AND NOT isnan(value) THEN
+  CASE WHEN key = 'r2' THEN value > previous_value ELSE value < previous_value END END AS improved
+FROM h"""

@@ -19,6 +19,7 @@ CASES = [
     (rj.run_integrity_check, rj.RUN_INTEGRITY_CHECK_SQL),
     (rj.metrics_by_max_depth, rj.METRICS_BY_MAX_DEPTH_SQL),
     (rj.request_volume_daily, rj.REQUEST_VOLUME_DAILY_SQL),
+    (rj.run_metric_history, rj.RUN_METRIC_HISTORY_SQL),
 ]
 
 
