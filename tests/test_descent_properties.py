@@ -72,3 +72,17 @@ def test_all_forms_agree(spark, nodes, data):
         want = plain(nodes, (r.a, r.b, r.c))
         assert r.case == want and r.walk == want
         assert (want is None and np.isnan(p)) or p == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keys=st.lists(st.integers(-2**63, 2**63 - 1), min_size=1, max_size=30, unique=True))
+def test_keyed_split_matches_md5(spark, keys):
+    import hashlib
+
+    from cellarml.operators.split import split_side
+
+    df = spark.createDataFrame([(k,) for k in keys], "sample_id bigint")
+    got = {r.sample_id: r.side for r in df.select("sample_id", split_side(F.col("sample_id")).alias("side")).collect()}
+    for k in keys:
+        bucket = int(hashlib.md5(f"2019:{k}".encode()).hexdigest()[:8], 16) % 10000
+        assert got[k] == ("train" if bucket < 7000 else "test")
