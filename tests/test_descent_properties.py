@@ -86,3 +86,19 @@ def test_keyed_split_matches_md5(spark, keys):
     for k in keys:
         bucket = int(hashlib.md5(f"2019:{k}".encode()).hexdigest()[:8], 16) % 10000
         assert got[k] == ("train" if bucket < 7000 else "test")
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(xs=st.lists(st.one_of(st.floats(-1e9, 1e9, allow_nan=False),
+                             st.sampled_from([5.0625, -5.0625, 7.0, 0.0005, -0.0005, 2.675])),
+                   min_size=1, max_size=20))
+def test_three_decimal_text_rounds_halves_away_from_zero(spark, xs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from cellarml.functions.values import fixed_decimals
+
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [r.t for r in df.select(fixed_decimals(F.col("x")).alias("t")).collect()]
+    for x, t in zip(xs, got):
+        want = Decimal(repr(x)).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)
+        assert Decimal(t) == want and len(t.split(".")[1]) == 3
