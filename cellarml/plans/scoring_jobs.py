@@ -12,7 +12,7 @@ from cellarml.functions.values import all_present
 from cellarml.operators import reports
 from cellarml.operators.curate import current_samples
 from cellarml.operators.evaluation import metric_columns
-from cellarml.operators.models import MAX_FOREST_NODES, flatten, load_models, scorable
+from cellarml.operators.models import ModelRejected, flatten, load_models, scorable
 from cellarml.operators.scoring import feature_array, model_forest, pack_by_size, predict_column, side_by_side
 from cellarml.operators.split import is_train
 from cellarml.plans.common import model_sizes, resolve_model_id, tables
@@ -175,17 +175,24 @@ def approx_prediction_quantiles(spark: SparkSession, root: str, model_id: str |
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def _groups_loaded(t, sizes: dict[str, int]):
-    """Yield (ids, loaded models) per size-packed group.  All models come back in
-    one fetch when their nodes fit the driver bound, else one group at a time."""
-    groups = pack_by_size(sizes)
-    if sum(sizes.values()) <= MAX_FOREST_NODES:
-        everything = load_models(t.stored_models, t.tree_nodes, list(sizes))
-        for ids in groups:
-            yield ids, everything
-    else:
-        for ids in groups:
-            yield ids, load_models(t.stored_models, t.tree_nodes, ids)
+def _groups_loaded(t) -> tuple[list, list[str]]:
+    """([(ids, loaded models)] per size-packed group, ids of categorical models).
+
+    All stored models come back in one bounded fetch when they fit the driver
+    bound; otherwise node counts are computed in Spark and each group's models
+    are loaded on their own, so the number of models is not bounded."""
+    try:
+        everything = load_models(t.stored_models, t.tree_nodes)
+    except ModelRejected:
+        sizes, categorical = model_sizes(t.stored_models, t.tree_nodes)
+        return [(ids, None) for ids in pack_by_size(sizes)], categorical
+    categorical = sorted(mid for mid, m in everything.items() if m.categorical)
+    sizes = {mid: len(m.nodes) for mid, m in everything.items() if not m.categorical}
+    return [(ids, everything) for ids in pack_by_size(sizes)], categorical
+
+
+def _load_group(t, ids: list[str], loaded):
+    return loaded if loaded is not None else load_models(t.stored_models, t.tree_nodes, ids)
 
 
 def model_prediction_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -196,9 +203,10 @@ def model_prediction_summary(spark: SparkSession, root: str) -> DataFrame:
     and summarises them in one aggregation.  Models with a categorical split
     or a broken tree are listed as rejected with null statistics."""
     t = tables(spark, root)
-    sizes, rejected = model_sizes(t.stored_models, t.tree_nodes)
+    groups, rejected = _groups_loaded(t)
     parts = []
-    for ids, loaded in _groups_loaded(t, sizes):
+    for ids, loaded in groups:
+        loaded = _load_group(t, ids, loaded)
         group = [loaded[i] for i in ids if i in loaded and scorable(loaded[i])]
         rejected += [i for i in ids if i not in loaded or not scorable(loaded[i])]
         if not group:
@@ -295,13 +303,14 @@ def model_holdout_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     checkpointed once; models are then scored in groups that fit one compiled
     stage, each group in one pass over that table."""
     t = tables(spark, root)
-    sizes, _ = model_sizes(t.stored_models, t.tree_nodes)
+    groups, _ = _groups_loaded(t)
     cur = current_samples(t.wine_measurements, ["quality"] + FEATURES)
     shared_root(spark)
     hold = cur.where(F.col("quality").isNotNull() & ~is_train(F.col("sample_id"))).select(
         "quality", *FEATURES).checkpoint(eager=True)
     parts = []
-    for ids, loaded in _groups_loaded(t, sizes):
+    for ids, loaded in groups:
+        loaded = _load_group(t, ids, loaded)
         group = [loaded[i] for i in ids if i in loaded and scorable(loaded[i])]
         if not group:
             continue

@@ -31,3 +31,10 @@ def test_requests_answer_the_same(spark, sf, monkeypatch):
     monkeypatch.setattr(M, "EXPR_MAX_NODES", 100)
     monkeypatch.setattr(vj, "EXPR_MAX_NODES", 100)
     assert rows_of_spark(vj.score_requests_batch(spark, sf)) == before
+
+
+def test_side_by_side_jobs_load_group_by_group_past_the_driver_bound(spark, sf, monkeypatch):
+    """With the driver bound below the total node count, models are loaded one group at a time."""
+    monkeypatch.setattr(M, "MAX_FOREST_NODES", 2000)
+    assert_same(sj.model_prediction_summary(spark, sf), sf, sj.MODEL_PREDICTION_SUMMARY_SQL)
+    assert_same(sj.model_holdout_leaderboard(spark, sf), sf, sj.MODEL_HOLDOUT_LEADERBOARD_SQL)
