@@ -86,16 +86,20 @@ def shallow_tree(g: np.ndarray, h: np.ndarray, depth: int = 2) -> np.ndarray:
 
 
 def pair_tree(g: np.ndarray, h: np.ndarray) -> tuple[float, np.ndarray]:
-    """A tree over two features, cut on the first and then on the second on either side: (gain, values)."""
-    _, at = best_cut(g.sum(axis=1), h.sum(axis=1))
-    values, gain = np.zeros_like(g), -g.sum() ** 2 / (h.sum() + 1)
-    for side in (slice(0, at), slice(at, None)):
-        if g[side].size:
-            row_g, row_h = g[side].sum(axis=0), h[side].sum(axis=0)
-            row = shallow_tree(row_g, row_h, 1)
-            values[side] = row
-            gain += float(row @ row_g)
-    return gain, values
+    """The tree that cuts two features once each and gains most: (gain, values)."""
+    def quarters(x: np.ndarray) -> np.ndarray:
+        """Sums over the four quarters that each pair of cuts makes."""
+        corner = x.cumsum(axis=0).cumsum(axis=1)
+        up, left = corner[-1:], corner[:, -1:]
+        return np.stack([corner, left - corner, up - corner, corner[-1, -1] - up - left + corner])
+
+    all_g, all_h = quarters(g), quarters(h) + 1
+    gains = (all_g ** 2 / all_h).sum(axis=0)
+    i, j = np.unravel_index(np.argmax(gains), gains.shape)
+    low_low, low_high, high_low, high_high = all_g[:, i, j] / all_h[:, i, j]
+    values = np.where(np.arange(len(g))[:, None] <= i, np.where(np.arange(g.shape[1]) <= j, low_low, low_high),
+                      np.where(np.arange(g.shape[1]) <= j, high_low, high_high))
+    return float(gains[i, j] - g.sum() ** 2 / (h.sum() + 1)), values
 
 
 def fit_additive(x: np.ndarray, y: np.ndarray, rounds: int = 200, step: float = 0.1, bins: int = 32,
