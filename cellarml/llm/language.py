@@ -149,9 +149,10 @@ def fit_languages(docs: DataFrame, vocabulary: list[str], docs_per_language: int
     ``max_words`` most frequent words in them.  Rows without text or language are left out."""
     labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("order"))
-    keys = (labelled.select("lang", "order").distinct()
-            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
-            .where(F.col("rank") <= docs_per_language).drop("rank"))
+    keys = labelled.select("lang", "order").distinct()
+    for parts in ([F.pmod("order", F.lit(256))], []):  # first within parts, so that a common language is no single task
+        keys = (keys.withColumn("rank", F.row_number().over(Window.partitionBy("lang", *parts).orderBy("order")))
+                .where(F.col("rank") <= docs_per_language).drop("rank"))
     words = F.explode(F.split(F.trim(F.lower("text")), r"\s+"))
     rows = (labelled.join(F.broadcast(keys), ["lang", "order"], "left_semi").dropDuplicates(["lang", "order"])
             .select("lang", words.alias("word")).where("word <> ''").groupBy("lang", "word").count()
