@@ -122,8 +122,8 @@ def population_stability(samples: DataFrame, baseline: Column, current: Column,
         F.coalesce("current_rows", F.lit(0)).alias("current_rows"))
     grid = full.select("*", F.explode(F.sequence(F.lit(1), F.lit(10))).alias("bin"))
     grid = grid.join(per_bin, ["feature", "bin"], "left")
-    p = F.greatest(F.coalesce(F.col("nb"), F.lit(0)) / F.col("baseline_rows"), F.lit(floor))
-    q = F.greatest(F.coalesce(F.col("nc"), F.lit(0)) / F.col("current_rows"), F.lit(floor))
+    p = F.greatest(F.try_divide(F.coalesce("nb", F.lit(0)), "baseline_rows"), F.lit(floor))
+    q = F.greatest(F.try_divide(F.coalesce("nc", F.lit(0)), "current_rows"), F.lit(floor))
     term = (q - p) * F.log(q / p)
     out = grid.groupBy("feature", "baseline_rows", "current_rows").agg(F.sum(term).alias("psi"))
     return out.select("feature", "baseline_rows", "current_rows",

@@ -99,9 +99,9 @@ class RunStore:
         self._append("run_params", [(run_id, k, str(v)) for k, v in params.items()])
 
     def log_metrics(self, run_id: str, metrics: dict, step: int = 0) -> None:
+        """Logs the metrics that have a value; readers show the others as null."""
         when = _now()
-        self._append("run_metrics", [(run_id, k, float(v) if v is not None else float("nan"), step, when)
-                                     for k, v in metrics.items()])
+        self._append("run_metrics", [(run_id, k, float(v), step, when) for k, v in metrics.items() if v is not None])
 
     def set_tags(self, run_id: str, tags: dict) -> None:
         self._append("run_tags", [(run_id, k, str(v)) for k, v in tags.items()])

@@ -1,8 +1,8 @@
 """Structural checks of node tables: reachability, depth, broken links.
 
 Depth is found by walking from every root one level per step with joins on
-(model_id, node_id); the walk stops when no node is left or after
-``limit`` levels, so a broken table with a cycle cannot loop forever.
+(model_id, node_id).  A node is walked from once, so the walk ends for
+trees of any depth and for broken tables with a cycle.
 """
 
 from __future__ import annotations
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from cellarml.session import shared_root
 
 
-def node_depths(nodes: DataFrame, limit: int = 40) -> DataFrame:
+def node_depths(nodes: DataFrame) -> DataFrame:
     """(model_id, node_id, depth) for every node reachable from node 0, at the
-    first level where the walk meets it.  Each level is deduplicated, so a node
-    named twice cannot multiply the walk, and a cycle stops at ``limit``.  Each
+    first level where the walk meets it, and how many levels meet it.  Each
     level is checkpointed, which keeps the plan of the next level short."""
     shared_root(nodes.sparkSession)
     edges = nodes.where(F.col("left_child") >= 0).select(
@@ -24,18 +23,14 @@ def node_depths(nodes: DataFrame, limit: int = 40) -> DataFrame:
         F.explode(F.array("left_child", "right_child")).alias("child"))
     frontier = nodes.where(F.col("node_id") == 0).select("model_id", "node_id").distinct().withColumn(
         "depth", F.lit(0))
-    levels = [frontier]
-    for level in range(1, limit + 1):
+    reached, level = frontier, 0
+    while not frontier.isEmpty():
+        level += 1
         step = frontier.select("model_id", F.col("node_id").alias("parent"))
         nxt = (step.join(edges, ["model_id", "parent"]).select("model_id", F.col("child").alias("node_id"))
                .distinct().withColumn("depth", F.lit(level)).checkpoint(eager=True))
-        if nxt.count() == 0:
-            break
-        levels.append(nxt)
-        frontier = nxt
-    reached = levels[0]
-    for lv in levels[1:]:
-        reached = reached.unionByName(lv)
+        frontier = nxt.join(reached, ["model_id", "node_id"], "left_anti").checkpoint(eager=True)
+        reached = reached.unionByName(nxt)
     return reached.groupBy("model_id", "node_id").agg(F.min("depth").alias("depth"),
                                                       F.count(F.lit(1)).alias("times_reached"))
 

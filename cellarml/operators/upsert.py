@@ -7,8 +7,8 @@ custom fold).  Every ``compact_every`` deltas the reduced table is written as
 a new base.  A merge therefore writes only its own rows, and whole-table
 rewrites happen once per ``compact_every`` merges.
 
-The log (``applied/``) names each merged tag (a delivery day or a stream
-batch) with its version, folder and kind; it is written after the data, so
+The log (``applied/``) names each merged tag (a stream batch, or a delivery
+day with the rows it had) with its version, folder and kind; it is written after the data, so
 a merge stopped part-way leaves an unlogged folder that is never read, and
 rerunning it redoes the merge.  Because the newest version of a key wins
 whatever order rows arrive in, merging several pending days in one pass
@@ -116,13 +116,19 @@ class CuratedTable:
         self._append_log([f"compaction-{version + 1}"], version + 1, path, "base")
 
     def merge(self, batch: DataFrame, day_col: str = "day") -> int:
-        """Merge the rows of every day in ``batch`` not yet applied; returns the days merged."""
+        """Merge every day in ``batch`` that has rows not merged before; returns the days merged.
+
+        A day is logged with a digest of its rows' keys and order, so a day that has grown since is
+        merged again; by key and order that changes nothing but what is new."""
         batch = batch.withColumn(day_col, F.col(day_col).cast("string"))
-        done = self.applied_days()
-        # the log holds one row per merged day
-        pending = batch if done is None else batch.join(F.broadcast(done), day_col, "left_anti")
-        days = [r[0] for r in pending.select(day_col).distinct().collect()]
+        key = [self.key] if isinstance(self.key, str) else self.key
+        seen = F.sum(F.xxhash64(*key, self.order).cast("decimal(38,0)"))
+        days = batch.groupBy(day_col).agg(F.concat_ws("/", F.first(day_col), F.count(F.lit(1)), seen).alias("day_state"))
+        log = self.log()
+        if log is not None:
+            days = days.join(log.select(F.col("day").alias("day_state")), "day_state", "left_anti")
+        days = {r[day_col]: r["day_state"] for r in days.collect()}  # one row per calendar day
         if not days:
             return 0
-        self.merge_tagged(pending.drop(day_col), days)
+        self.merge_tagged(batch.where(F.col(day_col).isin(list(days))).drop(day_col), list(days.values()))
         return len(days)

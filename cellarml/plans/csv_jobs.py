@@ -81,7 +81,7 @@ def _valid_for(kind: str, v: Column) -> Column:
     if kind in ("integer", "long", "short", "byte"):
         return C.is_whole(v)
     if kind == "string":
-        return F.lit(True)
+        return v != ""
     return F.lit(False)
 
 

@@ -123,8 +123,9 @@ def export_portable_bundle(spark: SparkSession, root: str, model_id: str | None
     sub = t.wine_measurements.select(*[F.col(c).cast("double").alias(c) for c in feats], expected)
     out_schema = "expected double, prediction double"
     portable = sub.mapInPandas(score_batches(reloaded, feats), out_schema)
-    same = (F.col("expected").isNull() & F.isnan("prediction")) | (F.col("expected") == F.col("prediction"))
-    check = portable.agg(F.count(F.lit(1)).alias("rows_checked"), F.count_if(~same).alias("mismatches"))
+    none = F.col("prediction").isNull() | F.isnan("prediction")
+    same = F.when(F.col("expected").isNull(), none).otherwise(~none & (F.col("expected") == F.col("prediction")))
+    check = portable.agg(F.count(F.lit(1)).alias("rows_checked"), F.count_if(~F.coalesce(same, F.lit(False))).alias("mismatches"))
     return check.select(F.lit(mid).alias("model_id"), F.lit(path).alias("path"),
                         F.lit(len(nodes)).cast("bigint").alias("nodes"), F.lit(len(data)).cast("bigint").alias("bytes"),
                         "rows_checked", "mismatches")

@@ -68,11 +68,13 @@ def current_run_state(spark: SparkSession, root: str) -> DataFrame:
 CURRENT_RUN_STATE_SQL = f"WITH {RUN_STATE_CTE} SELECT * FROM state"
 
 
-def run_list(spark: SparkSession, root: str, experiment_name: str | None = None) -> DataFrame:
-    """Active runs of the experiments named exactly ``experiment_name``, whatever their status."""
+def run_list(spark: SparkSession, root: str, experiment_name: str | None = None, store: str | None = None) -> DataFrame:
+    """Active runs of the experiments named exactly ``experiment_name``, whatever their status, after
+    the deletions kept in ``store`` if one is named."""
     t = tables(spark, root)
     name = experiment_name if experiment_name is not None else default_experiment_name(t)
-    return R.runs_of_experiment(run_state(t), t.experiments, name).select("run_id", "status", "start_time", "end_time")
+    state = run_state(t, read_store_updates(spark, store) if store else None)
+    return R.runs_of_experiment(state, t.experiments, name).select("run_id", "status", "start_time", "end_time")
 
 
 # The default experiment: that of the latest finished active run with a stored model.
@@ -139,20 +141,23 @@ def run_purge(spark: SparkSession, root: str, experiment_name: str | None = None
               purge_time: dt.datetime | None = None, store: str | None = None) -> DataFrame:
     """Delete every active run of the named experiment by appending deletion
     updates to ``store``; returns the runs deleted by this call.  An unknown
-    name, or a second purge, deletes nothing."""
+    name, or a second purge, deletes nothing.  A deletion comes after all that
+    is known of its run, even updates dated after the purge."""
     t = tables(spark, root)
     name = experiment_name if experiment_name is not None else default_experiment_name(t)
     store = store or scratch_path(spark, "run-store")
     when = F.lit(purge_time) if purge_time is not None else F.current_timestamp()
-    state = run_state(t, read_store_updates(spark, store))
-    doomed = R.runs_of_experiment(state, t.experiments, name).select(
-        "run_id", when.cast("timestamp").alias("updated_at"), F.lit(None).cast("string").alias("status"),
+    kept = read_store_updates(spark, store)
+    updates = t.run_updates if kept is None else t.run_updates.unionByName(kept, allowMissingColumns=True)
+    newest = updates.groupBy("run_id").agg((F.max("updated_at") + F.expr("INTERVAL 1 SECOND")).alias("after_all"))
+    doomed = R.runs_of_experiment(run_state(t, kept), t.experiments, name).join(newest, "run_id", "left").select(
+        "run_id", F.greatest(when.cast("timestamp"), "after_all").alias("updated_at"), when.cast("timestamp").alias("purged_at"), F.lit(None).cast("string").alias("status"),
         F.lit(None).cast("timestamp").alias("end_time"), F.lit("deleted").alias("lifecycle_stage"))
     batch = scratch_path(spark, "run-purge")
     doomed.write.parquet(batch)
     written = spark.read.parquet(batch)
-    written.write.mode("append").parquet(purge_updates_path(store))
-    return written.select("run_id", F.col("updated_at").alias("deleted_at"))
+    written.drop("purged_at").write.mode("append").parquet(purge_updates_path(store))
+    return written.select("run_id", F.col("purged_at").alias("deleted_at"))
 
 
 def metric_latest_values(spark: SparkSession, root: str) -> DataFrame:

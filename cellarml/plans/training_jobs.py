@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,6 +65,9 @@ def _split_metrics(model, train: DataFrame, test: DataFrame) -> tuple[dict, dict
     return pick("test"), pick("train")
 
 
+LOG = logging.getLogger(__name__)
+
+
 def _metrics(model, rows: DataFrame) -> dict:
     r = TR.evaluate(model, rows).first()
     return {"rows": r["rows"], "rmse": r["rmse"], "r2": r["r2"], "mae": r["mae"]}
@@ -103,10 +108,11 @@ def _logged_fit(spark, store: RunStore, exp_id: int, train, test, feats, depth,
     run_id, _ = store.start_run(exp_id, f"depth-{depth}")
     try:
         model = TR.fit(train, feats, LABEL, depth, max_bins, seed)
+        m, tr = _split_metrics(model, train, test)
         artifacts = local_path(store.artifact_uri(exp_id, run_id))
         _save_fitted(spark, model, run_id, feats, depth, max_bins, f"{artifacts}/model", False, run_id)
-        m, tr = _split_metrics(model, train, test)
     except Exception:
+        LOG.exception("run %s failed", run_id)
         store.log_params(run_id, {"maxDepth": depth})
         store.end_run(run_id, "FAILED")
         return run_id, "FAILED", None, None

@@ -19,8 +19,8 @@ from cellarml.operators.lookup import bounded_broadcast
 from cellarml.schema import FEATURES, LABEL
 
 BOM = "\ufeff"
-# A comma followed by an even number of double quotes up to the end of the line.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, up to the next comma outside double quotes (a quote left open runs to the end).
+FIELD = r',((?:[^",]+|"[^"]*(?:"|$))*+)'
 # A decimal number as labs write it, or the text NaN.
 DECIMAL = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN)$"
 WHOLE = r"^[+-]?[0-9]+$"
@@ -37,7 +37,7 @@ def clean_field(field: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    return F.transform(F.split(text, FIELD_SPLIT), clean_field)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD)), clean_field)
 
 
 def is_decimal(field: Column) -> Column:
@@ -79,15 +79,15 @@ def checked_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> D
     ``known_headers`` (the output of :func:`headers`) binds lines whose header
     arrived earlier, as in a stream; by default headers come from ``lines``.
 
-    reason: 'file_header' when the header lacks a feature, else 'field_count'
+    reason: 'file_header' when the file has no header line or its header lacks a feature, else 'field_count'
     when the field count differs from the header's, else 'value' when a
     feature field is neither empty nor a decimal or the quality field is
-    neither empty nor a whole number; null when accepted."""
+    neither empty nor a whole number of 32 bits; null when accepted."""
     h = headers(lines) if known_headers is None else known_headers
-    d = data_lines(lines).join(bounded_broadcast(h.select("file_name", "pos", "width")), "file_name")
+    d = data_lines(lines).join(bounded_broadcast(h.select("file_name", "pos", "width")), "file_name", "left")
     feat_pos = [F.col("pos")[i] for i in range(len(FEATURES))]
     q_pos = F.col("pos")[len(FEATURES)]
-    header_ok = F.array_min(F.slice("pos", 1, len(FEATURES))) >= 0
+    header_ok = F.coalesce(F.array_min(F.slice("pos", 1, len(FEATURES))) >= 0, F.lit(False))
     count_ok = F.size("fields") == F.col("width")
 
     def field(p: Column) -> Column:
@@ -98,7 +98,7 @@ def checked_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> D
         v = field(p)
         feats_ok = feats_ok & ((v == "") | is_decimal(v))
     q = field(q_pos)
-    quality_ok = (q_pos < 0) | (q == "") | is_whole(q)
+    quality_ok = (q_pos < 0) | (q == "") | (is_whole(q) & q.try_cast("int").isNotNull())
     reason = (F.when(~header_ok, "file_header").when(~count_ok, "field_count")
               .when(~(feats_ok & quality_ok), "value"))
     values = [to_double(field(p)).alias(name) for p, name in zip(feat_pos, FEATURES)]
