@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -66,34 +68,29 @@ def text_slices(texts: pa.Array, max_rows: int = 2000, max_bytes: int = 4 << 20)
         yield texts.slice(start)
 
 
-class DistinctTable(dict):
+class DistinctTable(defaultdict):
     """Numbers distinct words in order of appearance, so that each is worked on once per task.
 
-    ``fresh`` holds the words met since it was last taken.  ``reset_if_over`` empties the table between
+    ``take_fresh`` gives the words met since it was last called.  ``reset_if_over`` empties the table between
     batches once it has ``limit`` words; words met again are then simply worked on again."""
 
     def __init__(self, limit: int = 400_000):
-        super().__init__()
-        self.limit = limit
-        self.fresh: list = []
-
-    def __missing__(self, word):
-        self[word] = number = len(self)
-        self.fresh.append(word)
-        return number
+        super().__init__(count().__next__)
+        self.limit, self.taken = limit, 0
 
     def numbers(self, words: Iterable) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64)
 
     def take_fresh(self) -> list:
-        fresh, self.fresh = self.fresh, []
+        fresh = list(islice(reversed(self), len(self) - self.taken))[::-1]
+        self.taken = len(self)
         return fresh
 
     def reset_if_over(self) -> bool:
         if len(self) <= self.limit:
             return False
         self.clear()
-        self.fresh = []
+        self.default_factory, self.taken = count().__next__, 0
         return True
 
 

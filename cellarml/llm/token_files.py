@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -152,8 +154,10 @@ class Encoder:
 
     def _learn(self) -> None:
         fresh = self.words.take_fresh()
+        if not fresh:
+            return
         single = np.array([not w or w[-1].isspace() for w in fresh], bool)
-        alone, joint = ([w for w, s in zip(fresh, single) if s == kind] for kind in (True, False))
+        alone, joint = list(compress(fresh, single.tolist())), list(compress(fresh, (~single).tolist()))
         rows = len(self.rows) + np.concatenate([np.flatnonzero(single), np.flatnonzero(~single)])
         self.rows = np.concatenate([self.rows, np.empty(len(fresh), np.int64)])
         self.rows[rows] = np.arange(len(self.rows) - len(fresh), len(self.rows))
@@ -175,17 +179,22 @@ class Encoder:
             self.rows = self.rows[:0]
         cut = [re.split(r"(?<=\S) ", t) if t and re.search(r"\s ", t) else (t or "").split(" ") for t in texts]
         numbers = [self.words.numbers(words[1:]) for words in cut]
-        if self.words.fresh:
-            self._learn()
+        self._learn()
         return [np.concatenate([head, self.ids.gather(self.rows[row])[0]])
                 for head, row in zip(self._encode([words[0] for words in cut]), numbers)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: bytes) -> Encoder:
+    """Kept from task to task by a Python worker, with the words it knows."""
+    return Encoder(tokenizer_json)
+
+
 def _shards(tokenizer_json: bytes, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode, partition, part = Encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encode, partition, part = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         keys, ids, size = [], [], 0
 
         def shard() -> pa.RecordBatch:
