@@ -4,7 +4,9 @@ Spark ML grows the tree: executors compute binned split statistics per
 level and the driver picks splits.  Splits reduce label variance, a leaf
 predicts the mean label of its training rows, and a value at or below a
 threshold goes left.  A continuous feature with fewer distinct values than
-bins is split midway between consecutive values.
+bins is split midway between consecutive values.  On tables of over about
+10,000 rows Spark ML takes the values it may cut between from a sample, so a
+value that few rows have may have no threshold beside it.
 """
 
 from __future__ import annotations
