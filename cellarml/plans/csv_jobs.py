@@ -7,9 +7,10 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellarml.functions.values import is_missing
+from cellarml.functions.values import fixed_decimals, is_missing
 from cellarml.operators.lookup import bounded_broadcast
 from cellarml.operators.models import ModelRejected, flatten, load_model
+from cellarml.operators.ranks import cumulative_weights
 from cellarml.plans.common import resolve_model_id, tables
 from cellarml.session import scratch_path
 from cellarml.sources import lab_csv as C
@@ -163,9 +164,8 @@ def score_csv_with_stored_schema(spark: SparkSession, root: str, model_id: str |
                       "prediction_sum")
 
 
-def score_csv_with_model_schema(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
-    """Score files by header name using only the model's feature list (case
-    ignored); label and extra columns may be missing, reordered or present."""
+def _scored_by_name(spark: SparkSession, root: str, model_id: str | None) -> tuple[DataFrame, DataFrame]:
+    """(files with their verdict, data lines of accepted files with verdict and prediction)."""
     t = tables(spark, root)
     mid = resolve_model_id(t, model_id)
     model = load_model(t.stored_models, t.tree_nodes, mid)
@@ -184,8 +184,14 @@ def score_csv_with_model_schema(spark: SparkSession, root: str, model_id: str |
     good = (F.size("fields") == F.col("width")) & good_values
     feats = F.array(*[C.to_double(v) for v in raw])
     present = F.forall(feats, lambda x: ~is_missing(x))
-    judged = d.where("accepted").select("file_name", good.alias("good"),
-                                        F.when(good & present, forest.predict(feats)).alias("prediction"))
+    return h, d.where("accepted").select("file_name", "line_no", good.alias("good"),
+                                         F.when(good & present, forest.predict(feats)).alias("prediction"))
+
+
+def score_csv_with_model_schema(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Score files by header name using only the model's feature list (case
+    ignored); label and extra columns may be missing, reordered or present."""
+    h, judged = _scored_by_name(spark, root, model_id)
     sums = judged.groupBy("file_name").agg(F.count_if("good").alias("rows"), F.count_if(~F.col("good")).alias("bad"),
                                           F.count("prediction").alias("scored"),
                                           F.sum("prediction").alias("prediction_sum"))
@@ -195,6 +201,20 @@ def score_csv_with_model_schema(spark: SparkSession, root: str, model_id: str |
     return out.select("file_name", "accepted", *fig, "prediction_sum")
 
 
+def csv_file_report_rows(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Every scored line of each file that the model can read, numbered in line order, with its
+    prediction as a number and as text of three decimals.
+
+    Lines are numbered by one distributed sort, so a file of any size is no single task."""
+    _, judged = _scored_by_name(spark, root, model_id)
+    rows = judged.where("good").select("file_name", "line_no", "prediction", F.lit(1).alias("one"))
+    rows = cumulative_weights(rows, [F.col("file_name"), F.col("line_no")], "one", "place")
+    first = rows.groupBy("file_name").agg(F.min("place").alias("first"))
+    return rows.join(bounded_broadcast(first), "file_name").select(
+        "file_name", "line_no", (F.col("place") - F.col("first") + 1).cast("bigint").alias("position"), "prediction",
+        fixed_decimals(F.col("prediction")).alias("prediction_text"))
+
+
 # Reference SQL (DuckDB).  Fields are split at every comma: the delivered files
 # quote only header names, none of which holds a comma.
 _CLEAN = """prep AS (

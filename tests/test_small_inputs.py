@@ -108,6 +108,16 @@ def test_score_by_model_feature_names(spark, small_root):
     assert out["d.csv"].prediction_sum == pytest.approx(_brute(spark, small_root, MODEL, [swapped])[0])
 
 
+def test_report_rows_number_the_good_lines_of_each_file(spark, small_root):
+    rows = cj.csv_file_report_rows(spark, small_root, MODEL).collect()
+    assert [(r.line_no, r.position) for r in sorted(rows, key=lambda r: r.line_no) if r.file_name == "a.csv"] == [
+        (2, 1), (6, 2), (7, 3), (8, 4)]
+    assert all(r.prediction_text == (None if r.prediction is None else f"{r.prediction:.3f}") for r in rows)
+    for file in cj.score_csv_with_model_schema(spark, small_root, MODEL).where("accepted").collect():
+        own = [r.prediction for r in rows if r.file_name == file.file_name]
+        assert len(own) == file.rows and sum(p or 0 for p in own) == pytest.approx(file.prediction_sum or 0)
+
+
 def test_split_is_stable_under_repartitioning(spark, sf):
     m = spark.read.parquet(f"{sf}/wine_measurements.parquet")
     a = train_test_split(m)
