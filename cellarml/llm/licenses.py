@@ -2,7 +2,8 @@
 
 A stretch of text is aligned with a template on the words that are unique in both: their longest run in common
 order are anchors, and the gaps between anchors are aligned the same way.  The share of the template's words
-that find a partner is its coverage.
+that find a partner is its coverage.  Names and versions tell licenses apart whose notices are otherwise alike: all
+of a template's must find a partner, and a stretch ends where the text has one that the template lacks.
 """
 
 from __future__ import annotations
@@ -23,21 +24,31 @@ copy of this software and associated documentation files (the "Software"), to de
 including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of
 the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The
 above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", """Licensed under the Apache License, Version 2.0 (the
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.", """Licensed under the Apache License, Version 2.0 (the
 "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0"""],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License version 3.", """This program is free software: you
-can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software
-Foundation, either version 3 of the License, or (at your option) any later version."""],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", """This work is licensed under a Creative Commons
-Attribution-NonCommercial 4.0 International License."""],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "ISC": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    "ISC": ["Released under the ISC License.", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies."""],
-    "BSD": ["""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    "MPL-2.0": ["""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."""],
+    "BSD": ["Released under the BSD License.", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
 conditions and the following disclaimer."""],
 }
+for _name, _title, _version in (("GPL-3.0", "", "3"), ("GPL-2.0", "", "2"), ("LGPL-3.0", "Lesser ", "3"), ("LGPL-2.1", "Lesser ", "2.1"),
+                                ("LGPL-2.0", "Library ", "2"), ("AGPL-3.0", "Affero ", "3")):
+    TEMPLATES[_name] = [text for _version in dict.fromkeys([_version, _name[-3:]]) for text in (
+        f"This work is licensed under the GNU {_title}General Public License version {_version}.", f"""This program
+is free software: you can redistribute it and/or modify it under the terms of the GNU {_title}General Public License as
+published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version.""")]
+for _kind, _title in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-ND", "-NoDerivatives"), ("BY-NC", "-NonCommercial"),
+                      ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives")):
+    for _version, _region in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"), ("1.0", "Generic")):
+        TEMPLATES[f"CC-{_kind}-{_version}"] = [
+            f"Licensed under CC {_kind} {_version}.",
+            f"This work is licensed under a Creative Commons Attribution{_title} {_version} {_region} License."]
+NAMES = frozenset(b"""mit apache isc bsd mozilla gnu lesser library affero cc nc sa nd attribution noncommercial sharealike
+noderivatives noderivs""".split())
+BEFORE_VERSION = NAMES | {b"version", b"v", b"license", b"by"}
 COVERAGE = 0.8
 FOUND = "array<struct<license:string,coverage:double,passage:string>>"
 FOUND_TYPE = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("passage", pa.string())]))
@@ -48,6 +59,12 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(bytes.maketrans(b"-/", b"  "), b"\"'()*,.:;<>[]`{}!#$%&|").split()
 
 
+def telling(words: list[bytes]) -> list[int]:
+    """Places of the words that tell licenses apart: names, and versions after them."""
+    return [i for i, word in enumerate(words)
+            if word in NAMES or word[:1].isdigit() and i and words[i - 1] in BEFORE_VERSION]
+
+
 def aligned(text: list, template: list) -> list[tuple[int, int]]:
     """Pairs of positions of equal words, in order, by patience alignment."""
     pairs, todo = [], [(0, len(text), 0, len(template))]
@@ -93,9 +110,14 @@ class Scanner:
         self.coverage = coverage
         self.templates = [(name, words_of(text)) for name, texts in templates.items() for text in texts]
         uses = Counter(word for _, words in self.templates for word in set(words))
+        self.told_by = [{words[i] for i in telling(words)} for _, words in self.templates]
         # A covered template has at least one of any set of words that is larger than what may be missing.
         self.keys: dict[bytes, list[int]] = {}
         for number, (_, words) in enumerate(self.templates):
+            if self.told_by[number]:  # none of these may be missing
+                key = min(self.told_by[number], key=lambda w: (w[:1].isdigit(), uses[w], w))
+                self.keys.setdefault(key, []).append(number)
+                continue
             counts = Counter(words)
             missing, allowed = 0, len(words) * (1 - coverage)
             for word in sorted(counts, key=lambda w: (len(w) < 4, uses[w] > 2, -len(w), w)):
@@ -111,6 +133,7 @@ class Scanner:
             return []
         best: dict[str, tuple[float, int, int, int]] = {}
         done: dict[int, int] = {}
+        tells = telling(words)
         for place, word in enumerate(words):
             for number in self.keys.get(word, ()):
                 name, template = self.templates[number]
@@ -118,12 +141,20 @@ class Scanner:
                     continue
                 start = max(0, place - len(template) * 5 // 4)
                 stop = place + len(template) * 5 // 4 + 1
+                told_by = self.told_by[number]
+                if told_by:
+                    for i in tells[bisect_left(tells, start):bisect_left(tells, stop)]:
+                        if words[i] not in told_by:
+                            if i > place:
+                                stop = i
+                                break
+                            start = i + 1
                 near = words[start:stop]
                 if sum((Counter(near) & Counter(template)).values()) < self.coverage * len(template):
                     continue
                 pairs = aligned(near, template)
                 share = len(pairs) / len(template)
-                if share >= self.coverage:
+                if share >= self.coverage and told_by <= {template[j] for _, j in pairs}:
                     done[number] = start + pairs[-1][0] + 1
                     found = share, start + pairs[0][0], start + pairs[-1][0] + 1, len(pairs)
                     best[name] = max(best.get(name, (0.0, 0, 0, 0)), found, key=lambda f: (f[0], f[3]))

@@ -31,6 +31,19 @@ def test_every_template_is_found_and_told_apart():
             assert [f["license"] for f in scanner.find(f"Some words before. {text.upper()} Some words after.")] == [name]
 
 
+def test_names_and_versions_tell_similar_notices_apart():
+    scanner = Scanner(TEMPLATES)
+    for text, names in {
+            "Released under the BSD License.": ["BSD"], "Released under the Cellar License.": [],
+            "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+            "This work is licensed under the GNU General Public License version 3.0.": ["GPL-3.0"],
+            "This work is licensed under the GNU General Public License, version 7. 3 more words": [],
+            "This work is licensed under the GNU Lesser General Public License version 3.": ["LGPL-3.0"],
+            "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"], "Licensed under CC BY-NC-ND 3.0.": ["CC-BY-NC-ND-3.0"],
+            "Licensed under CC BY 9.0.": [], "Released under the MIT License. See also the Apache License": ["MIT"]}.items():
+        assert [f["license"] for f in scanner.find(f"Some words before. {text}")] == names, text
+
+
 def test_documents(spark, odd_docs, no_docs):
     mit = TEMPLATES["MIT"][1]
     rows = [(1, "intro " * 50_000 + mit.replace("free of charge", "gratis")), (2, mit[:200]), (3, "Permission is granted to enter the cellar."),
