@@ -22,6 +22,7 @@ from cellarml.llm.sentencepiece_codec import MARK, MODEL_FILE
 UNDETERMINED = "und"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SMOOTHING = 0.1
+LONGEST = 39  # characters of a word that are fitted together; more would leave the range of a double
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -133,8 +134,8 @@ def fit_pieces(words: list[str], counts: np.ndarray, languages: list[str], vocab
     model = LanguageModel(languages, pieces, even, np.full(len(languages), 1e-7))
     finder = Pieces(pieces)
     counts = counts / np.maximum(counts.sum(axis=0), 1) * counts.sum() / max(1, len(languages))
-    short = [i for i, w in enumerate(words) if len(w) < 40]  # longer ones would leave the range of a double
-    words, counts = [words[i] for i in short], counts[short]
+    cuts = [(i, w[j:j + LONGEST]) for i, w in enumerate(words) for j in range(0, len(w), LONGEST)]
+    words, counts = [w for _, w in cuts], counts[[i for i, _ in cuts]]
     for _ in range(rounds if words else 0):
         used = model.expected_counts(finder, words, counts)[:-1] + SMOOTHING
         model.chances = np.concatenate([used / used.sum(axis=0), np.zeros((1, len(languages)))])
@@ -142,21 +143,24 @@ def fit_pieces(words: list[str], counts: np.ndarray, languages: list[str], vocab
 
 
 def fit_languages(docs: DataFrame, vocabulary: list[str], docs_per_language: int = 400,
-                  max_words: int = 60_000, text: str = "text", lang: str = "lang") -> LanguageModel:
+                  words_per_language: int = 60_000, text: str = "text", lang: str = "lang") -> LanguageModel:
     """A model of every language that ``lang`` names, from a bounded sample of labelled texts.
 
     The sample is up to ``docs_per_language`` whole texts of each language, in the order of a hash, and the
-    ``max_words`` most frequent words in them.  Rows without text or language are left out."""
+    ``words_per_language`` most frequent words of each; long words, as of languages written without blanks, count in
+    parts.  Rows without text or language are left out."""
     labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("order"))
     keys = labelled.select("lang", "order").distinct()
     for parts in ([F.pmod("order", F.lit(256))], []):  # first within parts, so that a common language is no single task
         keys = (keys.withColumn("rank", F.row_number().over(Window.partitionBy("lang", *parts).orderBy("order")))
                 .where(F.col("rank") <= docs_per_language).drop("rank"))
-    words = F.explode(F.split(F.trim(F.lower("text")), r"\s+"))
+    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"(\S{{1,{LONGEST}}})"), 1))
+    often = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     rows = (labelled.join(F.broadcast(keys), ["lang", "order"], "left_semi").dropDuplicates(["lang", "order"])
-            .select("lang", words.alias("word")).where("word <> ''").groupBy("lang", "word").count()
-            .orderBy(F.desc("count"), "word", "lang").limit(max_words).toPandas())
+            .select("lang", words.alias("word")).groupBy("lang", "word").count()
+            .withColumn("rank", F.row_number().over(often)).where(F.col("rank") <= words_per_language)
+            .select("lang", "word", "count").orderBy("word", "lang").toPandas())
     languages = sorted(rows["lang"].unique())
     table = rows.pivot(index="word", columns="lang", values="count").fillna(0)[languages]
     return fit_pieces(table.index.tolist(), table.to_numpy(float), languages, vocabulary)

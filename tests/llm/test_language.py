@@ -48,6 +48,17 @@ def test_languages_of_held_out_documents(spark, sf):
     assert len(told) > 50 and (told.lang_pred == told.lang).mean() > 0.97
 
 
+def test_a_small_language_without_blanks_is_kept_beside_a_large_one(spark, piece_model):
+    """Made-up texts: many Latin words that recur, and a few whole sentences without a blank."""
+    latin = [(" ".join(f"wine{i % 40} red{j}" for j in range(30)), "en") for i in range(60)]
+    unbroken = [("これは赤いワインの味についての長い文章です" * 3, "ja"), ("白いワインは魚の料理によく合うと言われています" * 2, "ja")]
+    taught = spark.createDataFrame(latin + unbroken, "text string, lang string")
+    model = fit_languages(taught, public_pieces(piece_model), words_per_language=50)
+    texts = spark.createDataFrame([("赤いワインの料理です",), ("red wine",)], "text string")
+    assert [r.f.lang for r in texts.select(identified("text", model).alias("f")).collect()] == ["ja", "en"]
+    assert model.chances[model.pieces.index("ワ"), model.languages.index("ja")] > 0.01
+
+
 def test_odd_rows(spark, odd_docs, no_docs, piece_model):
     pieces = public_pieces(piece_model)
     taught = spark.createDataFrame([("the wine is red", "en"), ("der wein ist rot", "de"), (None, "de"), ("x", None), ("", "en")],
