@@ -5,7 +5,7 @@ Each text's set of shingles is hashed once.  The hashes fall into 128 bins and e
 short texts compare as well as long ones.  Bins taken four at a time are the keys of 32 buckets.  A bucket gives a
 star of candidates, from its first member to the others, never all pairs.  What the stars leave open is settled
 afterwards: members of one bucket that still belong to different groups are compared by their bins, and a bucket
-that many share is first split by its members' other keys.  Every link is confirmed on the full sets.
+that many share is first dealt into slices that meet two by two.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -182,26 +182,17 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, prints: DataFrame, percent: in
         100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
-def split_hot(rows: DataFrame, nodes: DataFrame, hot: int) -> DataFrame:
-    """Members (key, node) of buckets, those over ``hot`` members split by a second key, a third and so on.
+def split_hot(rows: DataFrame, hot: int) -> DataFrame:
+    """Members (key, node, root) of buckets, those over ``hot`` members dealt into slices of about that size.
 
-    Similar texts share about 13 of their 32 keys, so they meet again in a smaller bucket."""
-    rows = rows.select("key", "node", F.array("key").alias("used"))
-    done = []
-    for _ in range(BINS // ROWS - 1):
-        rows = settled(rows, "buckets")
-        large = rows.groupBy("key").count().where(F.col("count") > hot).select("key")
-        done.append(rows.join(large, "key", "left_anti").select("key", "node"))
-        if large.isEmpty():
-            break
-        finer = rows.join(large, "key").join(nodes.select("node", "keys"), "node")
-        finer = finer.select("key", "node", "used", F.explode(F.array_except("keys", "used")).alias("next"))
-        rows = finer.select(F.xxhash64("key", "next").alias("key"), "node",
-                            F.concat("used", F.array("next")).alias("used"))
-    out = done[0]
-    for part in done[1:]:
-        out = out.union(part)
-    return out
+    Every two slices of such a bucket meet under a key of their own, so all its members still meet, in tasks of
+    bounded size."""
+    slices = F.ceil(F.count(F.lit(1)) / hot).alias("slices")
+    rows = rows.join(rows.groupBy("key").agg(slices), "key").withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1), lambda i: i != F.col("slice"))
+    met = rows.where("slices > 1").select("key", "node", "root", "slice", F.explode(others).alias("other"))
+    return rows.where("slices = 1").select("key", "node", "root").union(met.select(
+        F.xxhash64("key", F.least("slice", "other"), F.greatest("slice", "other")).alias("key"), "node", "root"))
 
 
 def _open_pairs(percent: int):
@@ -255,9 +246,8 @@ def similar_sets(nodes: DataFrame, prints: DataFrame, percent: int, hot: int) ->
     rooted = buckets.select("key", "node").join(roots, "node", "left").select(
         "key", "node", F.coalesce("root", "node").alias("root"))
     several = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-    rest = split_hot(rooted.join(several, "key", "left_semi"), nodes, hot)
-    rest = rest.join(nodes.select("node", "n", "bins"), "node").join(roots, "node", "left").select(
-        "key", "node", F.coalesce("root", "node").alias("root"), "n", "bins")
+    rest = split_hot(settled(rooted.join(several, "key", "left_semi"), "buckets"), hot)
+    rest = rest.join(nodes.select("node", "n", "bins"), "node").select("key", "node", "root", "n", "bins")
     pairs = (rest.repartition("key").sortWithinPartitions("key")
              .mapInArrow(_open_pairs(percent), "a long, b long").distinct())
     more = settled(confirmed(pairs, nodes, prints, percent), "links")

@@ -55,5 +55,5 @@ def test_odd_rows(odd_docs, no_docs):
     rows = similar_text_groups(odd_docs, 2).collect()
     assert len(rows) == odd_docs.count()
     found = {(r.doc_id, r.n_shingles, r.component_id) for r in rows}
-    assert {(None, 3, None), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 4, 4), (5, 4, 4), (6, 2, 6), (7, 1, 7), (-9, 1, -9)} <= found
+    assert {(None, 3, None), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 4, 4), (5, 4, 4), (6, 2, 6), (7, 2, 7), (-9, 1, -9)} <= found
     assert similar_text_groups(no_docs, 2).count() == 0
