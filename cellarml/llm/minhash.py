@@ -4,8 +4,9 @@ Each text's set of shingles is hashed once.  The hashes fall into 128 bins and e
 (one-permutation hashing); an empty bin borrows from the first filled bin in a random order of its own, so that
 short texts compare as well as long ones.  Bins taken four at a time are the keys of 32 buckets.  A bucket gives a
 star of candidates, from its first member to the others, never all pairs.  What the stars leave open is settled
-afterwards: members of one bucket that still belong to different groups are compared by their bins, and a bucket
-that many share is first dealt into slices that meet two by two.  Every link is confirmed on the full sets.
+afterwards: members of one bucket that still belong to different groups are compared by their outlines, and a bucket
+that many share is first dealt into slices that meet two by two.  An outline is a bitmap of a set's hashes, so two
+outlines never differ in more places than their sets do.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -25,11 +26,10 @@ from cellarml.llm.components import connected_components
 BINS, ROWS = 128, 4
 VALUE_BITS, BIN_BITS, SET_BYTES = 53, 7, 6
 ODD = np.uint64(0x9E3779B97F4A7C15)
-SIMILAR_BINS = 80  # of 128: texts with similarity 0.8 fall below it less than once in a million pairs
-SMALL_SET = 64  # sets up to this size are compared in full at once
+OUTLINE_BITS, OUTLINED = 11, 512  # an outline's 2,048 bits show sets of up to 512 hashes whole, larger ones in part
 HOT_BUCKET = 4_000
 
-SIGNATURE = "struct<n:bigint,node:bigint,members:binary,bins:binary,keys:array<bigint>>"
+SIGNATURE = "struct<n:bigint,node:bigint,members:binary,outline:binary,keys:array<bigint>>"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -98,6 +98,38 @@ def binned(owner: np.ndarray, values: np.ndarray, texts: int, order: np.ndarray)
     return out
 
 
+def levels(n: np.ndarray) -> np.ndarray:
+    """How often the range of hashes that an outline shows is halved, so that it shows about 512 at most."""
+    return np.ceil(np.log2(np.maximum(n, OUTLINED) / OUTLINED)).astype(np.int64)
+
+
+def outlines(owner: np.ndarray, values: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Bitmap of the values of each text, packed into bytes."""
+    place = values >> (VALUE_BITS - OUTLINE_BITS - levels(n)[owner]).astype(np.uint64)
+    shown = place < 1 << OUTLINE_BITS
+    bits = np.zeros((len(n), 1 << OUTLINE_BITS), np.uint8)
+    bits[owner[shown], place[shown].astype(np.int64)] = 1
+    return np.packbits(bits, axis=1)
+
+
+def may_be_similar(outline: np.ndarray, n: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether rows ``a`` and ``b`` of the outlines are close enough for similar sets.
+
+    Always true of similar sets shown whole; where a part is shown, all but one in a million or so are let through.
+    If one outline shows half the range of the other, its bits are joined two by two to compare that half."""
+    level = levels(n)
+    deep, flat = np.where(level[a] > level[b], a, b), np.where(level[a] > level[b], b, a)
+    uneven = level[deep] != level[flat]
+    apart = np.zeros(len(a), np.int64)
+    apart[~uneven] = np.bitwise_count(outline[a[~uneven]] ^ outline[b[~uneven]]).sum(axis=1)
+    if uneven.any():
+        bits = np.unpackbits(outline[deep[uneven]], axis=1)
+        half = np.packbits(bits[:, ::2] | bits[:, 1::2], axis=1)
+        apart[uneven] = np.bitwise_count(half ^ outline[flat[uneven], :half.shape[1]]).sum(axis=1)
+    allowed = (100 - percent) / (100 + percent) * (n[a] + n[b]) / 2.0 ** level[deep]
+    return apart <= allowed + np.where(level[deep] > 0, 5 * np.sqrt(allowed), 0) + 1e-6
+
+
 def _binary(flat: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Byte strings of the given lengths cut from ``flat``."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
@@ -124,10 +156,10 @@ def signatures(shingle: int) -> Callable[[], Callable[[list], pa.Array]]:
             width = np.where(some, BINS // ROWS, 0)
             return pa.StructArray.from_arrays([
                 pa.array(n, pa.int64()), pa.array(node, pa.int64(), mask=~some), _binary(members, n * SET_BYTES),
-                _binary((bins & np.uint64(255)).astype(np.uint8), np.full(len(texts), BINS)),
+                _binary(outlines(owner, values, n), np.full(len(texts), (1 << OUTLINE_BITS) // 8)),
                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(width)]), pa.int32()),
                                          pa.array(keys[some].ravel().view(np.int64)))],
-                ["n", "node", "members", "bins", "keys"])
+                ["n", "node", "members", "outline", "keys"])
 
         return run
 
@@ -135,13 +167,18 @@ def signatures(shingle: int) -> Callable[[], Callable[[list], pa.Array]]:
 
 
 def _rows_of(column: pa.Array) -> np.ndarray:
-    """Byte strings of ``BINS`` bytes as rows of a matrix."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
+    """Outlines as rows of a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, (1 << OUTLINE_BITS) // 8)
+
 
+def outlines_fit(percent: int):
+    @F.arrow_udf(T.BooleanType())
+    def fit(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
+        rows = np.arange(len(a))
+        return pa.array(may_be_similar(np.concatenate([_rows_of(a), _rows_of(b)]),
+                                       np.concatenate([n_a.to_numpy(), n_b.to_numpy()]), rows, rows + len(a), percent))
 
-@F.arrow_udf(T.IntegerType())
-def equal_bins(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array((_rows_of(a) == _rows_of(b)).sum(axis=1), pa.int32())
+    return fit
 
 
 @F.arrow_udf(T.LongType())
@@ -170,8 +207,8 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, prints: DataFrame, percent: in
     """The pairs (a, b) of nodes whose full sets are similar enough."""
     for side in "ab":
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("row").alias(f"row_{side}"),
-                                        F.col("n").alias(f"n_{side}"), F.col("bins").alias(f"bins_{side}")), side)
-    likely = (F.least("n_a", "n_b") <= SMALL_SET) | (equal_bins("bins_a", "bins_b") >= SIMILAR_BINS)
+                                        F.col("n").alias(f"n_{side}"), F.col("outline").alias(f"outline_{side}")), side)
+    likely = outlines_fit(percent)("outline_a", "outline_b", "n_a", "n_b")
     pairs = settled(pairs.where(_comparable(F.col("n_a"), F.col("n_b"), percent)).where(likely)
                     .select("a", "b", "row_a", "row_b", "n_a", "n_b"), "candidates")
     for side in "ab":
@@ -198,7 +235,7 @@ def split_hot(rows: DataFrame, hot: int) -> DataFrame:
 def _open_pairs(percent: int):
     """Pairs of each bucket's members that belong to different groups and may be similar."""
 
-    def pairs(keys, node, root, n, bins) -> pa.RecordBatch:
+    def pairs(keys, node, root, n, outline) -> pa.RecordBatch:
         left, right = [], []
         at, step = np.arange(len(keys)), 1
         while len(at):
@@ -207,11 +244,10 @@ def _open_pairs(percent: int):
             a = at[root[at] != root[at + step]]
             small, large = np.minimum(n[a], n[a + step]), np.maximum(n[a], n[a + step])
             fits = 100 * small >= percent * large
-            a, small = a[fits], small[fits]
-            for start in range(0, len(a), 1 << 16):
-                some = a[start:start + (1 << 16)]
-                like = (bins[some] == bins[some + step]).sum(axis=1) >= SIMILAR_BINS
-                some = some[like | (small[start:start + (1 << 16)] <= SMALL_SET)]
+            a = a[fits]
+            for start in range(0, len(a), 1 << 14):
+                some = a[start:start + (1 << 14)]
+                some = some[may_be_similar(outline, n, some, some + step, percent)]
                 left.append(node[some])
                 right.append(node[some + step])
             step += 1
@@ -247,7 +283,7 @@ def similar_sets(nodes: DataFrame, prints: DataFrame, percent: int, hot: int) ->
         "key", "node", F.coalesce("root", "node").alias("root"))
     several = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
     rest = split_hot(settled(rooted.join(several, "key", "left_semi"), "buckets"), hot)
-    rest = rest.join(nodes.select("node", "n", "bins"), "node").select("key", "node", "root", "n", "bins")
+    rest = rest.join(nodes.select("node", "n", "outline"), "node").select("key", "node", "root", "n", "outline")
     pairs = (rest.repartition("key").sortWithinPartitions("key")
              .mapInArrow(_open_pairs(percent), "a long, b long").distinct())
     more = settled(confirmed(pairs, nodes, prints, percent), "links")
@@ -268,7 +304,7 @@ def similar_text_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, ke
     found = docs.select(F.col(key).alias("key"), per_text(signatures(shingle), SIGNATURE)(F.col(text)).alias("f"))
     prints = settled(found.select("key", F.monotonically_increasing_id().alias("row"), "f.*"), "shingles")
     nodes = settled(prints.where("node is not null").groupBy("node").agg(
-        F.min("key").alias("first"), F.min("row").alias("row"), F.first("n").alias("n"), F.first("bins").alias("bins"),
+        F.min("key").alias("first"), F.min("row").alias("row"), F.first("n").alias("n"), F.first("outline").alias("outline"),
         F.first("keys").alias("keys")), "nodes")
     roots = similar_sets(nodes, prints, percent, hot)
     rooted = nodes.select("node", "first").join(roots, "node", "left").select(

@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from cellarml.llm.minhash import similar_text_groups
+from cellarml.llm.minhash import may_be_similar, outlines, similar_text_groups
 from tests.llm.test_simhash import groups_of
 
 
@@ -57,3 +58,18 @@ def test_odd_rows(odd_docs, no_docs):
     found = {(r.doc_id, r.n_shingles, r.component_id) for r in rows}
     assert {(None, 3, None), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 4, 4), (5, 4, 4), (6, 2, 6), (7, 2, 7), (-9, 1, -9)} <= found
     assert similar_text_groups(no_docs, 2).count() == 0
+
+
+def test_outlines_never_rule_out_similar_sets():
+    rng = np.random.default_rng(1)
+    sizes, sets = [], []
+    for n in (1, 3, 9, 60, 400, 500, 520, 600, 1000, 1030, 5000):
+        base = rng.choice(1 << 53, n, replace=False).astype(np.uint64)
+        keep = -(-8 * n // 10)  # the subset of this size has a similarity of at least 0.8
+        sets += [np.sort(base), np.sort(base[:keep]), np.sort(np.concatenate([base[:keep // 2], base[:n - keep // 2] + np.uint64(1 << 40)]))]
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    outline = outlines(owner, np.concatenate(sets) % np.uint64(1 << 53), sizes)
+    first = np.arange(0, len(sets), 3)
+    assert may_be_similar(outline, sizes, first, first + 1, 80).all()
+    assert not may_be_similar(outline, sizes, first[2:], first[2:] + 2, 80).any()
