@@ -6,7 +6,8 @@ short texts compare as well as long ones.  Bins taken four at a time are the key
 star of candidates, from its first member to the others, never all pairs.  What the stars leave open is settled
 afterwards: members of one bucket that still belong to different groups are compared by their outlines, and a bucket
 that many share is first dealt into slices that meet two by two.  An outline is a bitmap of a set's hashes, so two
-outlines never differ in more places than their sets do.  Every link is confirmed on the full sets.
+outlines never differ in more places than their sets do.  Only pairs that would join groups are looked into at first;
+the last pass takes every pair that is still open.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from cellarml.llm.common import per_text, read, settled
 from cellarml.llm.components import connected_components
 
 BINS, ROWS = 128, 4
-VALUE_BITS, BIN_BITS, SET_BYTES = 53, 7, 6
+VALUE_BITS, BIN_BITS, SET_BYTES = 53, 7, 5
 ODD = np.uint64(0x9E3779B97F4A7C15)
 OUTLINE_BITS, OUTLINED = 11, 512  # an outline's 2,048 bits show sets of up to 512 hashes whole, larger ones in part
 HOT_BUCKET = 4_000
@@ -232,26 +233,49 @@ def split_hot(rows: DataFrame, hot: int) -> DataFrame:
         F.xxhash64("key", F.least("slice", "other"), F.greatest("slice", "other")).alias("key"), "node", "root"))
 
 
-def _open_pairs(percent: int):
-    """Pairs of each bucket's members that belong to different groups and may be similar."""
+def joining(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the pairs (a, b) join two parts, taken one after the other; ``parent`` is kept up to date."""
+
+    def top(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    joins = np.zeros(len(a), bool)
+    for i in np.flatnonzero(parent[a] != parent[b]).tolist():
+        x, y = top(a[i]), top(b[i])
+        if x != y:
+            parent[max(x, y)] = min(x, y)
+            joins[i] = True
+    while (parent != parent[parent]).any():
+        parent[:] = parent[parent]
+    return joins
+
+
+def _open_pairs(percent: int, every: bool):
+    """Pairs of each bucket's members that belong to different groups and may be similar: ``every`` one of them, or
+    only as many as would join the groups if all were similar."""
 
     def pairs(keys, node, root, n, outline) -> pa.RecordBatch:
-        left, right = [], []
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        part = np.unique(np.stack([keys, root]), axis=1, return_index=True, return_inverse=True)[1:] if len(keys) else None
+        parent = part[0][part[1].ravel()] if part else root  # each member's group, named by one of its rows
         at, step = np.arange(len(keys)), 1
         while len(at):
             at = at[at + step < len(keys)]
             at = at[keys[at] == keys[at + step]]
-            a = at[root[at] != root[at + step]]
+            a = at[parent[at] != parent[at + step]]
             small, large = np.minimum(n[a], n[a + step]), np.maximum(n[a], n[a + step])
-            fits = 100 * small >= percent * large
-            a = a[fits]
+            a = a[100 * small >= percent * large]
             for start in range(0, len(a), 1 << 14):
                 some = a[start:start + (1 << 14)]
                 some = some[may_be_similar(outline, n, some, some + step, percent)]
+                if not every:
+                    some = some[joining(parent, some, some + step)]
                 left.append(node[some])
                 right.append(node[some + step])
             step += 1
-        left, right = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
+        left, right = np.concatenate(left), np.concatenate(right)
         return pa.record_batch([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,16 +302,18 @@ def similar_sets(nodes: DataFrame, prints: DataFrame, percent: int, hot: int) ->
     stars = buckets.where((F.col("node") != F.col("centre.node")) & _comparable(F.col("n"), F.col("centre.n"), percent))
     links = settled(confirmed(stars.select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(),
                               nodes, prints, percent), "links")
-    roots = connected_components(links)
-    rooted = buckets.select("key", "node").join(roots, "node", "left").select(
-        "key", "node", F.coalesce("root", "node").alias("root"))
-    several = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-    rest = split_hot(settled(rooted.join(several, "key", "left_semi"), "buckets"), hot)
-    rest = rest.join(nodes.select("node", "n", "outline"), "node").select("key", "node", "root", "n", "outline")
-    pairs = (rest.repartition("key").sortWithinPartitions("key")
-             .mapInArrow(_open_pairs(percent), "a long, b long").distinct())
-    more = settled(confirmed(pairs, nodes, prints, percent), "links")
-    return roots if more.isEmpty() else connected_components(links.union(more))
+    for every in (False, True):
+        roots = connected_components(links)
+        rooted = buckets.select("key", "node").join(roots, "node", "left").select(
+            "key", "node", F.coalesce("root", "node").alias("root"))
+        several = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+        rest = settled(rooted.join(several.where("least <> most"), "key", "left_semi"), "buckets")
+        rest = split_hot(rest, hot).join(nodes.select("node", "n", "outline"), "node")
+        rest = rest.select("key", "node", "root", "n", "outline").repartition("key").sortWithinPartitions(
+            "key", F.xxhash64("node", F.lit(every)))
+        pairs = rest.mapInArrow(_open_pairs(percent, every), "a long, b long").distinct()
+        links = settled(links.union(confirmed(pairs, nodes, prints, percent)), "links")
+    return connected_components(links)
 
 
 def similar_text_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text",
