@@ -8,30 +8,32 @@ A saved model holds:
 * ``sparkml/``    the same tree in Spark ML's own format, so that
   ``DecisionTreeRegressionModel.load`` restores it for ``transform``.
 
-Writes go to a fresh sibling first and are moved into place only when
-complete.  An existing copy is replaced only when asked; the replaced folder
-is moved aside (never deleted, since this run did not create it).
+A path may be on any file system that Spark can reach.  ``model.json`` is written last: a folder without it is no
+saved model, so a writer that dies leaves nothing that could be loaded.  An existing copy is replaced only when
+asked; it is moved aside (never deleted, since this run did not create it).
 """
 
 from __future__ import annotations
 
 import json
-import os
-import shutil
 import time
 import uuid
-import zipfile
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarml.operators.models import node_frame
+from cellarml.operators.models import TreeModel, attach_nodes, node_frame
+from cellarml.session import scratch_path
+from cellarml.sources.files import FileError, Files
 
 NODE_COLUMNS = ["model_id", "node_id", "prediction", "impurity", "gain", "left_child", "right_child", "split",
                 "instance_count"]
 
 
+MANIFEST = "model.json"
+
+
 class StoreError(RuntimeError):
     pass
 
@@ -39,32 +41,19 @@ class StoreError(RuntimeError):
 @dataclass
 class Location:
     layout: str      # 'dir' or 'zip'
-    fs_path: str     # local path of the folder or zip file
+    uri: str         # the folder or zip file, as Hadoop names it
 
 
 def parse_location(path: str, layout: str | None = None) -> Location:
-    """Accept plain or ``file:`` paths (folder) and ``jar:file:...zip`` (zip)."""
-    if path.startswith("jar:file:"):
-        inner = path[len("jar:file:"):].split("!")[0]
+    """Accept any path or URI (a folder, or a zip by its name) and ``jar:<uri>.zip`` (a zip)."""
+    if path.startswith("jar:"):
         if layout not in (None, "zip"):
             raise StoreError(f"{path} is a zip path but layout {layout!r} was asked")
-        return Location("zip", _strip_slashes(inner))
-    if path.startswith("file:"):
-        fs = _strip_slashes(path[len("file:"):])
-    elif "://" in path or (":" in path.split("/")[0] and not path.startswith("/")):
-        raise StoreError(f"unsupported location {path!r}: use a file path or a jar:file:...zip path")
-    else:
-        fs = path
-    lay = layout or ("zip" if fs.endswith(".zip") else "dir")
-    if lay not in ("dir", "zip"):
+        return Location("zip", path[len("jar:"):].split("!")[0].rstrip("/"))
+    layout = layout or ("zip" if path.endswith(".zip") else "dir")
+    if layout not in ("dir", "zip"):
         raise StoreError(f"unknown layout {layout!r}")
-    return Location(lay, fs)
-
-
-def _strip_slashes(p: str) -> str:
-    while p.startswith("//"):
-        p = p[1:]
-    return p
+    return Location(layout, path.rstrip("/"))
 
 
 def spark_ml_nodes(nodes: DataFrame) -> DataFrame:
@@ -94,68 +83,59 @@ def _spark_ml_metadata(meta: dict, spark_version: str) -> str:
         "defaultParamMap": {}, "numFeatures": len(meta["feature_cols"])})
 
 
-def write_model_files(spark: SparkSession, nodes: DataFrame, meta: dict, schema_json: str, folder: str) -> int:
-    """Write one model's files into ``folder`` (which must not exist)."""
-    nodes = nodes.select(*NODE_COLUMNS).coalesce(1)
-    nodes.write.parquet(f"file://{folder}/nodes")
-    count = spark.read.parquet(f"file://{folder}/nodes").count()
-    spark_ml_nodes(spark.read.parquet(f"file://{folder}/nodes")).coalesce(1).write.parquet(
-        f"file://{folder}/sparkml/data")
-    os.makedirs(f"{folder}/sparkml/metadata", exist_ok=True)
-    with open(f"{folder}/sparkml/metadata/part-00000", "w") as fh:
-        fh.write(_spark_ml_metadata(meta, spark.version) + "\n")
-    with open(f"{folder}/schema.json", "w") as fh:
-        fh.write(schema_json)
-    with open(f"{folder}/model.json", "w") as fh:
-        json.dump(meta, fh, default=str)
-    return count
+def write_model_files(spark: SparkSession, nodes: DataFrame, meta: dict, schema_json: str, folder: str,
+                      extra=None) -> int:
+    """Write one model's files into ``folder`` (which must not exist), the manifest last."""
+    files = Files(spark)
+    nodes.select(*NODE_COLUMNS).coalesce(1).write.parquet(f"{folder}/nodes")
+    written = spark.read.parquet(f"{folder}/nodes")
+    spark_ml_nodes(written).coalesce(1).write.parquet(f"{folder}/sparkml/data")
+    files.write(f"{folder}/sparkml/metadata/part-00000", (_spark_ml_metadata(meta, spark.version) + "\n").encode())
+    files.write(f"{folder}/schema.json", schema_json.encode())
+    if extra is not None:
+        extra(folder)
+    files.write(f"{folder}/{MANIFEST}", json.dumps(meta, default=str).encode())
+    return written.count()
 
 
 def save(spark: SparkSession, nodes: DataFrame, meta: dict, schema_json: str, path: str,
          layout: str | None = None, overwrite: bool = False, extra=None) -> tuple[Location, int]:
-    """Write the model to a fresh sibling of ``path`` and move it into place.
-    ``extra(folder)`` may add files (for example a fitted Spark ML pipeline)
-    before the move."""
-    loc = parse_location(path, layout)
-    target = loc.fs_path
-    if os.path.exists(target) and not overwrite:
-        raise StoreError(f"{path} exists; pass overwrite=True to replace it")
-    parent = os.path.dirname(os.path.abspath(target))
-    os.makedirs(parent, exist_ok=True)
-    token = uuid.uuid4().hex
-    work = os.path.join(parent, f".{os.path.basename(target)}.new-{token}")
-    count = write_model_files(spark, nodes, meta, schema_json, work)
-    if extra is not None:
-        extra(work)
-    if loc.layout == "dir":
-        if os.path.exists(target):
-            os.rename(target, os.path.join(parent, f".{os.path.basename(target)}.replaced-{token}"))
-        os.rename(work, target)
-    else:
-        tmp_zip = work + ".zip"
-        with zipfile.ZipFile(tmp_zip, "w", zipfile.ZIP_DEFLATED) as zf:
-            for base, _, files in os.walk(work):
-                for name in files:
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, work))
-        os.replace(tmp_zip, target)
-        shutil.rmtree(work)  # made by this call
-    return loc, count
-
-
-def unpack(path: str, scratch: str) -> str:
+    """Write the model to ``path``.  ``extra(folder)`` may add files (for example a fitted Spark ML pipeline)."""
+    loc, files = parse_location(path, layout), Files(spark)
+    parent, _, name = loc.uri.rpartition("/")
+    aside = f"{parent}/.{name}.replaced-{uuid.uuid4().hex}"
+    try:
+        exists = files.exists(loc.uri)
+        if exists and not overwrite:
+            raise StoreError(f"{path} exists; pass overwrite=True to replace it")
+        if loc.layout == "dir":
+            if exists:
+                files.move(loc.uri, aside)
+            return loc, write_model_files(spark, nodes, meta, schema_json, loc.uri, extra)
+        folder = scratch_path(spark, "packed-models")
+        count = write_model_files(spark, nodes, meta, schema_json, folder, extra)
+        fresh = f"{parent}/.{name}.new-{uuid.uuid4().hex}"
+        files.zip(folder, fresh)
+        if exists:
+            files.move(loc.uri, aside)
+        files.move(fresh, loc.uri)
+        return loc, count
+    except FileError as failed:
+        raise StoreError(f"cannot save a model at {path}: {failed}") from failed
+
+
+def unpack(spark: SparkSession, path: str, scratch: str) -> str:
     """Folder holding the model files: the folder itself, or a fresh unpacked copy of a zip."""
-    loc = parse_location(path)
-    if loc.layout == "dir":
-        if not os.path.isdir(loc.fs_path):
-            raise StoreError(f"no saved model at {path}")
-        return loc.fs_path
-    if not os.path.isfile(loc.fs_path):
-        raise StoreError(f"no saved model at {path}")
-    os.makedirs(scratch, exist_ok=False)
-    with zipfile.ZipFile(loc.fs_path) as zf:
-        zf.extractall(scratch)
-    return scratch
+    loc, files = parse_location(path), Files(spark)
+    try:
+        if loc.layout == "zip":
+            files.unzip(loc.uri, scratch)
+        folder = loc.uri if loc.layout == "dir" else scratch
+        if files.exists(f"{folder}/{MANIFEST}"):
+            return folder
+    except FileError as failed:
+        raise StoreError(f"no saved model at {path}: {failed}") from failed
+    raise StoreError(f"no saved model at {path}")
 
 
 @dataclass
@@ -165,14 +145,21 @@ class Restored:
     schema_json: str
     nodes: DataFrame
 
-
-def restore(spark: SparkSession, path: str, scratch: str) -> Restored:
-    folder = unpack(path, scratch)
-    with open(f"{folder}/model.json") as fh:
-        meta = json.load(fh)
-    with open(f"{folder}/schema.json") as fh:
-        schema_json = fh.read()
-    return Restored(folder, meta, schema_json, spark.read.parquet(f"file://{folder}/nodes"))
+    def tree(self) -> TreeModel:
+        """The model, ready to be scored with."""
+        model = TreeModel(self.meta["model_id"], list(self.meta["feature_cols"]), self.meta["label_col"],
+                          int(self.meta["max_depth"]), int(self.meta["max_bins"]), self.schema_json,
+                          self.meta.get("run_id"), self.folder)
+        attach_nodes({model.model_id: model}, node_frame(self.nodes))
+        return model
+
+
+def restore(spark: SparkSession, path: str, scratch: str | None = None) -> Restored:
+    """The model saved at ``path``; a zip is unpacked into ``scratch``, by default a new folder under the shared one."""
+    folder = unpack(spark, path, scratch or scratch_path(spark, "unpacked-models"))
+    files = Files(spark)
+    return Restored(folder, json.loads(files.read(f"{folder}/{MANIFEST}")), files.read(f"{folder}/schema.json").decode(),
+                    spark.read.parquet(f"{folder}/nodes"))
 
 
 def stored_model_nodes(tree_nodes: DataFrame, model_id: str) -> DataFrame:

@@ -90,7 +90,12 @@ def load_models(stored_models: DataFrame, tree_nodes: DataFrame, model_ids: list
             run_id=r["run_id"], uri=r["uri"], layout=r["layout"])
     if not models:
         return models
-    nodes = node_frame(tree_nodes.where(F.col("model_id").isin(list(models))))
+    attach_nodes(models, node_frame(tree_nodes.where(F.col("model_id").isin(list(models)))))
+    return models
+
+
+def attach_nodes(models: dict[str, TreeModel], nodes: DataFrame) -> None:
+    """Bring the nodes of the given models to the driver, after a check of their number."""
     nodes = nodes.select("model_id", "node_id", "prediction", "left_child", "right_child",
                          F.col("split.feature_index").alias("fidx"),
                          F.get("split.left_categories_or_threshold", 0).alias("thr"),
@@ -111,7 +116,6 @@ def load_models(stored_models: DataFrame, tree_nodes: DataFrame, model_ids: list
         models[r.model_id].nodes[int(r.node_id)] = (
             float(r.prediction), int(r.left_child), int(r.right_child), opt(r.fidx, int), opt(r.thr, float),
             opt(r.ncat, int))
-    return models
 
 
 def load_model(stored_models: DataFrame, tree_nodes: DataFrame, model_id: str) -> TreeModel:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from cellarml.operators.scoring import predict_column
 from cellarml.operators.models import flatten
 from cellarml.operators.tree_checks import tree_problems, tree_shape
 from cellarml.plans.common import resolve_model_id, tables
-from cellarml.session import local_path, scratch_path
+from cellarml.session import scratch_path
+from cellarml.sources.files import Files
 
 
 def _meta(row) -> dict:
@@ -38,8 +39,8 @@ def save_model(spark: SparkSession, root: str, model_id: str | None = None, path
     row = _model_row(t, mid)
     lay = layout or row["layout"]
     if path is None:
-        base = local_path(scratch_path(spark, "saved-models"))
-        path = f"jar:file:{base}/{mid}.zip" if lay == "zip" else f"{base}/{mid}"
+        base = scratch_path(spark, "saved-models")
+        path = f"jar:{base}/{mid}.zip" if lay == "zip" else f"{base}/{mid}"
     loc, count = MS.save(spark, MS.stored_model_nodes(t.tree_nodes, mid), _meta(row), row["input_schema_json"],
                          path, lay, overwrite)
     fields = len(json.loads(row["input_schema_json"]).get("fields", []))
@@ -54,7 +55,7 @@ def load_model(spark: SparkSession, root: str, model_id: str | None = None, path
     mid = resolve_model_id(t, model_id)
     if path is None:
         path = save_model(spark, root, mid).first()["path"]
-    restored = MS.restore(spark, path, local_path(scratch_path(spark, "unpacked-models")))
+    restored = MS.restore(spark, path)
     shape = tree_shape(restored.nodes).first()
     names = [f["name"] for f in json.loads(restored.schema_json).get("fields", [])]
     label = restored.meta.get("label_col")
@@ -109,14 +110,12 @@ def export_portable_bundle(spark: SparkSession, root: str, model_id: str | None
            "max_depth": model.max_depth, "nodes": nodes}
     data = bundle_bytes(doc, model.input_schema_json)
     if path is None:
-        path = local_path(scratch_path(spark, "bundles")) + f"/{mid}.zip"
-    fs_path = MS.parse_location(path, "zip").fs_path
-    os.makedirs(os.path.dirname(os.path.abspath(fs_path)), exist_ok=True)
-    with open(fs_path + ".new", "wb") as fh:
-        fh.write(data)
-    os.replace(fs_path + ".new", fs_path)
-    with open(fs_path, "rb") as fh:
-        reloaded = fh.read()
+        path = scratch_path(spark, "bundles") + f"/{mid}.zip"
+    files, target = Files(spark), MS.parse_location(path, "zip").uri
+    if files.exists(target):
+        files.move(target, f"{target}.replaced-{uuid.uuid4().hex}")
+    files.write(target, data)
+    reloaded = files.read(target)
     # the bundle is a few kilobytes to a few megabytes: shipped once per task
     feats = model.feature_cols
     expected = predict_column(flatten([model]), require=feats).alias("expected")

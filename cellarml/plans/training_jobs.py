@@ -18,7 +18,7 @@ from cellarml.operators.scoring import predict_column
 from cellarml.plans.common import tables
 from cellarml.plans.run_jobs import default_experiment_name
 from cellarml.schema import DEFAULT_MAX_BINS, DEFAULT_MAX_DEPTH, FEATURES, LABEL, SPLIT_SEED, TRAIN_FRACTION
-from cellarml.session import local_path, scratch_path
+from cellarml.session import scratch_path
 
 
 def _prepared(spark: SparkSession, root: str, features: list[str]):
@@ -50,7 +50,7 @@ def _save_fitted(spark: SparkSession, model, model_id: str, features: list[str],
     meta = {"model_id": model_id, "run_id": run_id, "feature_cols": features, "label_col": LABEL,
             "max_depth": max_depth, "max_bins": max_bins}
     MS.save(spark, nodes, meta, _input_schema(features), path, None, overwrite,
-            extra=lambda folder: model.write().save(f"file://{folder}/pipeline"))
+            extra=lambda folder: model.write().save(f"{folder}/pipeline"))
 
 
 def _split_metrics(model, train: DataFrame, test: DataFrame) -> tuple[dict, dict]:
@@ -84,11 +84,11 @@ def train_and_save_model(spark: SparkSession, root: str, path: str | None = None
     train, test = usable.randomSplit([TRAIN_FRACTION, 1 - TRAIN_FRACTION], seed)
     train, test = train.persist(), test.persist()
     model = TR.fit(train, feats, LABEL, max_depth, max_bins, seed)
-    path = path or local_path(scratch_path(spark, "trained-models"))
+    path = path or scratch_path(spark, "trained-models")
     _save_fitted(spark, model, "trained", feats, max_depth, max_bins, path, overwrite)
     from pyspark.ml import PipelineModel
 
-    reloaded = PipelineModel.load("file://" + MS.parse_location(path).fs_path + "/pipeline")
+    reloaded = PipelineModel.load(MS.restore(spark, path).folder + "/pipeline")
     m = _metrics(reloaded, test)
     n_train, n_test = train.count(), test.count()
     for df in (train, test, usable):
@@ -109,7 +109,7 @@ def _logged_fit(spark, store: RunStore, exp_id: int, train, test, feats, depth,
     try:
         model = TR.fit(train, feats, LABEL, depth, max_bins, seed)
         m, tr = _split_metrics(model, train, test)
-        artifacts = local_path(store.artifact_uri(exp_id, run_id))
+        artifacts = store.artifact_uri(exp_id, run_id)
         _save_fitted(spark, model, run_id, feats, depth, max_bins, f"{artifacts}/model", False, run_id)
     except Exception:
         LOG.exception("run %s failed", run_id)

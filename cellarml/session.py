@@ -70,16 +70,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def local_path(uri: str) -> str:
-    """The path behind a ``file:`` URI, for Python file APIs.
-
-    The model store and zip packaging use Python's file API, so their folders
-    must be on a filesystem mounted at the same path on the driver and every
-    executor (a shared mount); other schemes are refused rather than written
-    to a folder only the driver sees."""
+    """The path behind a ``file:`` URI, for Python file APIs; other schemes are refused."""
     if uri.startswith("file://"):
         return uri[len("file://"):]
     if uri.startswith("file:"):
         return uri[len("file:"):]
     if "://" in uri:
-        raise ValueError(f"{uri} is not a file path; the model store needs a shared mounted folder")
+        raise ValueError(f"{uri} is not a file path")
     return uri
