@@ -1,31 +1,36 @@
 """Fitting regression trees with Spark ML and turning them into node tables.
 
-Spark ML grows the tree: executors compute binned split statistics per
-level and the driver picks splits.  Splits reduce label variance, a leaf
-predicts the mean label of its training rows, and a value at or below a
-threshold goes left.  A continuous feature with fewer distinct values than
-bins is split midway between consecutive values.  On tables of over about
-10,000 rows Spark ML takes the values it may cut between from a sample, so a
-value that few rows have may have no threshold beside it.
+Cut points are first taken from all training rows (:mod:`cellarml.operators.thresholds`) and values replaced by
+their place among them.  Spark ML then grows the tree: executors compute binned split statistics per level and the
+driver picks splits.  Splits reduce label variance, a leaf predicts the mean label of its training rows, and a value
+at or below a threshold goes left.  A feature with fewer distinct values than bins can be split midway between any
+two neighbouring values.  The fitted model holds thresholds in the features' own units.
 """
 
 from __future__ import annotations
 
-import uuid
+import json
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarml.functions.values import all_present
 from cellarml.operators.evaluation import metric_columns
+from cellarml.operators.thresholds import binned, cut_points
 from cellarml.schema import DEFAULT_MAX_BINS, LABEL, MAX_SUPPORTED_DEPTH, SPLIT_SEED
 from cellarml.session import scratch_path, shared_root
+from cellarml.sources.files import Files
 
 VECTOR = "features"
 
+# Spark ML looks for the values of each feature in a sample unless the square of its bins, a 32-bit number, reaches
+# the number of rows.  Features are already binned here, so this setting only makes it look at every row.
+MOST_BINS = 46_340
+
 
 class TrainingError(ValueError):
     pass
@@ -52,11 +57,35 @@ def tree_pipeline(features: list[str], label: str, max_depth: int, max_bins: int
 
 def fit(train: DataFrame, features: list[str], label: str, max_depth: int, max_bins: int = DEFAULT_MAX_BINS,
         seed: int = SPLIT_SEED) -> PipelineModel:
-    pipeline = tree_pipeline(features, label, max_depth, max_bins, seed)
-    if train.isEmpty():
+    tree_pipeline(features, label, max_depth, max_bins, seed)  # refuses bad settings before any work
+    count, cuts = cut_points(train, features, max_bins)
+    if not count:
         raise TrainingError("no training rows")
     shared_root(train.sparkSession)  # checkpoints of deep fits go to the shared folder
-    return pipeline.fit(train)
+    look_at_all = min(MOST_BINS, max(max_bins, math.isqrt(count) + 1))
+    fitted = tree_pipeline(features, label, max_depth, look_at_all, seed).fit(binned(train, features, cuts))
+    return PipelineModel([fitted.stages[0], _in_own_units(fitted.stages[1], cuts, max_bins)])
+
+
+def _in_own_units(tree: DecisionTreeRegressionModel, cuts: list[list[float]], max_bins: int
+                  ) -> DecisionTreeRegressionModel:
+    """The tree with each threshold, a place among the cuts of its feature, replaced by that cut."""
+    spark = SparkSession.getActiveSession()
+    path = scratch_path(spark, "fitted-trees")
+    tree.write().save(f"{path}/binned")
+    about = json.loads(spark.read.text(f"{path}/binned/metadata").first()[0])
+    about["paramMap"]["maxBins"] = max_bins
+    values = F.expr("array(" + ",".join(
+        "array(" + ",".join(f"{c!r}D" for c in some or [0.0]) + ")" for some in cuts) + ")")
+    nodes = spark.read.parquet(f"{path}/binned/data")
+    place = F.floor(F.get("split.leftCategoriesOrThreshold", F.lit(0))).cast("int")
+    cut = F.get(F.get(values, F.col("split.featureIndex")), place)
+    inner = F.col("leftChild") >= 0
+    split = F.col("split").withField("leftCategoriesOrThreshold", F.when(inner, F.array(cut)).otherwise(
+        F.col("split.leftCategoriesOrThreshold")))
+    nodes.withColumn("split", split).write.parquet(f"{path}/tree/data")
+    Files(spark).write(f"{path}/tree/metadata/part-00000", (json.dumps(about) + "\n").encode())
+    return DecisionTreeRegressionModel.load(f"{path}/tree")
 
 
 def tree_of(model: PipelineModel) -> DecisionTreeRegressionModel:
@@ -66,13 +95,9 @@ def tree_of(model: PipelineModel) -> DecisionTreeRegressionModel:
 def node_table(model: PipelineModel, model_id: str = "fitted") -> DataFrame:
     """The fitted tree in the stored node layout (Spark ML writes its tree as a
     node table; statistics give count, mean and population variance)."""
-    tree = tree_of(model)
-    spark = tree.sparkSession if hasattr(tree, "sparkSession") else None
-    from pyspark.sql import SparkSession
-
-    spark = spark or SparkSession.getActiveSession()
-    path = scratch_path(spark, "fitted-trees") + "/" + uuid.uuid4().hex
-    tree.write().save(path)
+    spark = SparkSession.getActiveSession()
+    path = scratch_path(spark, "fitted-trees")
+    tree_of(model).write().save(path)
     data = spark.read.parquet(f"{path}/data")
     stats = F.col("impurityStats")
     n, s1, s2 = stats[0], stats[1], stats[2]
