@@ -4,7 +4,9 @@ Every call appends a few rows to a Parquet table under the store folder, in
 the same layout as the exported run tables, so the readers in
 :mod:`cellarml.operators.runs` work on both.  A run is appended as RUNNING;
 its end is a row in ``run_updates`` (FINISHED or FAILED with an end time),
-so a run that dies mid-way stays visibly open instead of vanishing.
+so a run that dies mid-way stays visibly open instead of vanishing.  Models of runs are listed with their nodes,
+so a job that looks up a run's model finds logged and exported ones alike.  A model counts once its run has
+finished, which is one row: there is no moment at which half a model is served.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellarml.sources.tables import Tables
 
@@ -27,6 +30,11 @@ SCHEMAS = {
     "run_metrics": "run_id string, key string, value double, step bigint, logged_at timestamp",
     "run_tags": "run_id string, key string, value string",
     "run_updates": "run_id string, updated_at timestamp, status string, end_time timestamp, lifecycle_stage string",
+    "stored_models": "model_id string, run_id string, uri string, layout string, input_schema_json string, "
+                     "label_col string, feature_cols array<string>, max_depth int, max_bins int, saved_at timestamp",
+    "tree_nodes": "model_id string, node_id int, prediction double, impurity double, gain double, left_child int, "
+                  "right_child int, split struct<feature_index: int, left_categories_or_threshold: array<double>, "
+                  "num_categories: int>, instance_count bigint",
 }
 
 STORE_FORMAT = "cellarml-runs-1"
@@ -106,7 +114,34 @@ class RunStore:
     def set_tags(self, run_id: str, tags: dict) -> None:
         self._append("run_tags", [(run_id, k, str(v)) for k, v in tags.items()])
 
+    def log_model(self, run_id: str, uri: str, meta: dict, schema_json: str, nodes: DataFrame) -> None:
+        """List a saved model as that of a run; its id is the run's."""
+        columns = T.StructType.fromDDL(SCHEMAS["tree_nodes"]).names
+        nodes.withColumn("model_id", F.lit(run_id)).select(*columns).write.mode("append").parquet(self.path("tree_nodes"))
+        self._append("stored_models", [(run_id, run_id, uri, "dir", schema_json, meta["label_col"], meta["feature_cols"],
+                                        int(meta["max_depth"]), int(meta["max_bins"]), _now())])
+
+    def model_uri(self, run_id: str) -> str | None:
+        """Where the model of a run logged here is saved; None for other runs."""
+        if not self._exists("stored_models"):
+            return None
+        row = self.spark.read.parquet(self.path("stored_models")).where(F.col("run_id") == run_id).first()
+        return row["uri"] if row else None
+
+    def tables(self) -> Tables:
+        """The exported tables with everything logged here added."""
+        return _WithLogged(self)
+
     def end_run(self, run_id: str, status: str) -> dt.datetime:
         end = _now()
         self._append("run_updates", [(run_id, end, status, end, None)])
         return end
+
+
+class _WithLogged(Tables):
+    def __init__(self, store: RunStore):
+        super().__init__(store.spark, store.exported.root if store.exported else store.folder)
+        self.store = store
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return self.store.table(name) if name in SCHEMAS else super().__getattr__(name)

@@ -39,18 +39,19 @@ def fit_tree(spark: SparkSession, root: str, features: list[str] | None = None,
     return TR.node_report(TR.node_table(model))
 
 
-def _input_schema(features: list[str]) -> str:
+def input_schema(features: list[str]) -> str:
     fields = [T.StructField(f, T.DoubleType()) for f in features] + [T.StructField(LABEL, T.IntegerType())]
     return T.StructType(fields).json()
 
 
-def _save_fitted(spark: SparkSession, model, model_id: str, features: list[str], max_depth: int, max_bins: int,
+def save_fitted(spark: SparkSession, model, model_id: str, features: list[str], max_depth: int, max_bins: int,
                  path: str, overwrite: bool, run_id: str | None = None):
     nodes = TR.node_table(model, model_id)
     meta = {"model_id": model_id, "run_id": run_id, "feature_cols": features, "label_col": LABEL,
             "max_depth": max_depth, "max_bins": max_bins}
-    MS.save(spark, nodes, meta, _input_schema(features), path, None, overwrite,
+    MS.save(spark, nodes, meta, input_schema(features), path, None, overwrite,
             extra=lambda folder: model.write().save(f"{folder}/pipeline"))
+    return meta, nodes
 
 
 def _split_metrics(model, train: DataFrame, test: DataFrame) -> tuple[dict, dict]:
@@ -85,7 +86,7 @@ def train_and_save_model(spark: SparkSession, root: str, path: str | None = None
     train, test = train.persist(), test.persist()
     model = TR.fit(train, feats, LABEL, max_depth, max_bins, seed)
     path = path or scratch_path(spark, "trained-models")
-    _save_fitted(spark, model, "trained", feats, max_depth, max_bins, path, overwrite)
+    save_fitted(spark, model, "trained", feats, max_depth, max_bins, path, overwrite)
     from pyspark.ml import PipelineModel
 
     reloaded = PipelineModel.load(MS.restore(spark, path).folder + "/pipeline")
@@ -98,19 +99,22 @@ def train_and_save_model(spark: SparkSession, root: str, path: str | None = None
                                         "r2 double, mae double")
 
 
-def _store(spark: SparkSession, t, store: str | None) -> RunStore:
+def run_store(spark: SparkSession, t, store: str | None) -> RunStore:
     return RunStore(spark, store or scratch_path(spark, "run-store"), exported=t)
 
 
-def _logged_fit(spark, store: RunStore, exp_id: int, train, test, feats, depth, max_bins, seed):
+def logged_fit(spark, store: RunStore, exp_id: int, train, test, feats, depth, max_bins, seed, serve=lambda m: True):
     """One tracked run: RUNNING row, fit, model and schema artifacts, param,
-    metrics and tags, then FINISHED; FAILED (and no model) when fitting fails."""
+    metrics and tags, then FINISHED; FAILED (and no model) when fitting fails.
+    The model is listed as the run's, and so found by scoring jobs, if ``serve`` approves of its holdout metrics."""
     run_id, _ = store.start_run(exp_id, f"depth-{depth}")
     try:
         model = TR.fit(train, feats, LABEL, depth, max_bins, seed)
         m, tr = _split_metrics(model, train, test)
         artifacts = store.artifact_uri(exp_id, run_id)
-        _save_fitted(spark, model, run_id, feats, depth, max_bins, f"{artifacts}/model", False, run_id)
+        if serve(m):
+            meta, nodes = save_fitted(spark, model, run_id, feats, depth, max_bins, f"{artifacts}/model", False, run_id)
+            store.log_model(run_id, f"{artifacts}/model", meta, input_schema(feats), nodes)
     except Exception:
         LOG.exception("run %s failed", run_id)
         store.log_params(run_id, {"maxDepth": depth})
@@ -130,10 +134,10 @@ def train_and_log_run(spark: SparkSession, root: str, experiment_name: str | Non
     feats = list(FEATURES)
     t, usable, _ = _prepared(spark, root, feats)
     name = experiment_name if experiment_name is not None else default_experiment_name(t)
-    rs = _store(spark, t, store)
+    rs = run_store(spark, t, store)
     exp_id = rs.experiment_id(name)
     train, test = usable.randomSplit([TRAIN_FRACTION, 1 - TRAIN_FRACTION], seed)
-    run_id, status, m, _ = _logged_fit(spark, rs, exp_id, train.persist(), test.persist(), feats, max_depth,
+    run_id, status, m, _ = logged_fit(spark, rs, exp_id, train.persist(), test.persist(), feats, max_depth,
                                        max_bins, seed)
     m = m or {}
     return spark.createDataFrame(
@@ -148,14 +152,14 @@ def depth_sweep_runs(spark: SparkSession, root: str, depths: tuple[int, ...] = (
     feats = list(FEATURES)
     t, usable, _ = _prepared(spark, root, feats)
     name = experiment_name if experiment_name is not None else default_experiment_name(t)
-    rs = _store(spark, t, store)
+    rs = run_store(spark, t, store)
     exp_id = rs.experiment_id(name)
     train, test = usable.randomSplit([TRAIN_FRACTION, 1 - TRAIN_FRACTION], seed)
     train, test = train.persist(), test.persist()
     n_train, n_test = train.count(), test.count()
     rows = []
     for depth in depths:
-        run_id, status, m, tr = _logged_fit(spark, rs, exp_id, train, test, feats, depth, max_bins, seed)
+        run_id, status, m, tr = logged_fit(spark, rs, exp_id, train, test, feats, depth, max_bins, seed)
         m, tr = m or {}, tr or {}
         rows.append((depth, run_id, n_train, n_test, tr.get("rmse"), m.get("rmse"), m.get("r2"), m.get("mae")))
     for df in (train, test, usable):
@@ -176,7 +180,7 @@ def reference_tree_parity(spark: SparkSession, root: str, max_depth: int = DEFAU
     _, usable, _ = _prepared(spark, root, feats)
     model = TR.fit(usable, feats, LABEL, max_depth, max_bins, seed)
     nodes = TR.node_table(model, "parity").persist()
-    tm = TreeModel("parity", feats, LABEL, max_depth, max_bins, _input_schema(feats))
+    tm = TreeModel("parity", feats, LABEL, max_depth, max_bins, input_schema(feats))
     for r in nodes.select("node_id", "prediction", "left_child", "right_child", "split").collect():
         s = r["split"]
         thr = s["left_categories_or_threshold"][0] if s["left_categories_or_threshold"] else None
