@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellarml.functions.values import fixed_decimals, is_missing
 from cellarml.operators.lookup import bounded_broadcast
-from cellarml.operators.models import ModelRejected, flatten, load_model
+from cellarml.operators.models import ModelRejected, TreeModel, flatten, load_model
 from cellarml.operators.ranks import cumulative_weights
 from cellarml.plans.common import resolve_model_id, tables
 from cellarml.session import scratch_path
@@ -165,16 +165,19 @@ def score_csv_with_stored_schema(spark: SparkSession, root: str, model_id: str |
 
 
 def _scored_by_name(spark: SparkSession, root: str, model_id: str | None) -> tuple[DataFrame, DataFrame]:
-    """(files with their verdict, data lines of accepted files with verdict and prediction)."""
+    """Delivered lines scored with a stored model."""
     t = tables(spark, root)
-    mid = resolve_model_id(t, model_id)
-    model = load_model(t.stored_models, t.tree_nodes, mid)
+    return scored_lines(t.lab_csv_lines, load_model(t.stored_models, t.tree_nodes, resolve_model_id(t, model_id)))
+
+
+def scored_lines(lines: DataFrame, model: TreeModel) -> tuple[DataFrame, DataFrame]:
+    """(files with their verdict, data lines of accepted files with verdict, features, label and prediction)."""
     forest = flatten([model], model.feature_cols)
-    lines = t.lab_csv_lines
     h = C.headers(lines)
     lower = F.transform("header", F.lower)
     pos = F.array(*[(F.array_position(lower, f.lower()) - 1).cast("int") for f in model.feature_cols])
-    h = h.select("file_name", "width", pos.alias("fpos"))
+    h = h.select("file_name", "width", pos.alias("fpos"),
+                 (F.array_position(lower, model.label_col.lower()) - 1).cast("int").alias("label_at"))
     h = h.select("*", (F.array_min("fpos") >= 0).alias("accepted"))
     d = C.data_lines(lines).join(bounded_broadcast(h), "file_name")
     raw = [F.get(F.col("fields"), F.col("fpos")[i]) for i in range(len(model.feature_cols))]
@@ -184,8 +187,9 @@ def _scored_by_name(spark: SparkSession, root: str, model_id: str | None) -> tup
     good = (F.size("fields") == F.col("width")) & good_values
     feats = F.array(*[C.to_double(v) for v in raw])
     present = F.forall(feats, lambda x: ~is_missing(x))
-    return h, d.where("accepted").select("file_name", "line_no", good.alias("good"),
-                                         F.when(good & present, forest.predict(feats)).alias("prediction"))
+    label = F.when(F.col("label_at") >= 0, F.get("fields", F.col("label_at")).try_cast("double"))
+    return h, d.where("accepted").select("file_name", "line_no", good.alias("good"), feats.alias("features"),
+                                         label.alias("label"), F.when(good & present, forest.predict(feats)).alias("prediction"))
 
 
 def score_csv_with_model_schema(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:

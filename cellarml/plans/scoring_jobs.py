@@ -12,6 +12,7 @@ from cellarml.functions.values import all_present
 from cellarml.operators import reports
 from cellarml.operators.curate import current_samples
 from cellarml.operators.evaluation import metric_columns
+from cellarml.operators.lookup import bounded_broadcast
 from cellarml.operators.models import ModelRejected, flatten, load_models, scorable
 from cellarml.operators.scoring import feature_array, model_forest, pack_by_size, predict_column, side_by_side
 from cellarml.operators.split import is_train
@@ -131,6 +132,29 @@ def leaf_assignment(spark: SparkSession, root: str, model_id: str | None = None)
                             forest.leaf_prediction(F.col("_leaf")).alias("prediction"))
 
 
+def explain_predictions(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """How far each feature moved each current sample's prediction from the model's starting value.
+
+    Every split on the way to a leaf moves the prediction from the value stored at the split to that of the node it
+    leads to.  These moves are summed per feature for each leaf once, and samples look up the leaf they reach."""
+    t = tables(spark, root)
+    model, forest = model_forest(t.stored_models, t.tree_nodes, resolve_model_id(t, model_id))
+    rows, stack = [], [(0, dict.fromkeys(FEATURES, 0.0))]
+    while stack:
+        node, moved = stack.pop()
+        value, left, right, feature, _, _ = model.nodes[node]
+        if left < 0:
+            rows.append((node, value, *[round(moved[f], 6) for f in FEATURES]))
+            continue
+        name = model.feature_cols[feature]
+        stack += [(child, {**moved, name: moved[name] + model.nodes[child][0] - value}) for child in (left, right)]
+    leaves = spark.createDataFrame(rows, "leaf int, prediction double, " + ", ".join(f"{f} double" for f in FEATURES))
+    leaf = F.when(all_present(FEATURES), forest.leaf_node_id(forest.leaf(feature_array(FEATURES)))).cast("int")
+    samples = current_samples(t.wine_measurements, FEATURES).select("sample_id", leaf.alias("leaf"))
+    return samples.join(bounded_broadcast(leaves), "leaf", "left").select(
+        "sample_id", "prediction", F.lit(model.nodes[0][0]).alias("base"), *FEATURES)
+
+
 def estate_prediction_summary(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
     """Per estate over current samples.  Grouping aggregates partially inside
     each task first, so the estate holding a tenth of the rows sends one

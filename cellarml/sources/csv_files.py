@@ -1,6 +1,6 @@
 """Reading comma-separated files with a header from a path.
 
-Three ways, for three situations:
+Four ways, for four situations:
 
 * :func:`read_inferred` names columns from the header and infers types (an
   extra pass over the data); features holding only whole numbers come back as
@@ -12,6 +12,8 @@ Three ways, for three situations:
 * :func:`read_for_model` needs only the model's feature names: columns are
   bound by header name ignoring case, other columns (the label included) may
   be absent, extra or reordered.
+* :func:`delivered_lines` reads many files as lines, for the lab CSV parser,
+  which binds each file's lines to its own header and quarantines bad ones.
 """
 
 from __future__ import annotations
@@ -66,3 +68,17 @@ def read_for_model(spark: SparkSession, path: str, features: list[str]) -> DataF
     if missing:
         raise ValueError(f"the file has no column for {missing}")
     return raw.select(*[F.col(f"`{by_lower[f.lower()]}`").try_cast("double").alias(f) for f in features])
+
+
+def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, line) of the files at ``path`` and in its subfolders, in the layout of delivered lines.
+
+    Large files are read in parts, where a line cannot tell its number: a file's first line comes once as line 1, its
+    header, and every line, the first included, comes as line 2.  Names are no numbers, so a header never passes for
+    data.  Files without a line are not seen."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").alias("line"), F.monotonically_increasing_id().alias("at"))
+    first = lines.where("start = 0").groupBy("file_name").agg(F.min_by("line", "at").alias("line"))
+    return first.select("file_name", F.lit(1).cast("long").alias("line_no"), "line").union(
+        lines.select("file_name", F.lit(2).cast("long"), "line"))

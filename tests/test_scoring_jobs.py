@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cellarml.plans import scoring_jobs as sj
+from cellarml.schema import FEATURES
 from tests.compare import assert_same
 
 CASES = [
@@ -60,3 +62,13 @@ def test_case_and_array_walk_agree_on_every_model(spark, sf):
 
 def test_drift_by_estate_matches_reference_sql(spark, sf):
     assert_same(sj.model_drift_by_estate(spark, sf), sf, sj.MODEL_DRIFT_BY_ESTATE_SQL)
+
+
+def test_explanations_add_up_to_the_prediction(spark, sf):
+    rows = sj.explain_predictions(spark, sf)
+    plain = sj.leaf_assignment(spark, sf).select("sample_id", F.col("prediction").alias("wanted"))
+    total = F.col("base") + sum(F.col(f) for f in FEATURES)
+    bad = rows.join(plain, "sample_id").where(
+        ~F.col("prediction").eqNullSafe(F.col("wanted")) | (F.abs(total - F.col("prediction")) > 1e-5)
+        | (F.col("prediction").isNull() != F.col("alcohol").isNull()) | F.col("base").isNull())
+    assert bad.count() == 0 and rows.count() == plain.count()
