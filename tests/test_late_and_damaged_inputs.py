@@ -70,6 +70,7 @@ def test_a_month_emptied_by_a_correction_disappears(spark, tmp_path):
         first = {r.month.month for r in vj.write_scored_table(spark, str(tmp_path / "before"), target=target).collect()}
         assert first == {2, 3}
         out = vj.write_scored_table(spark, str(tmp_path / "after"), target=target, months=months).collect()
+        assert spark.read.parquet(target).count() == len(out)
         assert len(out) == len({r.sample_id for r in out}) == rows.count() and {r.month.month for r in out} == {3}
 
 

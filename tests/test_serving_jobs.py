@@ -30,6 +30,13 @@ def test_requests_answered_once(spark, sf):
     assert {r.status for r in rows} == {"ok", "bad_features", "no_model"}
 
 
+def test_any_number_of_models_answers_requests(spark, sf):
+    t = vj.tables(spark, sf)
+    requests = t.score_requests.where("request_id % 7 = 0")
+    few, all_at_once = (sorted(vj.answer_requests(t, requests, n).collect(), key=str) for n in (1500, 5_000_000))
+    assert few == all_at_once and len({r.model_id for r in few}) > 3
+
+
 def test_request_predictions_match_table_scoring(spark, sf):
     """A request carrying a sample's features gets the prediction that sample gets."""
     out = vj.score_requests_batch(spark, sf).where("status = 'ok'").limit(50).collect()
