@@ -22,13 +22,14 @@ from cellarml.session import scratch_path
 
 MAGIC = b"WARC/1.0\r\n"
 BLANK = b"\r\n\r\n"
+MARKS = 1 << 20
 FIELDS = {b"warc-type": "type", b"warc-record-id": "record_id", b"warc-target-uri": "uri", b"warc-refers-to": "refers_to",
           b"warc-payload-digest": "declared_digest", b"warc-payload-length": "declared_bytes"}
 PLACES = pa.schema([("file", pa.string()), ("split", pa.int64()), ("extent", pa.int64()), ("start", pa.int64()),
                     ("leaves_at", pa.int64()), ("rank", pa.int64()), ("reached_by", pa.int64()), ("whole", pa.bool_()),
-                    ("length", pa.int64()), *((name, pa.string()) for name in FIELDS.values()), ("digest", pa.string())])
+                    ("length", pa.int64()), ("ends", pa.int64()), *((name, pa.string()) for name in FIELDS.values()), ("digest", pa.string())])
 PLACES_DDL = ("file string, split long, extent long, start long, leaves_at long, rank long, reached_by long, "
-              "whole boolean, length long, type string, record_id string, uri string, refers_to string, "
+              "whole boolean, length long, ends long, type string, record_id string, uri string, refers_to string, "
               "declared_digest string, declared_bytes string, digest string")
 
 
@@ -47,16 +48,26 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", uri: str =
                    date: str = "1970-01-01T00:00:00Z", revisit_from: int = 0) -> None:
     """Writes one record per row to uncompressed WARC files under ``path``, which must not exist.
 
-    Of rows with equal payloads of at least ``revisit_from`` bytes, that with the smallest key is a response;
-    those with greater keys are revisits that refer to it.  A null payload is empty, a null address is left out,
-    and rows without a key are responses.  Only keys and digests are shuffled to find repeats."""
+    Of rows with equal payloads of at least ``revisit_from`` bytes, one with the smallest key is a response; the
+    others, repeated rows included, are revisits that refer to it.  A null payload is empty, a null address is left
+    out, and rows without a key are responses.
+
+    Keys and digests are shuffled to find repeats.  Repeats are marked in a filter of at most ``MARKS`` places, and only
+    pages whose place is marked are joined with them; the others go straight from the scan to the archive."""
     body = F.coalesce(F.col(payload), F.lit(""))
     rows = pages.select(F.col(key).alias("key"), F.regexp_replace(uri, r"[\x00-\x20]", "%20").alias("uri"),
                         body.alias("body"), payload_digest(body.cast("binary")).alias("digest"),
                         F.octet_length(body).cast("long").alias("bytes"))
     large = rows.where((F.col("bytes") >= revisit_from) & F.col("key").isNotNull()).select("key", "digest")
-    first = large.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    repeats = large.join(first, "digest").where("key > first").select("key", "digest", "first").distinct()
+    first = large.groupBy("digest").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("all")).where("all > 1")
+    repeats = settled(large.groupBy("key", "digest").count().join(first, "digest").where("key > first or count > 1")
+                      .select("key", "digest", "first"), "warc-repeats")
+    mark = F.pmod(F.xxhash64("key", "digest"), F.lit(MARKS)).alias("mark")
+    marks, rows = F.broadcast(repeats.select(mark).distinct()), rows.select("*", mark)
+    copy = F.row_number().over(Window.partitionBy("key", "digest").orderBy("uri"))
+    near = rows.join(marks, "mark", "left_semi").join(repeats, ["key", "digest"], "left").withColumn("copy", copy)
+    near = near.withColumn("first", F.when((F.col("key") > F.col("first")) | (F.col("copy") > 1), F.col("first"))).drop("copy")
+    far = rows.join(marks, "mark", "left_anti").withColumn("first", F.lit(None).cast(pages.schema[key].dataType))
     again = F.col("first").isNotNull()
     identity = F.coalesce(F.concat(F.lit("page:"), F.col("key").cast("string")), F.concat(F.lit("sha1:"), "digest"))
     record = F.concat_ws(
@@ -69,7 +80,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", uri: str =
         F.lit("Content-Type: text/html"),
         F.concat(F.lit("Content-Length: "), F.when(again, F.lit("0")).otherwise(F.col("bytes").cast("string")),
                  F.lit("\r\n\r\n"), F.when(again, "").otherwise(F.col("body"))))
-    rows.join(repeats, ["key", "digest"], "left").select(record).write.option("lineSep", "\r\n\r\n").text(path)
+    near.unionByName(far).select(record).write.option("lineSep", "\r\n\r\n").text(path)
 
 
 def _split_places(file: str, split: int, extent: int, places: list[dict]) -> pa.RecordBatch:
@@ -127,8 +138,9 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                   for name, _, value in (field.partition(b":") for field in head.split(b"\r\n"))}
         if (length := fields.get(b"content-length", "")).isascii() and length.isdigit() and len(length) < 19:
             start, size = offset - len(MAGIC), int(length)
+            ends = offset + len(head) + 2 * len(BLANK) + size
             places.append({
-                "start": start, "leaves_at": offset + len(head) + 2 * len(BLANK) + size, "whole": bool(blank) and len(body) >= size,
+                "start": start, "leaves_at": ends, "ends": ends, "whole": bool(blank) and len(body) >= size,
                 "length": size, "digest": base32_sha1(body[:size]), **{FIELDS[k]: v for k, v in fields.items() if k in FIELDS}})
     if now:
         yield _split_places(*now, extent, places)
@@ -162,7 +174,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     splits = (found.groupBy("file", "split").agg(F.max("extent").alias("extent"))
               .withColumn("base", F.sum("extent").over(in_order) - F.col("extent")).drop("extent"))
     places = (found.where("start is not null").join(splits, ["file", "split"])
-              .withColumns({"start": F.col("start") + F.col("base"), "leaves_at": F.col("leaves_at") + F.col("base")}))
+              .withColumns({"start": F.col("start") + F.col("base"), "leaves_at": F.col("leaves_at") + F.col("base"),
+                           "ends": F.col("ends") + F.col("base")}))
     most = splits.groupBy("file").count().agg(F.max("count")).first()[0] or 1
     reached = places.where("start = 0").select("file", "start")
     jumps = places.select("file", "start", "leaves_at")
@@ -176,10 +189,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                .select("file", "split", F.col("rank").alias("entry")))
     records = (places.join(entries, ["file", "split"]).where("rank <= entry and entry < reached_by")
                .drop("entry", "rank", "reached_by", "leaves_at", "extent", "base", "split"))
-    broken = settled(records.where("not whole").select("file", "start", "length"), "warc-broken")
+    broken = settled(records.where("not whole").select("file", "start", "length", "ends"), "warc-broken")
     if broken.isEmpty():
-        return records.drop("whole")
-    part = (F.col("at") - len(MAGIC) >= F.col("start")) & (F.col("at") - len(MAGIC) < F.col("start") + F.col("length") + 4096)
+        return records.drop("whole", "ends")
+    part = (F.col("at") - len(MAGIC) >= F.col("start")) & (F.col("at") - len(MAGIC) < F.col("ends"))
     raw = (lines.join(broken.select("file").distinct(), "file", "left_semi").mapInArrow(
         _raw, "file string, split long, at long, line binary").join(splits, ["file", "split"])
         .select("file", (F.col("at") + F.col("base")).alias("at"), "line"))
@@ -188,7 +201,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
               .agg(F.collect_list(F.struct("at", "line")).alias("parts"))
               .select("file", "start", text(F.struct("parts", "length")).alias("mended")))
     return (records.join(mended, ["file", "start"], "left")
-            .withColumn("digest", F.coalesce("mended", "digest")).drop("whole", "mended"))
+            .withColumn("digest", F.coalesce("mended", "digest")).drop("whole", "ends", "mended"))
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

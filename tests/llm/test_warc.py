@@ -56,6 +56,15 @@ def test_small_payloads_stay_responses_and_missing_keys_are_kept(spark):
     assert sorted(r["type"] for r in read_archives(spark, path).collect()) == ["response"] * 4 + ["revisit"]
 
 
+def test_repeated_rows_and_long_headers(spark, tmp_path):
+    address = "http://long/" + "a" * 6000
+    rows = [(1, "u", "same"), (1, "u", "same"), (1, "v", "other"), (2, address, NESTED), (3, "u", "same")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = sorted((r.page_id, r.payload_digest, r.record_type, r.refers_to or 0) for r in archived_pages(spark, str(tmp_path)).collect())
+    assert found == sorted([(1, digest("same"), "response", 0), (1, digest("same"), "revisit", 1), (1, digest("other"), "response", 0),
+                            (2, digest(NESTED), "response", 0), (3, digest("same"), "revisit", 1)])
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     assert archived_pages(spark, str(tmp_path)).count() == 0
