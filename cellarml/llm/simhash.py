@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarml.llm.common import per_text, read, settled
+from cellarml.llm.common import free_name, per_text, read, settled
 from cellarml.llm.components import connected_components
 
 GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1, of the binary Golay code
@@ -189,13 +189,17 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = MAX_
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest key.
 
-    Rows that share a key count as one document and leave one row.  Rows without a key are kept."""
-    groups = settled(near_duplicate_groups(docs, shingle, distance, key, text).groupBy(key)
-                     .agg(F.count(F.lit(1)).alias("n"), F.bool_or(F.col(key) == F.col("component_id")).alias("first"))
-                     .where(F.col(key).isNotNull() & (~F.col("first") | (F.col("n") > 1))), "groups")
-    single = docs.join(groups.select(key), key, "left_anti")
-    repeated = docs.join(groups.where("first").select(key), key, "left_semi").dropDuplicates([key])
-    return single.unionByName(repeated).select(*[f"`{c}`" for c in docs.columns])
+    Of rows that share a key, one stays for each different fingerprint that is the first of its group.  Rows without a
+    key are kept.  Texts are only joined with the keys to drop and, for repeated keys, the fingerprints to keep."""
+    groups = settled(near_duplicate_groups(docs, shingle, distance, key, text).where(F.col(key).isNotNull())
+                     .withColumn("first", F.col(key) == F.col("component_id")).drop("component_id"), "groups")
+    several = groups.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.bool_or("first").alias("first"))
+    single = docs.join(several.where("n > 1 or not first").select(key), key, "left_anti")
+    name = free_name(docs, "fingerprint")
+    repeated = docs.join(several.where("n > 1 and first").select(key), key, "left_semi").withColumn(
+        name, fingerprint(F.col(text), shingle))
+    repeated = repeated.join(groups.where("first").select(key, F.col("fp").alias(name)), [key, name], "left_semi")
+    return single.unionByName(repeated.dropDuplicates([key, name]).drop(name)).select(*[f"`{c}`" for c in docs.columns])
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cellarml.llm.common import read
@@ -35,6 +36,13 @@ def test_whole_run(spark, folder):
     assert all(r.ids[-1] == 2 for r in rows)
 
 
+def test_documents_stay_when_nothing_can_be_learned(spark, tmp_path):
+    docs = read(spark, data_dir("sf0.001"), "documents").withColumn("lang", F.lit(None).cast("string"))
+    read(spark, data_dir("sf0.001"), "labels").where("false").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.keep_good_quality):
+        assert stage(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_empty_documents(spark, folder):
     docs = read(spark, folder, "documents").where("false")
     for _, stage in corpus_pipeline.STAGES:

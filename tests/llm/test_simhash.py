@@ -86,3 +86,10 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [-9, 0, 1, 4, 6, 7, 8]
     assert drop_near_duplicates(no_docs).count() == 0
+
+
+def test_different_texts_under_one_key_stay(spark):
+    rows = [(1, "a first text about wine and soil"), (1, "another one that has nothing in common with it"),
+            (1, "a first text about wine and soil"), (2, "a first text about wine and soil"), (3, "a third")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted({rows[0], rows[1], rows[4]})
