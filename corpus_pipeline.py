@@ -23,13 +23,17 @@ def _where(docs: DataFrame, value, test) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told: no text, or no letter in it."""
-    return _where(docs, identified("text", learned_languages(docs)), lambda found: found["lang"] != UNDETERMINED)
+    """Drops documents whose language cannot be told: no text, or no letter in it.  Without a document whose language
+    is known there is nothing to learn from, and all stay."""
+    model = learned_languages(docs)
+    return _where(docs, identified("text", model), lambda found: found["lang"] != UNDETERMINED) if model.languages else docs
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects."""
+    """Drops documents that the quality classifier rejects.  Without labels that tell documents apart, all stay."""
     model = learned_quality(docs, read(spark, sf_dir, "labels"))
+    if not any(table.any() for table in model.tables):
+        return docs
     return _where(docs, quality_score("text", model), lambda score: score >= ACCEPTED)
 
 
