@@ -195,11 +195,14 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = MAX_
                      .withColumn("first", F.col(key) == F.col("component_id")).drop("component_id"), "groups")
     several = groups.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.bool_or("first").alias("first"))
     single = docs.join(several.where("n > 1 or not first").select(key), key, "left_anti")
+    single = single.select(*[f"`{c}`" for c in docs.columns])
+    some = several.where("n > 1 and first").select(key)
+    if some.isEmpty():
+        return single
     name = free_name(docs, "fingerprint")
-    repeated = docs.join(several.where("n > 1 and first").select(key), key, "left_semi").withColumn(
-        name, fingerprint(F.col(text), shingle))
+    repeated = settled(docs.join(some, key, "left_semi"), "repeated").withColumn(name, fingerprint(F.col(text), shingle))
     repeated = repeated.join(groups.where("first").select(key, F.col("fp").alias(name)), [key, name], "left_semi")
-    return single.unionByName(repeated.dropDuplicates([key, name]).drop(name)).select(*[f"`{c}`" for c in docs.columns])
+    return single.unionByName(repeated.dropDuplicates([key, name]).drop(name))
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
