@@ -2,12 +2,14 @@
 
 An item that may differ by k characters is split into k+1 pieces: by the pigeonhole principle one of them
 occurs unchanged.  One automaton finds all pieces in a text, and the text around a hit is compared with the
-whole item by Myers' bit-parallel edit distance.
+whole item by Myers' bit-parallel edit distance.  A passage begins and ends where words do, so that no item is
+found inside a longer word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Container, Iterator
 from string import punctuation
 
 import pyarrow as pa
@@ -18,6 +20,8 @@ from cellarml.llm.common import free_name, per_text, read
 
 ERROR_RATE = 0.06
 ITEMS_PER_PASS = 20_000
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"  # written without blanks
+RUN = re.compile(rf"[ \t-\r]+|[^\W_{UNSPACED}]+|[^ \t-\r{re.escape(punctuation)}]")  # blanks, a word, or another character
 LEAK = "array<struct<item_id:bigint,distance:int,passage:string>>"
 LEAK_TYPE = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("passage", pa.string())]))
 
@@ -27,10 +31,24 @@ def plain(text: str | None) -> str:
     return b" ".join((text or "").lower().encode().translate(None, punctuation.encode()).split()).decode()
 
 
-def edit_match(pattern: str, text: str, anchored: bool = False) -> tuple[int, int]:
+def word_edges(text: str | None) -> tuple[set[int], set[int]]:
+    """Where words begin and where they end in the ``plain`` form of a text; punctuation parts words too."""
+    begins, ends, at, blank = set(), set(), 0, False
+    for run in RUN.findall((text or "").lower()):
+        if run[0] in " \t\n\v\f\r":
+            blank = at > 0
+            continue
+        at += blank
+        begins.add(at)
+        at, blank = at + len(run), False
+        ends.add(at)
+    return begins, ends
+
+
+def edit_match(pattern: str, text: str, anchored: bool = False, ends: Container[int] | None = None) -> tuple[int, int]:
     """(distance, end) of the part of ``text`` closest to ``pattern``, the first such end.
 
-    The part may begin anywhere, or only at the start if ``anchored``."""
+    The part may begin anywhere, or only at the start if ``anchored``, and end anywhere or only at ``ends``."""
     places: dict[str, int] = {}
     for i, char in enumerate(pattern):
         places[char] = places.get(char, 0) | 1 << i
@@ -47,11 +65,23 @@ def edit_match(pattern: str, text: str, anchored: bool = False) -> tuple[int, in
         rise, fall = rise << 1 | anchored, fall << 1
         keep = here | down
         up, down = (fall | ~(keep | rise)) & ones, rise & keep & ones
-        if distance < best[0]:
+        if distance < best[0] and (ends is None or end in ends):
             best = distance, end
     return best
 
 
+def closest_words(item: str, text: str, begin: int, budget: int, edges: tuple[set[int], set[int]]) -> tuple[int, int, int]:
+    """(distance, start, end) of the whole words closest to ``item`` that start and end within ``budget`` of where
+    it would lie if it began at ``begin``; the distance is above ``budget`` if there are none."""
+    low, best = max(0, begin - budget), (budget + 1, 0, 0)
+    for end in range(max(low, begin + len(item) - budget), min(len(text), begin + len(item) + budget) + 1):
+        if end in edges[1]:
+            starts = {end - start for start in range(low, min(end, begin + budget + 1)) if start in edges[0]}
+            distance, size = edit_match(item[::-1], text[low:end][::-1], True, starts)
+            best = min(best, (distance, end - size, end)) if size else best
+    return best
+
+
 class LeakFinder:
     """Items of one pass, ready to be searched for in texts."""
 
@@ -75,26 +105,20 @@ class LeakFinder:
 
     def find(self, text: str | None) -> list[dict]:
         """The closest occurrence of each item that the text holds within its error budget."""
-        text, found, seen = plain(text), {}, {}
+        whole, text, found, edges = text, plain(text), {}, None
         for last, (length, uses) in self.pieces.iter(text) if self.any else ():
             for number, offset in uses:
                 key, item, budget = self.items[number]
+                if found.get(number, (1,))[0] == 0:
+                    continue
                 begin = last + 1 - length - offset  # where the item would begin without insertions or deletions
-                if abs(begin - seen.get(number, -1 << 40)) <= budget // 2 and found.get(number, (1,))[0] == 0:
+                if not text.startswith(item, max(0, begin)) and (
+                        edit_match(item, text[max(0, begin - budget):begin + len(item) + budget])[0] > budget):
                     continue
-                seen[number] = begin
-                start = max(0, begin - budget)
-                if text.startswith(item, max(0, begin)):
-                    distance, passage = 0, item
-                else:
-                    window = text[start:begin + len(item) + budget]
-                    distance, end = edit_match(item, window)
-                    if distance > budget:
-                        continue
-                    _, size = edit_match(item[::-1], window[end - 1::-1] if end else "", anchored=True)
-                    passage = window[end - size:end]
+                edges = edges or word_edges(whole)
+                distance, start, end = closest_words(item, text, begin, budget, edges)
                 if distance < found.get(number, (budget + 1,))[0]:
-                    found[number] = distance, passage
+                    found[number] = distance, text[start:end]
         return [{"item_id": self.items[n][0], "distance": d, "passage": p} for n, (d, p) in sorted(found.items())]
 
 
@@ -123,8 +147,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = E
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, item_id, distance, passage) for every benchmark item found in a document.
 
-    A passage counts if case, punctuation and spacing aside at most ``error_rate`` of the item's characters
-    differ.  A benchmark larger than one pass is searched for in several.  Null and empty texts and items
+    A passage counts if it consists of whole words and, case, punctuation and spacing aside, at most ``error_rate``
+    of the item's characters differ.  A benchmark larger than one pass is searched for in several.  Null and empty texts and items
     match nothing; repeated rows give repeated results; an empty table on either side gives an empty result."""
     found = None
     for items in item_passes(benchmark):
