@@ -93,6 +93,15 @@ class DistinctTable(defaultdict):
         self.default_factory, self.taken = count().__next__, 0
         return True
 
+    def trim_if_over(self, kept: int) -> bool:
+        """Once there are over ``limit`` words, forgets all but the first ``kept``: frequent words appear early."""
+        if len(self) <= self.limit:
+            return False
+        for word in list(islice(reversed(self), len(self) - kept)):
+            del self[word]
+        self.default_factory, self.taken = count(kept).__next__, kept
+        return True
+
 
 class GrowingRows:
     """Arrays of unequal length stored end to end, addressed by row number."""
@@ -105,6 +114,9 @@ class GrowingRows:
         self.flat = np.zeros(0, self.dtype)
         self.starts = np.zeros(1, np.int64)
 
+    def trim(self, kept: int) -> None:
+        self.flat, self.starts = self.flat[:self.starts[kept]], self.starts[:kept + 1]
+
     def extend(self, flat: np.ndarray, lengths: np.ndarray) -> None:
         self.flat = np.concatenate([self.flat, flat.astype(self.dtype, copy=False)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])

@@ -12,10 +12,10 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from cellarml.session import scratch_path
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BLOCK = 64  # bytes of a plane per entry of its directory
 SHARD_TOKENS = 4_000_000
+WORDS_AT_ONCE = 100
 HEADER = np.dtype([("magic", "S4"), ("partition", "<i4"), ("part", "<i4"), ("planes", "<i4"), ("tokens", "<i8"), ("docs", "<i8")])
 
 
@@ -42,6 +43,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         planes = []
+        ids = ids.astype(np.min_scalar_type(ids.max(initial=0)))  # less to move for each plane
         for bit in range(int(ids.max(initial=0)).bit_length() - 1, -1, -1):
             ones = (ids >> bit & 1).astype(bool)
             planes.append(np.packbits(ones))
@@ -101,12 +103,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        values = np.zeros(self.size, np.uint32)
+        kind = np.min_scalar_type((1 << len(self.planes)) - 1).type
+        values = np.zeros(self.size, kind)
         for level in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.size).view(bool)
             before = np.empty_like(values)
             before[~ones] = values[:self.zeros[level]]
-            before[ones] = values[self.zeros[level]:] | np.uint32(1 << len(self.planes) - 1 - level)
+            before[ones] = values[self.zeros[level]:] | kind(1 << len(self.planes) - 1 - level)
             values = before
         return values
 
@@ -134,16 +137,17 @@ def from_bytes(data: bytes) -> tuple[np.void, list, np.ndarray, WaveletMatrix]:
 class Encoder:
     """Token ids of texts, with each distinct word encoded once.
 
-    The tokenizer never joins a character to a following blank, so a text may be cut before blanks that follow a
-    character.  Many new words are encoded as one text and told apart by their tokens' byte lengths."""
+    The tokenizer never joins a character to a following blank or line break, so a text may be cut before those that
+    follow a character.  A word is what lies between such cuts, without the blank it begins with; one that begins with a
+    line break keeps it.  New words are encoded many at a time and told apart by their tokens' byte lengths."""
 
-    def __init__(self, tokenizer_json: bytes, table_limit: int = 400_000):
+    def __init__(self, tokenizer_json: bytes, table_limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
         self.words, self.ids = DistinctTable(table_limit), GrowingRows(np.uint32)
-        self.rows = np.zeros(0, np.int64)  # where each word's ids are
+        self.kept = table_limit * 3 // 4
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
@@ -153,34 +157,28 @@ class Encoder:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self) -> None:
-        fresh = self.words.take_fresh()
+        fresh = [word if word[:1] == "\n" else " " + word for word in self.words.take_fresh()]
         if not fresh:
             return
-        single = np.array([not w or w[-1].isspace() for w in fresh], bool)
-        alone, joint = list(compress(fresh, single.tolist())), list(compress(fresh, (~single).tolist()))
-        rows = len(self.rows) + np.concatenate([np.flatnonzero(single), np.flatnonzero(~single)])
-        self.rows = np.concatenate([self.rows, np.empty(len(fresh), np.int64)])
-        self.rows[rows] = np.arange(len(self.rows) - len(fresh), len(self.rows))
-        for ids in self._encode([" " + w for w in alone]):
-            self.ids.extend(ids, np.array([len(ids)]))
-        parts = [joint[i:i + 1000] for i in range(0, len(joint), 1000)]
-        found, lengths = [], []
-        for part, ids in zip(parts, self._encode([" " + " ".join(part) for part in parts])):
-            ends = np.cumsum([len(w.encode()) + 1 for w in part])
-            cuts = np.searchsorted(np.cumsum(self.width[ids]), ends) + 1
-            found.append(ids)
-            lengths.append(np.diff(cuts, prepend=0))
-        if parts:
-            self.ids.extend(np.concatenate(found), np.concatenate(lengths))
+        closing = (i for i, word in enumerate(fresh, 1) if word[-1].isspace())  # a blank after these would join them
+        cuts = sorted({*range(0, len(fresh), WORDS_AT_ONCE), *closing, len(fresh)})
+        ids = np.concatenate(self._encode(["".join(fresh[a:b]) for a, b in zip(cuts, cuts[1:])]))
+        ends = np.cumsum(pc.binary_length(pa.array(fresh, pa.large_string())).to_numpy())
+        self.ids.extend(ids, np.diff(np.searchsorted(np.cumsum(self.width[ids]), ends) + 1, prepend=0))
+
+    @staticmethod
+    def _cut(text: str) -> list[str]:
+        if re.search(r"\s\s", text):
+            return re.split(r"(?<=\S) (?!\n)|(?<=\S)(?=\n)", text)
+        return text.replace("\n", " \n").split(" ")
 
     def __call__(self, texts: list) -> list[np.ndarray]:
-        if self.words.reset_if_over():
-            self.ids.clear()
-            self.rows = self.rows[:0]
-        cut = [re.split(r"(?<=\S) ", t) if t and re.search(r"\s ", t) else (t or "").split(" ") for t in texts]
+        if self.words.trim_if_over(self.kept):
+            self.ids.trim(self.kept)
+        cut = [self._cut(t or "") for t in texts]
         numbers = [self.words.numbers(words[1:]) for words in cut]
         self._learn()
-        return [np.concatenate([head, self.ids.gather(self.rows[row])[0]])
+        return [np.concatenate([head, self.ids.gather(row)[0]])
                 for head, row in zip(self._encode([words[0] for words in cut]), numbers)]
 
 
@@ -254,7 +252,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """(key, start, ids) per document: ``start`` counts the ids of all documents before it, and ``ids`` are
     little-endian unsigned 32-bit integers."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
-    shards = files.mapInArrow(_headers, "partition long, part long, tokens long")
+    heads = files.select(F.substring("content", 1, HEADER.itemsize))
+    shards = heads.mapInArrow(_headers, "partition long, part long, tokens long")
     before = F.sum("tokens").over(Window.orderBy("partition", "part")) - F.col("tokens")  # one row per shard
     return (files.mapInArrow(_documents, "partition long, part long, key long, offset long, ids binary")
             .join(F.broadcast(shards.select("partition", "part", before.alias("before"))), ["partition", "part"])
