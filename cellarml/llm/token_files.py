@@ -25,7 +25,7 @@ from cellarml.session import scratch_path
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BLOCK = 64  # bytes of a plane per entry of its directory
 SHARD_TOKENS = 4_000_000
-WORDS_AT_ONCE = 100
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 100, 50
 HEADER = np.dtype([("magic", "S4"), ("partition", "<i4"), ("part", "<i4"), ("planes", "<i4"), ("tokens", "<i8"), ("docs", "<i8")])
 
 
@@ -141,7 +141,7 @@ class Encoder:
     follow a character.  A word is what lies between such cuts, without the blank it begins with; one that begins with a
     line break keeps it.  New words are encoded many at a time and told apart by their tokens' byte lengths."""
 
-    def __init__(self, tokenizer_json: bytes, table_limit: int = 600_000):
+    def __init__(self, tokenizer_json: bytes, table_limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
@@ -154,7 +154,8 @@ class Encoder:
             self.width[number] = len(token)  # one character for each byte
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(found.ids, np.uint32) for i in range(0, len(texts), TEXTS_AT_ONCE)  # results take far more memory than ids
+                for found in self.tokenizer.encode_batch_fast(texts[i:i + TEXTS_AT_ONCE], add_special_tokens=False)]
 
     def _learn(self) -> None:
         fresh = [word if word[:1] == "\n" else " " + word for word in self.words.take_fresh()]
