@@ -3,16 +3,18 @@
 Centroids come from a bounded sample by halving clusters until all are small, so lists are about equally long.
 A vector near a boundary goes to several lists.  Queries find lists through a small in-memory neighbour graph of
 centroids and search those whose centroid is not much farther than the closest one.  Distances to the vectors in
-the lists are exact.
+the lists are exact.  Vectors are searched among those of their own size, each size with its own centroids.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,22 +82,28 @@ class CentroidGraph:
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """(id, v): distinct rows whose vector has a length above 0 and only finite components, of the commonest size."""
+    """(id, v): distinct rows whose vector has a length above 0 and only finite components."""
     v = F.col(vector).cast("array<double>")
-    rows = (vectors.select(F.col(key).cast("long").alias("id"), v.alias("v")).where("id is not null and size(v) > 0")
+    return (vectors.select(F.col(key).cast("long").alias("id"), v.alias("v")).where("id is not null and size(v) > 0")
             .where(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
             .where(F.exists("v", lambda x: x != 0)))
-    size = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("v") == (size["n"] if size else 0))
 
 
-def fit_graph(rows: DataFrame, sample_rows: int = SAMPLE_ROWS, list_rows: int = LIST_ROWS) -> CentroidGraph:
-    """Centroids from up to ``sample_rows`` vectors, in the order of a hash, for lists of about ``list_rows``."""
+def fit_graphs(rows: DataFrame, sample_rows: int = SAMPLE_ROWS, list_rows: int = LIST_ROWS) -> dict[int, tuple[int, CentroidGraph]]:
+    """For each vector size met in a sample, the number of its first list and its centroids.
+
+    The sample has up to ``sample_rows`` vectors, in the order of a hash; lists get about ``list_rows``."""
     total = rows.count()
     sample = rows.select("v", F.xxhash64("v", "id").alias("h")).orderBy("h", "v").limit(sample_rows).select("v").toArrow()
-    points = np.array(sample["v"].to_pylist(), float).reshape(sample.num_rows, -1)
-    limit = max(LEAST_SAMPLED, list_rows * len(points) // max(total, 1))
-    return CentroidGraph.build(np.array([part.mean(axis=0) for part in halved(points, limit, np.random.default_rng(0))]))
+    by_size = defaultdict(list)
+    for vector in sample["v"].to_pylist():
+        by_size[len(vector)].append(vector)
+    limit, graphs, first = max(LEAST_SAMPLED, list_rows * sample.num_rows // max(total, 1)), {}, 0
+    for size, points in sorted(by_size.items()):
+        parts = halved(np.array(points, float), limit, np.random.default_rng(0))
+        graphs[size] = first, CentroidGraph.build(np.array([part.mean(axis=0) for part in parts]))
+        first += len(parts)
+    return graphs
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -103,13 +111,21 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def _to_lists(graph: CentroidGraph, ratio: float, breadth: int):
+def _to_lists(graphs: dict[int, tuple[int, CentroidGraph]], ratio: float, breadth: int):
+    """Deals vectors to lists; those of a size that the sample lacks share one list, numbered minus their size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, lists = [], []
-            for i, vector in enumerate(_matrix(batch.column(1))):
-                found, distance = graph.nearest(vector, breadth)
-                near = found[distance <= ratio * distance[0]]
+            flat = batch.column(1).flatten().to_numpy(zero_copy_only=False)
+            sizes = pc.list_value_length(batch.column(1)).to_numpy()
+            for i, (size, end) in enumerate(zip(sizes.tolist(), np.cumsum(sizes).tolist())):
+                if size not in graphs:
+                    rows.append(i)
+                    lists.append(-size)
+                    continue
+                first, graph = graphs[size]
+                found, distance = graph.nearest(flat[end - size:end], breadth)
+                near = first + found[distance <= ratio * distance[0]]
                 rows += [i] * len(near)
                 lists += near.tolist()
             taken = batch.take(pa.array(rows, pa.int64()))
@@ -139,8 +155,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 10
     """(query_id, rank, vec_id, score): for each row of ``queries`` the ``nearest`` rows found among ``vectors``.
 
     The score is the Euclidean distance in double precision; ties go to the smaller key, and a row is no
-    neighbour of its own key.  Vectors that are null, zero, or hold null or non-finite parts take no part, nor do
-    those of another size than most.  Of equal vectors only the ``nearest`` + 1 smallest keys can be results, so
+    neighbour of its own key.  Vectors that are null, zero, or hold null or non-finite parts take no part.  Vectors of
+    different sizes have no distance and are no neighbours.  Of equal vectors only the ``nearest`` + 1 smallest keys can be results, so
     only these are held.  Long lists are split into cells.  Empty tables give an empty result."""
     rows, asked = usable(vectors, key, vector), usable(queries, key, vector)
     same = Window.partitionBy("v").orderBy("id")
@@ -148,11 +164,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 10
                    "vectors")
     if rows.isEmpty():
         return rows.selectExpr("id query_id", "1 rank", "id vec_id", "0D score")
-    graph = fit_graph(rows)
-    held = settled(rows.mapInArrow(_to_lists(graph, REPLICA_RATIO, 8), "list long, id long, v array<double>"), "postings")
-    cells = F.broadcast(held.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).alias("cells")))  # a row per centroid
+    graphs = fit_graphs(rows)
+    held = settled(rows.mapInArrow(_to_lists(graphs, REPLICA_RATIO, 8), "list long, id long, v array<double>"), "postings")
+    cells = F.broadcast(held.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).alias("cells")))  # a row per centroid or rare size
     held = held.join(cells, "list").withColumn("cell", F.pmod(F.xxhash64("id"), "cells")).drop("cells")
-    asked = (asked.distinct().mapInArrow(_to_lists(graph, search_ratio, breadth), "list long, id long, v array<double>")
+    asked = (asked.distinct().mapInArrow(_to_lists(graphs, search_ratio, breadth), "list long, id long, v array<double>")
              .join(cells, "list").withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1))).drop("cells"))
     found = (asked.groupBy("list", "cell").cogroup(held.groupBy("list", "cell"))
              .applyInArrow(_search(nearest), "query_id long, vec_id long, score double").distinct())

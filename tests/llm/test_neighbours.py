@@ -1,5 +1,6 @@
 import numpy as np
 
+from cellarml.llm import neighbours
 from cellarml.llm.common import read
 from cellarml.llm.neighbours import embedding_neighbours, nearest_neighbours
 
@@ -40,3 +41,16 @@ def test_many_equal_vectors_and_equal_queries(spark):
     hot = found[(found.query_id % 300 == 0)].sort_values(["query_id", "rank"]).groupby("query_id").vec_id.apply(list)
     for query, near in hot.items():
         assert near == [i for i in range(0, 36, 3) if i != query][:10]
+
+
+def test_vectors_of_every_size_are_searched_among_their_own(spark, monkeypatch):
+    table = spark.range(600).selectExpr("id as vec_id", "transform(sequence(1, if(id % 10 = 0, 3, if(id = 7 or id = 8, 5, 2))), "
+                                        "i -> double(pmod(hash(id, i), 1000) + 1)) as embedding").cache()
+    vectors = {r.vec_id: np.array(r.embedding) for r in table.collect()}
+    for sampled in (20_000, 3):  # the second sample lacks some sizes
+        monkeypatch.setattr(neighbours.fit_graphs, "__defaults__", (sampled, 400))
+        found = nearest_neighbours(table, table.where("vec_id % 100 = 0 or vec_id = 7"), search_ratio=1e9).collect()
+        for query in (0, 7, 100, 500):
+            own = sorted((float(np.linalg.norm(v - vectors[query])), i) for i, v in vectors.items()
+                         if i != query and len(v) == len(vectors[query]))[:10]
+            assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == [i for _, i in own]
