@@ -31,6 +31,9 @@ VECTOR = "features"
 # the number of rows.  Features are already binned here, so this setting only makes it look at every row.
 MOST_BINS = 46_340
 
+# Each pass over the rows ends with one table of split statistics per partition, however few rows it has.
+PARTITION_ROWS = 4_000_000
+
 
 class TrainingError(ValueError):
     pass
@@ -58,12 +61,14 @@ def tree_pipeline(features: list[str], label: str, max_depth: int, max_bins: int
 def fit(train: DataFrame, features: list[str], label: str, max_depth: int, max_bins: int = DEFAULT_MAX_BINS,
         seed: int = SPLIT_SEED) -> PipelineModel:
     tree_pipeline(features, label, max_depth, max_bins, seed)  # refuses bad settings before any work
-    count, cuts = cut_points(train, features, max_bins)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    count, cuts = cut_points(train.coalesce(cores), features, max_bins)
     if not count:
         raise TrainingError("no training rows")
     shared_root(train.sparkSession)  # checkpoints of deep fits go to the shared folder
     look_at_all = min(MOST_BINS, max(max_bins, math.isqrt(count) + 1))
-    fitted = tree_pipeline(features, label, max_depth, look_at_all, seed).fit(binned(train, features, cuts))
+    rows = binned(train, features, cuts).coalesce(max(cores, count // PARTITION_ROWS))
+    fitted = tree_pipeline(features, label, max_depth, look_at_all, seed).fit(rows)
     return PipelineModel([fitted.stages[0], _in_own_units(fitted.stages[1], cuts, max_bins)])
 
 

@@ -44,6 +44,21 @@ def test_depth_31_is_refused(golden):
         TR.fit(golden, ["x", "z"], "quality", 31)
 
 
+def test_rows_in_many_partitions_are_fitted_in_few(golden, spark, monkeypatch):
+    from pyspark.ml import Pipeline
+
+    seen, whole = [], Pipeline.fit
+
+    def fit(self, rows):
+        seen.append(rows.rdd.getNumPartitions())
+        return whole(self, rows)
+
+    monkeypatch.setattr(Pipeline, "fit", fit)
+    model = TR.fit(golden.repartition(60), ["x", "z"], "quality", 2)
+    assert seen == [spark.sparkContext.defaultParallelism]
+    assert sorted(n.prediction for n in TR.node_table(model).where("left_child < 0").collect()) == [4.0, 5.0, 7.0, 9.0]
+
+
 def test_fit_tree_laws(spark, sf):
     nodes = tj.fit_tree(spark, sf, max_depth=4).collect()
     by_id = {n.node_id: n for n in nodes}
