@@ -13,7 +13,7 @@ the words with such classes.  Its probability weighs both ways by how often new
 of all texts add up to no more than one.
 
 What the model knows of ids and classes is counted over all training texts.  Its weights start from the counts of
-classes that follow each other and are then trained on a fixed share of every text, in parts of bounded size whose
+classes that follow each other and are then trained on all windows of all these texts, in parts of bounded size whose
 weights are averaged.
 """
 
@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,6 @@ WINDOW, OVERLAP, WIDTH, CLASSES = 32, 8, 16, 64
 LEADING = 3  # ids of a word whose classes choose among whole words
 OWN = CLASSES // 2  # frequent ids with a class of their own
 NEAR = 256  # ids of a text that count as near each other
-SHARE = 8  # one in so many windows of the texts trains the weights
 PART_WINDOWS = 20_000  # trained on by one task
 
 
@@ -285,32 +283,33 @@ def untrained(class_of: np.ndarray, counts: np.ndarray, opening: int, follows: n
     return AttentionModel(class_of, within.astype(np.float32), weights, np.isin(np.arange(CLASSES), class_of[:opening]))
 
 
-def class_runs(ids: np.ndarray, lengths: np.ndarray, class_of: np.ndarray, phases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often classes follow each other in texts laid end to end, and a share of the texts' windows.
+def class_runs(ids: np.ndarray, lengths: np.ndarray, class_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often classes follow each other in texts laid end to end, and the texts' windows.
 
-    A window's row has the classes before its ids, then their own; at its end a text starts over.  ``phases`` says
-    for each text which of its windows are taken."""
+    A window's row has the classes before its ids, then their own; at its end a text starts over."""
     starts, classes = np.cumsum(lengths) - lengths, class_of[ids]
     before = np.concatenate([[CLASSES], classes[:-1]])
     before[starts] = CLASSES
     follows = np.bincount(before * CLASSES + classes, minlength=(CLASSES + 1) * CLASSES)
     counts = -(-lengths // WINDOW)
-    text = np.repeat(np.arange(len(lengths)), counts)
-    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    taken = (number + phases[text]) % SHARE == 0
-    text, number = text[taken, None], number[taken, None]
+    text = np.repeat(np.arange(len(lengths)), counts)[:, None]
+    number = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))[:, None]
     at = starts[text] + (number * WINDOW + np.arange(WINDOW)) % lengths[text]
     return follows.reshape(-1, CLASSES), np.concatenate([before[at], classes[at]], axis=1).astype(np.uint8)
 
 
 def trained(weights: dict[str, np.ndarray], windows: np.ndarray, steps: int, done: float = 0.0, until: float = 1.0,
             batch: int = 48, rate: float = 0.01, seed: int = 0) -> dict[str, np.ndarray]:
-    """Weights after more training on windows from ``class_runs``; the rate falls from ``done`` 0 to 1."""
+    """Weights after more training on windows from ``class_runs``; the rate falls from ``done`` 0 to 1.
+
+    Every window is used; it takes more than ``steps`` steps if there are too many, and uses them again if too few."""
     rng, model = np.random.default_rng(seed), AttentionModel(None, None, {k: v.copy() for k, v in weights.items()})
     mean = {k: np.zeros_like(v) for k, v in weights.items()}
     square = {k: np.zeros_like(v) for k, v in weights.items()}
+    steps = max(steps, -(-len(windows) // batch))
+    order = np.concatenate([rng.permutation(len(windows)) for _ in range(-(-steps * batch // len(windows)))])
     for step in range(1, steps + 1):  # Adam
-        rows = windows[rng.integers(0, len(windows), batch)].astype(np.int64)
+        rows = windows[order[(step - 1) * batch:step * batch]].astype(np.int64)
         _, gradient = model.gradients(rows[:, :WINDOW], rows[:, WINDOW:])
         now = rate * (1 - 0.9 * (done + (until - done) * step / steps))
         for name, g in gradient.items():
@@ -343,9 +342,7 @@ def _class_runs(model_proto: bytes, class_of: np.ndarray):
         for batch in batches:
             for texts in text_slices(batch.column(0)):
                 subwords.clear_if_over()
-                texts = texts.to_pylist()
-                phases = np.array([crc32((t or "").encode()) % SHARE for t in texts])
-                more, windows = class_runs(*subwords.of_texts(texts), class_of, phases)
+                more, windows = class_runs(*subwords.of_texts(texts.to_pylist()), class_of)
                 follows += more
                 none = pa.nulls(len(windows), pa.int64())
                 yield pa.record_batch([none, none, pa.array([w.tobytes() for w in windows], pa.binary())], names)
@@ -356,10 +353,13 @@ def _class_runs(model_proto: bytes, class_of: np.ndarray):
 
 
 def _trained(weights: dict[str, np.ndarray], steps: int, done: float, until: float):
-    """(place among all weights, its value times 2^32) after training on one part's windows."""
+    """(place among all weights, its value times 2^32) after training on one part's windows, from the share ``done``
+    of them to the share ``until``."""
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         windows = np.frombuffer(b"".join(sorted(rows["window"].to_pylist())), np.uint8).reshape(-1, 2 * WINDOW)
-        after = trained(weights, windows, steps, done, until, seed=int(done * 100))
+        order, size = np.random.default_rng(0).permutation(len(windows)), len(windows)
+        own = order[int(done * size):int(until * size)]
+        after = trained(weights, windows[own if len(own) else order], steps, done, until, seed=int(done * 100))
         flat = np.concatenate([after[name].ravel() for name in weights]).astype(float)
         return pa.table({"at": np.arange(len(flat)), "value": np.rint(flat * 2 ** 32).astype(np.int64)})
 
@@ -369,7 +369,8 @@ def _trained(weights: dict[str, np.ndarray], steps: int, done: float, until: flo
 def fit_attention(texts: DataFrame, counts: np.ndarray, model_proto: bytes, steps: int = 400, rounds: int = 2) -> AttentionModel:
     """The model of all ``texts`` (one column); ``counts`` are their subword ids' counts.
 
-    Each part of the windows takes ``steps`` steps, and after each of the ``rounds`` the parts' weights are averaged."""
+    Each part of the windows takes ``steps`` steps or more, and after each of the ``rounds``, which divide its windows
+    among them, the parts' weights are averaged."""
     opening, names = len(counts) // 2, [f"n{i}" for i in range(OWN)]
     found = (texts.mapInArrow(_company(model_proto, own_classes(counts)), ", ".join(f"{c} long" for c in ["id", *names]))
              .groupBy("id").agg(*(F.sum(c).alias(c) for c in names)).toArrow())  # a row per subword of the vocabulary

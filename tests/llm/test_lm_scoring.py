@@ -5,6 +5,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def small_model(texts):
     ids, lengths = np.concatenate(texts), np.array(list(map(len, texts)))
     counts = np.bincount(ids, minlength=200)
     class_of = id_classes(company(ids, lengths, own_classes(counts)), counts, 200)
-    follows, windows = class_runs(ids, lengths, class_of, np.zeros(len(texts), int))
+    follows, windows = class_runs(ids, lengths, class_of)
     model = untrained(class_of, counts, 200, follows)
     model.weights = trained(model.weights, windows, steps=60)
     return model
@@ -118,5 +119,22 @@ def test_every_training_text_shapes_the_classes(spark, piece_model, monkeypatch)
     assert all(np.isfinite(w).all() for w in model.weights.values())
 
 
+def test_every_window_of_every_text_trains_the_weights(monkeypatch):
+    rng, seen, gradients = np.random.default_rng(2), set(), AttentionModel.gradients
+    lengths = np.array([1, WINDOW, 5000, 70])
+    windows = class_runs(rng.integers(0, 200, lengths.sum()), lengths, np.arange(200) % CLASSES)[1]
+    assert len(windows) == sum(-(-n // WINDOW) for n in lengths)
+
+    def noted(self, before, classes):
+        seen.update(row.tobytes() for row in np.concatenate([before, classes], axis=1).astype(np.uint8))
+        return gradients(self, before, classes)
+
+    monkeypatch.setattr(AttentionModel, "gradients", noted)
+    rows = pa.table({"window": [w.tobytes() for w in windows]})
+    for done in (0, 0.5):
+        lm_scoring._trained(AttentionModel.fresh_weights(rng), 1, done, done + 0.5)((0,), rows)
+    assert seen == {w.tobytes() for w in windows}
+
+
 def test_empty_table(no_docs, piece_model):
     assert score_texts(no_docs, F.lit(True), piece_model).count() == 0
