@@ -21,21 +21,20 @@ def midway(values: list[float]) -> list[float]:
 def cut_points(rows: DataFrame, features: list[str], bins: int) -> tuple[int, list[list[float]]]:
     """(number of rows, ascending cuts per feature, at most ``bins`` - 1 each)."""
     rows = rows.select(*[F.col(f).cast("double").alias(f) for f in features])
-    shares = F.array(*[F.lit(i / bins) for i in range(1, bins)]) if bins > 1 else F.array(F.lit(1.0))
-    found = rows.agg(F.count(F.lit(1)).alias("n"), *[F.struct(
-        F.approx_count_distinct(f, 0.02).alias("values"), F.max(f).alias("most"),
-        F.percentile_approx(f, shares, 10_000).alias("quantiles")).alias(f"f{i}") for i, f in enumerate(features)]).first()
+    # each task keeps thousands of registers to tell how many values there are, so few tasks do this
+    together = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    found = together.agg(F.count(F.lit(1)).alias("n"), *[F.struct(
+        F.approx_count_distinct(f, 0.02).alias("values"), F.max(f).alias("most")).alias(f"f{i}")
+        for i, f in enumerate(features)]).first()
     if not found["n"]:
         return 0, [[] for _ in features]
     few = [i for i in range(len(features)) if found[f"f{i}"]["values"] <= 2 * bins]  # sets of bounded size
-    sets = rows.agg(*[F.collect_set(features[i]).alias(f"f{i}") for i in few]).first() if few else {}
-    cuts = []
-    for i in range(len(features)):
-        values = sorted(sets[f"f{i}"]) if i in few else None
-        if values is not None and len(values) <= bins:
-            cuts.append(midway(values))
-        else:
-            cuts.append(sorted({q for q in found[f"f{i}"]["quantiles"] if q < found[f"f{i}"]["most"]}))
+    sets = together.agg(*[F.collect_set(features[i]).alias(f"f{i}") for i in few]).first() if few else {}
+    many = [i for i in range(len(features)) if i not in few or len(sets[f"f{i}"]) > bins]
+    shares = F.array(*[F.lit(i / bins) for i in range(1, bins)]) if bins > 1 else F.array(F.lit(1.0))
+    quantiles = rows.agg(*[F.percentile_approx(features[i], shares, 10_000).alias(f"f{i}") for i in many]).first() if many else {}
+    cuts = [sorted({q for q in quantiles[f"f{i}"] if q < found[f"f{i}"]["most"]}) if i in many
+            else midway(sorted(sets[f"f{i}"])) for i in range(len(features))]
     return found["n"], cuts
 
 

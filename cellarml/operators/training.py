@@ -61,13 +61,13 @@ def tree_pipeline(features: list[str], label: str, max_depth: int, max_bins: int
 def fit(train: DataFrame, features: list[str], label: str, max_depth: int, max_bins: int = DEFAULT_MAX_BINS,
         seed: int = SPLIT_SEED) -> PipelineModel:
     tree_pipeline(features, label, max_depth, max_bins, seed)  # refuses bad settings before any work
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    count, cuts = cut_points(train.coalesce(cores), features, max_bins)
+    count, cuts = cut_points(train, features, max_bins)
     if not count:
         raise TrainingError("no training rows")
     shared_root(train.sparkSession)  # checkpoints of deep fits go to the shared folder
     look_at_all = min(MOST_BINS, max(max_bins, math.isqrt(count) + 1))
-    rows = binned(train, features, cuts).coalesce(max(cores, count // PARTITION_ROWS))
+    partitions = max(train.sparkSession.sparkContext.defaultParallelism, count // PARTITION_ROWS)
+    rows = binned(train, features, cuts).coalesce(partitions)
     fitted = tree_pipeline(features, label, max_depth, look_at_all, seed).fit(rows)
     return PipelineModel([fitted.stages[0], _in_own_units(fitted.stages[1], cuts, max_bins)])
 
