@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# One task joins the sketches of all partitions, 10,000 values or more for each feature, which takes it far longer than
+# reading the rows.  Tables of more rows than this are brought into as many partitions as there are cores first.
+ROWS_OF_MANY_SKETCHES = 1_000_000
+
+
 def midway(values: list[float]) -> list[float]:
     """Cuts between neighbouring values; each lies at or above the lower and below the higher of its two."""
     pairs = [(a, b) for a, b in zip(values, values[1:]) if a < b]
@@ -32,7 +37,8 @@ def cut_points(rows: DataFrame, features: list[str], bins: int) -> tuple[int, li
     sets = together.agg(*[F.collect_set(features[i]).alias(f"f{i}") for i in few]).first() if few else {}
     many = [i for i in range(len(features)) if i not in few or len(sets[f"f{i}"]) > bins]
     shares = F.array(*[F.lit(i / bins) for i in range(1, bins)]) if bins > 1 else F.array(F.lit(1.0))
-    quantiles = rows.agg(*[F.percentile_approx(features[i], shares, 10_000).alias(f"f{i}") for i in many]).first() if many else {}
+    sketched = together if found["n"] > ROWS_OF_MANY_SKETCHES else rows
+    quantiles = sketched.agg(*[F.percentile_approx(features[i], shares, 10_000).alias(f"f{i}") for i in many]).first() if many else {}
     cuts = [sorted({q for q in quantiles[f"f{i}"] if q < found[f"f{i}"]["most"]}) if i in many
             else midway(sorted(sets[f"f{i}"])) for i in range(len(features))]
     return found["n"], cuts

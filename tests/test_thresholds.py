@@ -1,3 +1,4 @@
+from cellarml.operators import thresholds
 from cellarml.operators import training as TR
 from cellarml.operators.thresholds import cut_points, midway
 
@@ -18,3 +19,17 @@ def test_cuts_lie_between_their_values():
     values = sorted(set(close))
     assert all(a <= c < b for a, c, b in zip(values, midway(values), values[1:]))
     assert midway([-0.0, 0.0, 1.0]) == [0.5] and midway([3.0]) == [] == midway([])
+
+
+def test_quantiles_of_many_rows_are_joined_from_few_partitions(spark, monkeypatch):
+    monkeypatch.setattr(thresholds, "ROWS_OF_MANY_SKETCHES", 1_000)
+    context = spark.sparkContext
+    context.setJobGroup("many-rows", "cut points")
+    try:
+        _, (cuts,) = cut_points(spark.range(0, 20_000, 1, 40).selectExpr("id / 20000 AS x"), ["x"], 32)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(cuts) == 31 and all(abs(c - (i + 1) / 32) < 0.001 for i, c in enumerate(cuts))
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("many-rows") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= context.defaultParallelism for s in stages)
