@@ -67,8 +67,13 @@ def fit(train: DataFrame, features: list[str], label: str, max_depth: int, max_b
     shared_root(train.sparkSession)  # checkpoints of deep fits go to the shared folder
     look_at_all = min(MOST_BINS, max(max_bins, math.isqrt(count) + 1))
     partitions = max(train.sparkSession.sparkContext.defaultParallelism, count // PARTITION_ROWS)
-    rows = binned(train, features, cuts).coalesce(partitions)
-    fitted = tree_pipeline(features, label, max_depth, look_at_all, seed).fit(rows)
+    # places are small whole numbers, so they take little room while Spark ML goes over the rows several times
+    rows = binned(train, features, cuts).coalesce(partitions).withColumns(
+        {f: F.col(f).cast("int") for f in features}).persist()
+    try:
+        fitted = tree_pipeline(features, label, max_depth, look_at_all, seed).fit(rows)
+    finally:
+        rows.unpersist()
     return PipelineModel([fitted.stages[0], _in_own_units(fitted.stages[1], cuts, max_bins)])
 
 

@@ -24,9 +24,16 @@ from cellarml.session import scratch_path
 def _prepared(spark: SparkSession, root: str, features: list[str]):
     t = tables(spark, root)
     cur = current_samples(t.wine_measurements, features + [LABEL])
-    usable = TR.usable_rows(cur, features).persist()
-    totals = cur.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return t, usable, totals
+    return t, TR.usable_rows(cur, features).persist(), cur
+
+
+def _split(usable: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int, int]:
+    """The training and holdout rows and their numbers.  Both sides are kept, so ``usable`` no longer needs to be."""
+    train, test = usable.randomSplit([TRAIN_FRACTION, 1 - TRAIN_FRACTION], seed)
+    train, test = train.persist(), test.persist()
+    counts = train.count(), test.count()
+    usable.unpersist()
+    return train, test, *counts
 
 
 def fit_tree(spark: SparkSession, root: str, features: list[str] | None = None, max_depth: int = DEFAULT_MAX_DEPTH,
@@ -81,9 +88,8 @@ def train_and_save_model(spark: SparkSession, root: str, path: str | None = None
     tree as one pipeline, save it with its input schema, and report holdout
     metrics of the reloaded model."""
     feats = list(FEATURES)
-    _, usable, total = _prepared(spark, root, feats)
-    train, test = usable.randomSplit([TRAIN_FRACTION, 1 - TRAIN_FRACTION], seed)
-    train, test = train.persist(), test.persist()
+    _, usable, current = _prepared(spark, root, feats)
+    train, test, n_train, n_test = _split(usable, seed)
     model = TR.fit(train, feats, LABEL, max_depth, max_bins, seed)
     path = path or scratch_path(spark, "trained-models")
     save_fitted(spark, model, "trained", feats, max_depth, max_bins, path, overwrite)
@@ -91,8 +97,8 @@ def train_and_save_model(spark: SparkSession, root: str, path: str | None = None
 
     reloaded = PipelineModel.load(MS.restore(spark, path).folder + "/pipeline")
     m = _metrics(reloaded, test)
-    n_train, n_test = train.count(), test.count()
-    for df in (train, test, usable):
+    total = current.count()
+    for df in (train, test):
         df.unpersist()
     row = (n_train, n_test, total - n_train - n_test, m["rmse"], m["r2"], m["mae"])
     return spark.createDataFrame([row], "train_rows bigint, test_rows bigint, skipped_rows bigint, rmse double, "
@@ -136,9 +142,10 @@ def train_and_log_run(spark: SparkSession, root: str, experiment_name: str | Non
     name = experiment_name if experiment_name is not None else default_experiment_name(t)
     rs = run_store(spark, t, store)
     exp_id = rs.experiment_id(name)
-    train, test = usable.randomSplit([TRAIN_FRACTION, 1 - TRAIN_FRACTION], seed)
-    run_id, status, m, _ = logged_fit(spark, rs, exp_id, train.persist(), test.persist(), feats, max_depth,
-                                       max_bins, seed)
+    train, test, _, _ = _split(usable, seed)
+    run_id, status, m, _ = logged_fit(spark, rs, exp_id, train, test, feats, max_depth, max_bins, seed)
+    for df in (train, test):
+        df.unpersist()
     m = m or {}
     return spark.createDataFrame(
         [(run_id, name, status, str(max_depth), m.get("rmse"), m.get("r2"), m.get("mae"))],
@@ -154,15 +161,13 @@ def depth_sweep_runs(spark: SparkSession, root: str, depths: tuple[int, ...] = (
     name = experiment_name if experiment_name is not None else default_experiment_name(t)
     rs = run_store(spark, t, store)
     exp_id = rs.experiment_id(name)
-    train, test = usable.randomSplit([TRAIN_FRACTION, 1 - TRAIN_FRACTION], seed)
-    train, test = train.persist(), test.persist()
-    n_train, n_test = train.count(), test.count()
+    train, test, n_train, n_test = _split(usable, seed)
     rows = []
     for depth in depths:
         run_id, status, m, tr = logged_fit(spark, rs, exp_id, train, test, feats, depth, max_bins, seed)
         m, tr = m or {}, tr or {}
         rows.append((depth, run_id, n_train, n_test, tr.get("rmse"), m.get("rmse"), m.get("r2"), m.get("mae")))
-    for df in (train, test, usable):
+    for df in (train, test):
         df.unpersist()
     return spark.createDataFrame(rows, "depth int, run_id string, train_rows bigint, test_rows bigint, "
                                        "train_rmse double, rmse double, r2 double, mae double")
