@@ -6,8 +6,9 @@ short texts compare as well as long ones.  Bins taken four at a time are the key
 star of candidates, from its first member to the others, never all pairs.  What the stars leave open is settled
 afterwards: members of one bucket that still belong to different groups are compared by their outlines, and a bucket
 that many share is first dealt into slices that meet two by two.  An outline is a bitmap of a set's hashes, so two
-outlines never differ in more places than their sets do.  Only pairs that would join groups are looked into at first;
-the last pass takes every pair that is still open.  Every link is confirmed on the full sets.
+outlines never differ in more places than their sets do.  Only pairs that would join groups are looked into at first.
+The last pass brings the full sets of members that still have a likely partner back to their buckets, looks into every
+open pair there and gives only the links that join groups.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ VALUE_BITS, BIN_BITS, SET_BYTES = 53, 7, 5
 ODD = np.uint64(0x9E3779B97F4A7C15)
 OUTLINE_BITS, OUTLINED = 11, 512  # an outline's 2,048 bits show sets of up to 512 hashes whole, larger ones in part
 HOT_BUCKET = 4_000
+HOT_VALUES = 16_000_000  # hashes in all sets of a bucket that one task holds
 
 SIGNATURE = "struct<n:bigint,node:bigint,members:binary,outline:binary,keys:array<bigint>>"
 
@@ -182,20 +184,21 @@ def outlines_fit(percent: int):
     return fit
 
 
-@F.arrow_udf(T.LongType())
-def common_members(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Number of values that two sets share."""
+def common(x: bytes, y: bytes) -> int:
+    """Number of values that two packed sets share."""
 
     def values(packed: bytes) -> np.ndarray:
         wide = np.zeros((len(packed) // SET_BYTES, 8), np.uint8)
         wide[:, :SET_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, SET_BYTES)
         return wide.view("<u8").ravel()
 
-    def common(x: bytes, y: bytes) -> int:
-        both = np.concatenate([values(x), values(y)])
-        both.sort(kind="stable")  # merges two sorted runs
-        return int((both[1:] == both[:-1]).sum())
+    both = np.concatenate([values(x), values(y)])
+    both.sort(kind="stable")  # merges two sorted runs
+    return int((both[1:] == both[:-1]).sum())
+
 
+@F.arrow_udf(T.LongType())
+def common_members(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(map(common, a.to_pylist(), b.to_pylist()), pa.int64())
 
 
@@ -221,11 +224,12 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, prints: DataFrame, percent: in
 
 
 def split_hot(rows: DataFrame, hot: int) -> DataFrame:
-    """Members (key, node, root) of buckets, those over ``hot`` members dealt into slices of about that size.
+    """Members (key, node, root) of buckets, those over ``hot`` members or with very large sets dealt into slices of
+    about that size; ``rows`` has the sets' sizes ``n`` as well.
 
     Every two slices of such a bucket meet under a key of their own, so all its members still meet, in tasks of
     bounded size."""
-    slices = F.ceil(F.count(F.lit(1)) / hot).alias("slices")
+    slices = F.ceil(F.greatest(F.count(F.lit(1)) / hot, F.sum("n") / HOT_VALUES)).alias("slices")
     rows = rows.join(rows.groupBy("key").agg(slices), "key").withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1), lambda i: i != F.col("slice"))
     met = rows.where("slices > 1").select("key", "node", "root", "slice", F.explode(others).alias("other"))
@@ -233,8 +237,10 @@ def split_hot(rows: DataFrame, hot: int) -> DataFrame:
         F.xxhash64("key", F.least("slice", "other"), F.greatest("slice", "other")).alias("key"), "node", "root"))
 
 
-def joining(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which of the pairs (a, b) join two parts, taken one after the other; ``parent`` is kept up to date."""
+def joining(parent: np.ndarray, a: np.ndarray, b: np.ndarray, linked=lambda i: True) -> np.ndarray:
+    """Which of the pairs (a, b) join two parts, taken one after the other; ``parent`` is kept up to date.
+
+    Only pairs for whose number ``linked`` is true join parts; pairs within a part are not asked about."""
 
     def top(i: int) -> int:
         while parent[i] != i:
@@ -244,7 +250,7 @@ def joining(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     joins = np.zeros(len(a), bool)
     for i in np.flatnonzero(parent[a] != parent[b]).tolist():
         x, y = top(a[i]), top(b[i])
-        if x != y:
+        if x != y and linked(i):
             parent[max(x, y)] = min(x, y)
             joins[i] = True
     while (parent != parent[parent]).any():
@@ -252,44 +258,95 @@ def joining(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return joins
 
 
-def _open_pairs(percent: int, every: bool):
-    """Pairs of each bucket's members that belong to different groups and may be similar: ``every`` one of them, or
-    only as many as would join the groups if all were similar."""
+def _likely_pairs(keys, parent, n, outline, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of each bucket's members that belong to different parts and may be similar, in pieces of bounded size.
+
+    ``parent`` may change between pieces."""
+    at, step = np.arange(len(keys)), 1
+    while len(at):
+        at = at[at + step < len(keys)]
+        at = at[keys[at] == keys[at + step]]
+        a = at[parent[at] != parent[at + step]]
+        small, large = np.minimum(n[a], n[a + step]), np.maximum(n[a], n[a + step])
+        a = a[100 * small >= percent * large]
+        for start in range(0, len(a), 1 << 14):
+            some = a[start:start + (1 << 14)]
+            some = some[may_be_similar(outline, n, some, some + step, percent)]
+            yield some, some + step
+        step += 1
+
+
+def _parts(keys: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """Each member's group within its bucket, named by one of its rows."""
+    if not len(keys):
+        return root
+    first, number = np.unique(np.stack([keys, root]), axis=1, return_index=True, return_inverse=True)[1:]
+    return first[number.ravel()]
+
+
+def _pairs(node: np.ndarray, left: list, right: list) -> pa.RecordBatch:
+    left, right = (node[np.concatenate([np.zeros(0, np.int64), *side])] for side in (left, right))
+    return pa.record_batch([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
+
 
+def _joining_pairs(percent: int):
+    """As many likely pairs as would join the groups of each bucket if all were similar."""
     def pairs(keys, node, root, n, outline) -> pa.RecordBatch:
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        part = np.unique(np.stack([keys, root]), axis=1, return_index=True, return_inverse=True)[1:] if len(keys) else None
-        parent = part[0][part[1].ravel()] if part else root  # each member's group, named by one of its rows
-        at, step = np.arange(len(keys)), 1
-        while len(at):
-            at = at[at + step < len(keys)]
-            at = at[keys[at] == keys[at + step]]
-            a = at[parent[at] != parent[at + step]]
-            small, large = np.minimum(n[a], n[a + step]), np.maximum(n[a], n[a + step])
-            a = a[100 * small >= percent * large]
-            for start in range(0, len(a), 1 << 14):
-                some = a[start:start + (1 << 14)]
-                some = some[may_be_similar(outline, n, some, some + step, percent)]
-                if not every:
-                    some = some[joining(parent, some, some + step)]
-                left.append(node[some])
-                right.append(node[some + step])
-            step += 1
-        left, right = np.concatenate(left), np.concatenate(right)
-        return pa.record_batch([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
+        parent, left, right = _parts(keys, root), [], []
+        for a, b in _likely_pairs(keys, parent, n, outline, percent):
+            joins = joining(parent, a, b)
+            left.append(a[joins])
+            right.append(b[joins])
+        return _pairs(node, left, right)
 
+    return _by_bucket(pairs)
+
+
+def _open_members(percent: int):
+    """(key, node, root) of the members that have a likely partner in another group of their bucket."""
+    def members(keys, node, root, n, outline) -> pa.RecordBatch:
+        open_ = np.zeros(len(keys), bool)
+        for a, b in _likely_pairs(keys, _parts(keys, root), n, outline, percent):
+            open_[a] = open_[b] = True
+        return pa.record_batch([pa.array(x[open_]) for x in (keys, node, root)], ["key", "node", "root"])
+
+    return _by_bucket(members)
+
+
+def _joining_links(percent: int):
+    """Pairs whose full sets are similar enough, as many as join all groups of each bucket that such pairs join."""
+    def links(keys, node, root, n, outline, sets) -> pa.RecordBatch:
+        parent, left, right = _parts(keys, root), [], []
+        for a, b in _likely_pairs(keys, parent, n, outline, percent):
+            def linked(i: int) -> bool:
+                x, y = a[i], b[i]
+                shared = common(sets[x], sets[y])
+                return 100 * shared >= percent * (n[x] + n[y] - shared)
+
+            joins = joining(parent, a, b, linked)
+            left.append(a[joins])
+            right.append(b[joins])
+        return _pairs(node, left, right)
+
+    return _by_bucket(links)
+
+
+def _by_bucket(work: Callable[..., pa.RecordBatch]):
+    """Runs ``work`` on whole buckets; rows come in the order of their keys, with key, node, root, n, outline and, if
+    needed, the full set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
             if not batch.num_rows:
                 continue
             new = [batch.column(i).to_numpy() for i in range(4)] + [_rows_of(batch.column(4))]
+            new += [column.to_numpy(zero_copy_only=False) for column in batch.columns[5:]]
             kept = new if kept is None else [np.concatenate(x) for x in zip(kept, new)]
             done = int(np.searchsorted(kept[0], kept[0][-1]))  # the last bucket may go on in the next batch
-            yield pairs(*[x[:done] for x in kept])
+            yield work(*[x[:done] for x in kept])
             kept = [x[done:] for x in kept]
         if kept is not None:
-            yield pairs(*kept)
+            yield work(*kept)
 
     return run
 
@@ -302,18 +359,26 @@ def similar_sets(nodes: DataFrame, prints: DataFrame, percent: int, hot: int) ->
     stars = buckets.where((F.col("node") != F.col("centre.node")) & _comparable(F.col("n"), F.col("centre.n"), percent))
     links = settled(confirmed(stars.select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(),
                               nodes, prints, percent), "links")
-    for every in (False, True):
-        roots = connected_components(links)
-        rooted = buckets.select("key", "node").join(roots, "node", "left").select(
-            "key", "node", F.coalesce("root", "node").alias("root"))
+
+    def in_buckets(members: DataFrame, *columns: str) -> DataFrame:
+        return members.select("key", "node", "root", "n", "outline", *columns).repartition("key").sortWithinPartitions(
+            "key", F.xxhash64("node", F.lit(bool(columns))))
+
+    def open_buckets() -> DataFrame:
+        """Members of the buckets that still hold several groups."""
+        rooted = buckets.select("key", "node", "n").join(connected_components(links), "node", "left").select(
+            "key", "node", "n", F.coalesce("root", "node").alias("root"))
         several = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"))
         rest = settled(rooted.join(several.where("least <> most"), "key", "left_semi"), "buckets")
-        rest = split_hot(rest, hot).join(nodes.select("node", "n", "outline"), "node")
-        rest = rest.select("key", "node", "root", "n", "outline").repartition("key").sortWithinPartitions(
-            "key", F.xxhash64("node", F.lit(every)))
-        pairs = rest.mapInArrow(_open_pairs(percent, every), "a long, b long").distinct()
-        links = settled(links.union(confirmed(pairs, nodes, prints, percent)), "links")
-    return connected_components(links)
+        return in_buckets(split_hot(rest, hot).join(nodes.select("node", "n", "outline"), "node"))
+
+    pairs = open_buckets().mapInArrow(_joining_pairs(percent), "a long, b long").distinct()
+    links = settled(links.union(confirmed(pairs, nodes, prints, percent)), "links")
+    members = settled(open_buckets().mapInArrow(_open_members(percent), "key long, node long, root long"), "open-members")
+    sets = members.select("node").distinct().join(nodes.select("node", "n", "outline", "row"), "node").join(
+        prints.select("row", "members"), "row")
+    found = in_buckets(members.join(sets, "node"), "members").mapInArrow(_joining_links(percent), "a long, b long")
+    return connected_components(links.union(found))
 
 
 def similar_text_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text",

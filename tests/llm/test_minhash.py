@@ -2,9 +2,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cellarml.llm.minhash import may_be_similar, outlines, similar_text_groups
+from cellarml.llm.minhash import _joining_links, _open_members, may_be_similar, outlines, signatures, similar_text_groups
 from tests.llm.test_simhash import groups_of
 
 
@@ -73,3 +74,18 @@ def test_outlines_never_rule_out_similar_sets():
     first = np.arange(0, len(sets), 3)
     assert may_be_similar(outline, sizes, first, first + 1, 80).all()
     assert not may_be_similar(outline, sizes, first[2:], first[2:] + 2, 80).any()
+
+
+def test_open_pairs_of_a_bucket_are_settled_without_listing_them():
+    """Sixty sets that are nearly similar enough, and two that are: their bucket gives rows by member, not by pair."""
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(base + [f"x{i}y{j}" for j in range(13)]) for i in range(60)]  # 99 of 125 shingles in common
+    found = signatures(2)()([*texts, texts[7] + " z"])
+    size = len(found)
+    rows = pa.record_batch([pa.array(np.zeros(size, np.int64)), pa.array(np.arange(size)), pa.array(np.arange(size)),
+                            found.field("n"), found.field("outline"), found.field("members")],
+                           ["key", "node", "root", "n", "outline", "members"])
+    members = pa.Table.from_batches(_open_members(80)(iter([rows.select(range(5))])))
+    assert 2 <= members.num_rows <= size
+    links = pa.Table.from_batches(_joining_links(80)(iter([rows])))
+    assert links.to_pylist() == [{"a": 7, "b": 60}]
