@@ -186,10 +186,11 @@ def scored_lines(lines: DataFrame, model: TreeModel) -> tuple[DataFrame, DataFra
         good_values = good_values & ((v == "") | C.is_decimal(v))
     good = (F.size("fields") == F.col("width")) & good_values
     feats = F.array(*[C.to_double(v) for v in raw])
-    present = F.forall(feats, lambda x: ~is_missing(x))
     label = F.when(F.col("label_at") >= 0, F.get("fields", F.col("label_at")).try_cast("double"))
-    return h, d.where("accepted").select("file_name", "line_no", good.alias("good"), feats.alias("features"),
-                                         label.alias("label"), F.when(good & present, forest.predict(feats)).alias("prediction"))
+    judged = d.where("accepted").select("file_name", "line_no", good.alias("good"), feats.alias("features"), label.alias("label"))
+    # the tree reads parsed values: written into its expression, the parsing would be repeated at every node
+    present = F.forall("features", lambda x: ~is_missing(x))
+    return h, judged.withColumn("prediction", F.when(F.col("good") & present, forest.predict(F.col("features"))))
 
 
 def score_csv_with_model_schema(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:

@@ -27,8 +27,9 @@ def score_csv_path(spark: SparkSession, model_path: str, data_path: str, report_
     model.check_scorable()
     _, judged = scored_lines(delivered_lines(spark, data_path), model)
     report_dir = (report_dir or scratch_path(spark, "csv-reports")).rstrip("/")
-    judged.where("good").select("features", "label", "prediction").orderBy("features", "label", "prediction").write.parquet(
-        f"{report_dir}/sorted")
+    path = scratch_path(spark, "csv-scores")  # sorting goes over its input twice, so lines are parsed before
+    judged.where("good").select("features", "label", "prediction").write.parquet(path)
+    spark.read.parquet(path).orderBy("features", "label", "prediction").write.parquet(f"{report_dir}/sorted")
     rows = spark.read.parquet(f"{report_dir}/sorted")
     rows.agg(F.count(F.lit(1)).alias("rows"), F.sum("prediction").alias("prediction_sum")).write.parquet(
         f"{report_dir}/summary")

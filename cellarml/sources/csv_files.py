@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellarml.functions.values import is_missing
+from cellarml.session import scratch_path
 
 
 # Fields lose surrounding spaces before they are typed, as in the lab line parser.
@@ -75,10 +76,12 @@ def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are read in parts, where a line cannot tell its number: a file's first line comes once as line 1, its
     header, and every line, the first included, comes as line 2.  Names are no numbers, so a header never passes for
-    data.  Files without a line are not seen."""
+    data.  Files without a line are not seen.  First lines are looked up once, here, and kept in a folder."""
     lines = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
         F.col("value").alias("line"), F.monotonically_increasing_id().alias("at"))
     first = lines.where("start = 0").groupBy("file_name").agg(F.min_by("line", "at").alias("line"))
-    return first.select("file_name", F.lit(1).cast("long").alias("line_no"), "line").union(
+    path = scratch_path(spark, "first-lines")
+    first.write.parquet(path)
+    return spark.read.schema(first.schema).parquet(path).select("file_name", F.lit(1).cast("long").alias("line_no"), "line").union(
         lines.select("file_name", F.lit(2).cast("long"), "line"))

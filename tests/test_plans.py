@@ -42,6 +42,11 @@ def test_lab_lines_are_not_shuffled_to_meet_their_header(spark, sf):
     assert "BroadcastHashJoin" in p and "Exchange hashpartitioning(file_name" not in p
 
 
+def test_scored_lines_parse_each_value_once(spark, sf):
+    p = plan(cj._scored_by_name(spark, sf, None)[1])
+    assert p.count("try_cast(") == 12  # eleven features and the label
+
+
 def test_no_cross_joins(spark, sf):
     for job in (mj.feature_drift_psi, sj.model_prediction_summary, sj.sorted_predictions, vj.score_requests_batch):
         p = plan(job(spark, sf))
