@@ -33,11 +33,12 @@ def clean_text(line: Column) -> Column:
 
 
 def clean_field(field: Column) -> Column:
-    return F.regexp_replace(field, r'^[\s"]+|[\s"]+$', "")
+    return F.btrim(field, F.lit(' \t\n\x0b\f\r"'))
 
 
 def split_fields(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD)), clean_field)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD))
+    return F.transform(F.when(text.contains('"'), quoted).otherwise(F.split(text, ",")), clean_field)
 
 
 def is_decimal(field: Column) -> Column:
@@ -85,23 +86,16 @@ def checked_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> D
     neither empty nor a whole number of 32 bits; null when accepted."""
     h = headers(lines) if known_headers is None else known_headers
     d = data_lines(lines).join(bounded_broadcast(h.select("file_name", "pos", "width")), "file_name", "left")
-    feat_pos = [F.col("pos")[i] for i in range(len(FEATURES))]
-    q_pos = F.col("pos")[len(FEATURES)]
+    # the header's expected columns as this line has them, looked up once for all checks and values
+    d = d.withColumn("found", F.transform("pos", lambda p: F.get("fields", p)))
     header_ok = F.coalesce(F.array_min(F.slice("pos", 1, len(FEATURES))) >= 0, F.lit(False))
     count_ok = F.size("fields") == F.col("width")
-
-    def field(p: Column) -> Column:
-        return F.get(F.col("fields"), p)
-
-    feats_ok = F.lit(True)
-    for p in feat_pos:
-        v = field(p)
-        feats_ok = feats_ok & ((v == "") | is_decimal(v))
-    q = field(q_pos)
+    feats_ok = F.forall(F.slice("found", 1, len(FEATURES)), lambda v: (v == "") | is_decimal(v))
+    q_pos, q = F.col("pos")[len(FEATURES)], F.get("found", F.lit(len(FEATURES)))
     quality_ok = (q_pos < 0) | (q == "") | (is_whole(q) & q.try_cast("int").isNotNull())
     reason = (F.when(~header_ok, "file_header").when(~count_ok, "field_count")
               .when(~(feats_ok & quality_ok), "value"))
-    values = [to_double(field(p)).alias(name) for p, name in zip(feat_pos, FEATURES)]
+    values = [to_double(F.get("found", F.lit(i))).alias(name) for i, name in enumerate(FEATURES)]
     quality = F.when((q_pos >= 0) & (q != ""), q.try_cast("int")).alias(LABEL)
     return d.select("file_name", "line_no", "line", reason.alias("reason"), *values, quality)
 
