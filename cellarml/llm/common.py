@@ -130,8 +130,8 @@ class GrowingRows:
         return self.flat[at], lengths
 
 
-def settled(df: DataFrame, purpose: str) -> DataFrame:
+def settled(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """``df`` written to the shared folder and read back: work done once, with no lineage to repeat."""
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

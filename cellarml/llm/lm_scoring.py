@@ -344,14 +344,20 @@ def _class_runs(model_proto: bytes, class_of: np.ndarray):
                 subwords.clear_if_over()
                 more, windows = class_runs(*subwords.of_texts(texts.to_pylist()), class_of)
                 follows += more
+                windows = sorted({w.tobytes() for w in windows})
                 none = pa.nulls(len(windows), pa.int64())
-                yield pa.record_batch([none, none, pa.array([w.tobytes() for w in windows], pa.binary())], names)
+                yield pa.record_batch([none, none, pa.array(windows, pa.binary())], names)
         used = np.flatnonzero(follows)
         yield pa.record_batch([pa.array(used), pa.array(follows.ravel()[used]), pa.nulls(len(used), pa.binary())], names)
 
     return run
 
 
+def _packed(key: tuple, rows: pa.Table) -> pa.Table:
+    """A part's distinct windows as one row."""
+    return pa.table({"windows": pa.array([sorted(set(rows["window"].to_pylist()))], pa.list_(pa.binary()))})
+
+
 def _trained(weights: dict[str, np.ndarray], steps: int, done: float, until: float):
     """(place among all weights, its value times 2^32) after training on one part's windows, from the share ``done``
     of them to the share ``until``."""
@@ -366,28 +372,38 @@ def _trained(weights: dict[str, np.ndarray], steps: int, done: float, until: flo
     return run
 
 
+def _each_part(train):
+    """``train`` for every row made by ``_packed``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.column(0)):
+            yield from train((), pa.table({"window": part.values})).to_batches()
+
+    return run
+
+
 def fit_attention(texts: DataFrame, counts: np.ndarray, model_proto: bytes, steps: int = 400, rounds: int = 2) -> AttentionModel:
     """The model of all ``texts`` (one column); ``counts`` are their subword ids' counts.
 
     Each part of the windows takes ``steps`` steps or more, and after each of the ``rounds``, which divide its windows
-    among them, the parts' weights are averaged."""
+    among them, the parts' weights are averaged.  Windows are shuffled once: each part is kept as one row."""
     opening, names = len(counts) // 2, [f"n{i}" for i in range(OWN)]
     found = (texts.mapInArrow(_company(model_proto, own_classes(counts)), ", ".join(f"{c} long" for c in ["id", *names]))
              .groupBy("id").agg(*(F.sum(c).alias(c) for c in names)).toArrow())  # a row per subword of the vocabulary
     near = np.zeros((OWN, len(counts)))
     near[:, found["id"].to_numpy()] = [found[c].to_numpy() for c in names]
     class_of = id_classes(near, counts, opening)
-    runs = settled(texts.mapInArrow(_class_runs(model_proto, class_of), "code long, n long, window binary"), "class-runs")
+    runs = settled(texts.mapInArrow(_class_runs(model_proto, class_of), "code long, n long, window binary"), "class-runs", "zstd")
     pairs = runs.where("code is not null").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     follows = np.zeros((CLASSES + 1) * CLASSES)
     follows[pairs["code"].to_numpy()] = pairs["n"].to_numpy()
     model = untrained(class_of, counts, opening, follows.reshape(-1, CLASSES))
-    windows = runs.where("window is not null").select("window").distinct()
-    parts = windows.count() // PART_WINDOWS + 1
-    dealt = windows.select("window", F.pmod(F.xxhash64("window"), F.lit(parts)).alias("part"))
+    windows = runs.where("window is not null").select("window", F.xxhash64("window").alias("hash"))
+    parts = windows.agg(F.count_distinct("hash")).first()[0] // PART_WINDOWS + 1
+    dealt = windows.select("window", F.pmod("hash", F.lit(parts)).alias("part")).repartition(parts // 8 + 1, "part")
+    packed = settled(dealt.groupBy("part").applyInArrow(_packed, "windows array<binary>"), "windows", "zstd")
     for i in range(rounds):
-        after = (dealt.groupBy("part").applyInArrow(_trained(model.weights, steps // rounds, i / rounds, (i + 1) / rounds),
-                                                    "at long, value long")
+        train = _trained(model.weights, steps // rounds, i / rounds, (i + 1) / rounds)
+        after = (packed.mapInArrow(_each_part(train), "at long, value long")
                  .groupBy("at").agg((F.sum("value") / F.count("value")).alias("value")).orderBy("at").toArrow())
         if len(after):
             flat, sizes = after["value"].to_numpy() / 2 ** 32, [w.size for w in model.weights.values()]
@@ -480,11 +496,11 @@ def score_texts(docs: DataFrame, training, model_proto: bytes, key: str = "doc_i
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), training.alias("training"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", F.length("text")), F.lit(size // BLOCK_BYTES + 1)))
-    dealt = settled(rows.repartition("block").sortWithinPartitions("block"), "blocks")
+    dealt = settled(rows.repartition("block").sortWithinPartitions("block"), "blocks", "zstd")
     in_blocks = dealt.select("block", "text", "training").mapInArrow(_counted, "block long, word binary, n long")
     same = Window.partitionBy("word")
     words = settled(in_blocks.select("block", "word", F.sum("n").over(same).alias("total"),
-                                     (F.min("block").over(same) == F.col("block")).alias("once")), "word-counts")
+                                     (F.min("block").over(same) == F.col("block")).alias("once")), "word-counts", "zstd")
     every = words.where("once and total > 0").select("word", "total")
     tokens, distinct, single = every.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("total") == 1)).first()
     used = (every.mapInArrow(_subword_counts(model_proto), "id long, n long")

@@ -136,5 +136,23 @@ def test_every_window_of_every_text_trains_the_weights(monkeypatch):
     assert seen == {w.tobytes() for w in windows}
 
 
+def test_windows_are_shuffled_once_and_kept_by_part(spark, piece_model, monkeypatch):
+    kept, settled = {}, lm_scoring.settled
+
+    def noted(df, purpose, *options):
+        kept[purpose] = settled(df, purpose, *options)
+        return kept[purpose]
+
+    monkeypatch.setattr(lm_scoring, "settled", noted)
+    monkeypatch.setattr(lm_scoring, "PART_WINDOWS", 20)
+    words, draw, subwords = "the wine of year is red and dry a good one".split(), random.Random(1), Subwords(piece_model)
+    some = [" ".join(draw.choices(words, k=20)) for _ in range(90)] * 2
+    counts = np.bincount(subwords.of_texts(some)[0], minlength=2 * subwords.opening)
+    fit_attention(spark.createDataFrame([(t,) for t in some], "text string"), counts, piece_model, steps=2)
+    parts = [row.windows for row in kept["windows"].collect()]
+    wanted = {row.window for row in kept["class-runs"].where("window is not null").collect()}
+    assert len(parts) > 1 and sorted(w for part in parts for w in part) == sorted(wanted)
+
+
 def test_empty_table(no_docs, piece_model):
     assert score_texts(no_docs, F.lit(True), piece_model).count() == 0
